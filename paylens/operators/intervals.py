@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from paylens.functions.columns import day_number
 
 MICROS_PER_DAY = 86_400_000_000
-EPOCH = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def micros(ts: str | Column) -> Column:
     """Microseconds since 1970 of a wall-clock timestamp, with no time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", EPOCH, c)
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), c)
 
 
 def as_micros(td: timedelta) -> int:
@@ -90,8 +89,14 @@ def count_in_range(probes: DataFrame, targets: DataFrame, keys: list[str], probe
     def bucket(v: Column) -> Column:
         return F.floor(v / F.lit(width))
 
-    p = probes.withColumn("_v", probe_time).withColumn("_o", F.lit(1)).withColumn("_bk", bucket(F.col("_v")))
-    t = targets.select(*keys, target_time.alias("_t"))
+    has_key = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        has_key = c if has_key is None else has_key & c
+    keyless = probes.filter(~has_key).withColumn(out, F.lit(0).cast("bigint"))
+    p = probes.filter(has_key).withColumn("_v", probe_time).withColumn("_o", F.lit(1))
+    p = p.withColumn("_bk", bucket(F.col("_v")))
+    t = targets.filter(has_key).select(*keys, target_time.alias("_t"))
     a = t.select(*keys, (F.col("_t") - F.lit(lo)).alias("_v")).withColumn("_o", F.lit(2))
     a = a.withColumn("_bk", bucket(F.col("_v")))
     b = t.select(*keys, (F.col("_t") - F.lit(hi)).alias("_v"), (F.col("_t") - F.lit(lo)).alias("_a"))
@@ -105,7 +110,8 @@ def count_in_range(probes: DataFrame, targets: DataFrame, keys: list[str], probe
         F.sum(F.when(F.col("_o") == 0, 1).otherwise(0)).over(w)
         - F.sum(F.when(F.col("_o") == 2, 1).otherwise(0)).over(w),
     )
-    return counted.filter(F.col("_o") == 1).drop("_v", "_o", "_bk")
+    found = counted.filter(F.col("_o") == 1).drop("_v", "_o", "_bk")
+    return found.withColumn(out, F.col(out).cast("bigint")).unionByName(keyless)
 
 
 def asof_latest(events: DataFrame, candidates: DataFrame, keys: list[str], event_ts: str,
