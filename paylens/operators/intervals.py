@@ -54,22 +54,22 @@ def interval_pairs(left: DataFrame, right: DataFrame, key: str, left_ts: str, ri
     hi = micros(F.col(left_ts)) + F.lit(as_micros(until))
     first_bucket = F.floor(F.floor(lo / F.lit(MICROS_PER_DAY)) / F.lit(width))
     last_bucket = F.floor(F.floor(hi / F.lit(MICROS_PER_DAY)) / F.lit(width))
-    lb = left.withColumn("_lo", lo).withColumn("_hi", hi).withColumn(
-        "_b", F.explode(F.sequence(first_bucket, last_bucket))
+    lb = left.withColumn("_iv_lo", lo).withColumn("_iv_hi", hi).withColumn(
+        "_iv_b", F.explode(F.sequence(first_bucket, last_bucket))
     )
     rb = (
-        right.withColumnRenamed(key, "_rk")
-        .withColumn("_rt", micros(F.col(right_ts)))
-        .withColumn("_rb", F.floor(day_number(F.col(right_ts)) / F.lit(width)))
+        right.withColumnRenamed(key, "_iv_rk")
+        .withColumn("_iv_rt", micros(F.col(right_ts)))
+        .withColumn("_iv_rb", F.floor(day_number(F.col(right_ts)) / F.lit(width)))
     )
-    lower = (F.col("_rt") >= F.col("_lo")) if include_start else (F.col("_rt") > F.col("_lo"))
+    lower = (F.col("_iv_rt") >= F.col("_iv_lo")) if include_start else (F.col("_iv_rt") > F.col("_iv_lo"))
     cond = (
-        (F.col(key) == F.col("_rk"))
-        & (F.col("_b") == F.col("_rb"))
+        (F.col(key) == F.col("_iv_rk"))
+        & (F.col("_iv_b") == F.col("_iv_rb"))
         & lower
-        & (F.col("_rt") <= F.col("_hi"))
+        & (F.col("_iv_rt") <= F.col("_iv_hi"))
     )
-    return lb.join(rb, cond, "inner").drop("_lo", "_hi", "_b", "_rk", "_rt", "_rb")
+    return lb.join(rb, cond, "inner").drop("_iv_lo", "_iv_hi", "_iv_b", "_iv_rk", "_iv_rt", "_iv_rb")
 
 
 def count_in_range(probes: DataFrame, targets: DataFrame, keys: list[str], probe_time: Column,
@@ -94,23 +94,23 @@ def count_in_range(probes: DataFrame, targets: DataFrame, keys: list[str], probe
         c = F.col(k).isNotNull()
         has_key = c if has_key is None else has_key & c
     keyless = probes.filter(~has_key).withColumn(out, F.lit(0).cast("bigint"))
-    p = probes.filter(has_key).withColumn("_v", probe_time).withColumn("_o", F.lit(1))
-    p = p.withColumn("_bk", bucket(F.col("_v")))
-    t = targets.filter(has_key).select(*keys, target_time.alias("_t"))
-    a = t.select(*keys, (F.col("_t") - F.lit(lo)).alias("_v")).withColumn("_o", F.lit(2))
-    a = a.withColumn("_bk", bucket(F.col("_v")))
-    b = t.select(*keys, (F.col("_t") - F.lit(hi)).alias("_v"), (F.col("_t") - F.lit(lo)).alias("_a"))
-    b = b.withColumn("_o", F.lit(0)).withColumn(
-        "_bk", F.explode(F.array_distinct(F.array(bucket(F.col("_v")), bucket(F.col("_a")))))
-    ).drop("_a")
+    p = probes.filter(has_key).withColumn("_iv_v", probe_time).withColumn("_iv_o", F.lit(1))
+    p = p.withColumn("_iv_bk", bucket(F.col("_iv_v")))
+    t = targets.filter(has_key).select(*keys, target_time.alias("_iv_t"))
+    a = t.select(*keys, (F.col("_iv_t") - F.lit(lo)).alias("_iv_v")).withColumn("_iv_o", F.lit(2))
+    a = a.withColumn("_iv_bk", bucket(F.col("_iv_v")))
+    b = t.select(*keys, (F.col("_iv_t") - F.lit(hi)).alias("_iv_v"), (F.col("_iv_t") - F.lit(lo)).alias("_iv_a"))
+    b = b.withColumn("_iv_o", F.lit(0)).withColumn(
+        "_iv_bk", F.explode(F.array_distinct(F.array(bucket(F.col("_iv_v")), bucket(F.col("_iv_a")))))
+    ).drop("_iv_a")
     stacked = p.unionByName(a, allowMissingColumns=True).unionByName(b, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, "_bk").orderBy("_v", "_o").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys, "_iv_bk").orderBy("_iv_v", "_iv_o").rowsBetween(Window.unboundedPreceding, 0)
     counted = stacked.withColumn(
         out,
-        F.sum(F.when(F.col("_o") == 0, 1).otherwise(0)).over(w)
-        - F.sum(F.when(F.col("_o") == 2, 1).otherwise(0)).over(w),
+        F.sum(F.when(F.col("_iv_o") == 0, 1).otherwise(0)).over(w)
+        - F.sum(F.when(F.col("_iv_o") == 2, 1).otherwise(0)).over(w),
     )
-    found = counted.filter(F.col("_o") == 1).drop("_v", "_o", "_bk")
+    found = counted.filter(F.col("_iv_o") == 1).drop("_iv_v", "_iv_o", "_iv_bk")
     return found.withColumn(out, F.col(out).cast("bigint")).unionByName(keyless)
 
 
@@ -128,28 +128,28 @@ def asof_latest(events: DataFrame, candidates: DataFrame, keys: list[str], event
     """
     width = _width_days(lookback)
     look = as_micros(lookback)
-    ev = events.select(*events.columns, micros(F.col(event_ts)).alias("_v"), F.lit(1).alias("_o"))
-    ev = ev.withColumn("_bk", F.floor(day_number(F.col(event_ts)) / F.lit(width)))
+    ev = events.select(*events.columns, micros(F.col(event_ts)).alias("_iv_v"), F.lit(1).alias("_iv_o"))
+    ev = ev.withColumn("_iv_bk", F.floor(day_number(F.col(event_ts)) / F.lit(width)))
     cand_struct = F.struct(F.col(cand_ts).alias("_at"), *[F.col(c) for c in payload])
-    tie_names = [f"_t{i}" for i in range(len(tie_order))]
+    tie_names = [f"_iv_t{i}" for i in range(len(tie_order))]
     cd = candidates.select(
         *keys,
-        micros(F.col(cand_ts)).alias("_v"),
-        cand_struct.alias("_c"),
+        micros(F.col(cand_ts)).alias("_iv_v"),
+        cand_struct.alias("_iv_c"),
         *[F.col(c).alias(n) for (c, _), n in zip(tie_order, tie_names)],
-        F.lit(0).alias("_o"),
+        F.lit(0).alias("_iv_o"),
     )
-    own = F.floor(day_number(F.col("_c._at")) / F.lit(width))
-    cd = cd.withColumn("_bk", F.explode(F.array(own, own + 1)))
+    own = F.floor(day_number(F.col("_iv_c._at")) / F.lit(width))
+    cd = cd.withColumn("_iv_bk", F.explode(F.array(own, own + 1)))
     stacked = ev.unionByName(cd, allowMissingColumns=True)
     # The winner must sort last: reverse each preference and put NULLs first.
     ties = [F.col(n).desc_nulls_first() if asc else F.col(n).asc_nulls_first()
             for (_, asc), n in zip(tie_order, tie_names)]
-    w = Window.partitionBy(*keys, "_bk").orderBy(F.col("_v"), F.col("_o"), *ties).rowsBetween(
+    w = Window.partitionBy(*keys, "_iv_bk").orderBy(F.col("_iv_v"), F.col("_iv_o"), *ties).rowsBetween(
         Window.unboundedPreceding, 0
     )
-    found = stacked.withColumn("_w", F.last("_c", ignorenulls=True).over(w)).filter(F.col("_o") == 1)
-    found = found.filter(F.col("_w").isNotNull() & (F.col("_v") - micros(F.col("_w._at")) < F.lit(look)))
+    found = stacked.withColumn("_iv_w", F.last("_iv_c", ignorenulls=True).over(w)).filter(F.col("_iv_o") == 1)
+    found = found.filter(F.col("_iv_w").isNotNull() & (F.col("_iv_v") - micros(F.col("_iv_w._at")) < F.lit(look)))
     return found.select(
-        *events.columns, F.col("_w._at").alias(cand_ts), *[F.col(f"_w.{c}").alias(c) for c in payload]
+        *events.columns, F.col("_iv_w._at").alias(cand_ts), *[F.col(f"_iv_w.{c}").alias(c) for c in payload]
     )
