@@ -68,11 +68,18 @@ def company_segments(t: Tables) -> DataFrame:
 
 
 def company_dimension(t: Tables) -> DataFrame:
-    """``company_segments`` prepared for joining (broadcast when small)."""
-    return t.memo(
-        "company_dimension",
-        lambda: bounded_broadcast(company_segments(t), t.settings.broadcast_max_rows),
-    )
+    """``company_segments`` prepared for joining: broadcast when the companies table is small.
+
+    The dimension has one row per company, so the bound is checked on the
+    companies table itself; past it, joins fall back to shuffle joins.
+    """
+
+    def build() -> DataFrame:
+        dim = company_segments(t)
+        small = t.companies.limit(t.settings.broadcast_max_rows + 1).count() <= t.settings.broadcast_max_rows
+        return F.broadcast(dim) if small else dim
+
+    return t.memo("company_dimension", build)
 
 
 def with_segment(df: DataFrame, t: Tables, rule: str = "txn", out: str = "segment",

@@ -24,7 +24,7 @@ from paylens.operators.dimensions import bounded_broadcast, with_segment
 from paylens.operators.filters import active_members, advance_events, first_paid_time, paid_advances, scope_touches
 from paylens.operators.intervals import as_micros, asof_latest, count_in_range, interval_pairs, micros
 from paylens.sources.reports import month_partition_upsert, report_json_export, report_location
-from paylens.sources.tables import Tables, ts_literal
+from paylens.sources.tables import Tables, open_tables, ts_literal
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -268,35 +268,35 @@ def channel_cost_refresh(t: Tables, as_of: date, out_dir: str) -> DataFrame:
 # Jobs over a folder of source tables, on the standard report dates.
 
 def channel_conversion_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return channel_conversion(t, t.settings.dates.as_of)
 
 
 def segment_conversion_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return segment_conversion(t, t.settings.dates.as_of)
 
 
 def channel_cac_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return channel_cac(channel_conversion(t, t.settings.dates.as_of), t.prices).select(
         "channel", "sent", "delivered", "converted", "cost", "cac"
     )
 
 
 def blended_cac_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return blended_cac(channel_cac(channel_conversion(t, t.settings.dates.as_of), t.prices))
 
 
 def last_touch_attribution_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     d = t.settings.dates
     return last_touch_attribution(t, d.attribution_start, d.as_of)
 
 
 def conversion_paths_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     d = t.settings.dates
     return conversion_paths(t, d.attribution_start, d.as_of)
 
@@ -310,30 +310,30 @@ def last_channel_summary_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def top_channel_paths_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     d = t.settings.dates
     return top_channel_paths(conversion_paths(t, d.attribution_start, d.as_of), t.settings.campaign.top_paths)
 
 
 def touch_conversion_pairs_job(spark: SparkSession, path: str) -> DataFrame:
-    return touch_conversion_pairs(Tables(spark, path))
+    return touch_conversion_pairs(open_tables(spark, path))
 
 
 def lookback_touch_pairs_job(spark: SparkSession, path: str) -> DataFrame:
-    return lookback_touch_pairs(Tables(spark, path))
+    return lookback_touch_pairs(open_tables(spark, path))
 
 
 def asof_last_touch_job(spark: SparkSession, path: str) -> DataFrame:
-    return asof_last_touch(Tables(spark, path))
+    return asof_last_touch(open_tables(spark, path))
 
 
 def attribution_history_upsert_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     d = t.settings.dates
     store = report_location(spark, path, "attribution_history")
     return attribution_history_upsert(t, d.attribution_start, d.as_of, store)
 
 
 def channel_cost_refresh_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return channel_cost_refresh(t, t.settings.dates.as_of, report_location(spark, path, "channel_cost"))

@@ -20,7 +20,7 @@ from paylens.functions.periods import months_back_start, month_start, rolling_ye
 from paylens.operators.dimensions import with_segment
 from paylens.operators.filters import active_members, paid_advances
 from paylens.sources.reports import report_json_export, report_location
-from paylens.sources.tables import Tables
+from paylens.sources.tables import Tables, open_tables
 
 _ADV = ("user_id", "company_id", "created_at", "amount", "destination")
 
@@ -285,55 +285,55 @@ def usage_profile_refresh(t: Tables, as_of: date, out_dir: str) -> DataFrame:
 # Jobs over a folder of source tables, on the standard usage-page date.
 
 def eligibility_funnel_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return eligibility_funnel(t, t.settings.dates.usage_as_of)
 
 
 def account_coverage_job(spark: SparkSession, path: str) -> DataFrame:
-    return account_coverage(Tables(spark, path))
+    return account_coverage(open_tables(spark, path))
 
 
 def eligibility_by_segment_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return eligibility_by_segment(t, t.settings.dates.usage_as_of)
 
 
 def eligibility_rates_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return eligibility_rates(t, t.settings.dates.usage_as_of)
 
 
 def monthly_history_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return monthly_history(t, t.settings.dates.usage_as_of)
 
 
 def user_profile_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return user_profile(t, t.settings.dates.usage_as_of)
 
 
 def frequency_distribution_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return frequency_distribution(t, t.settings.dates.usage_as_of)
 
 
 def value_distribution_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return value_distribution(t, t.settings.dates.usage_as_of)
 
 
 def recency_distribution_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return recency_distribution(t, t.settings.dates.usage_as_of)
 
 
 def destination_mix_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return destination_mix(t, t.settings.dates.usage_as_of)
 
 
 def usage_profile_refresh_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return usage_profile_refresh(t, t.settings.dates.usage_as_of, report_location(spark, path, "usage_profile"))
 

@@ -21,7 +21,7 @@ from paylens.config import HealthRules
 from paylens.functions.columns import round_half_even
 from paylens.operators.intervals import micros
 from paylens.sources.reports import report_location
-from paylens.sources.tables import SCHEMAS, Tables, ts_literal
+from paylens.sources.tables import SCHEMAS, Tables, open_tables, ts_literal
 
 PROFILE_SCHEMA = StructType(
     [
@@ -202,12 +202,12 @@ def table_health_check(t: Tables, now: datetime, rules: HealthRules, store: str)
 # Jobs over a folder of source tables, at the standard monitor time.
 
 def table_profile_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return table_profile(t, t.settings.health.timed_tables)
 
 
 def freshness_status_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     h = t.settings.health
     return freshness_status(table_profile(t, h.timed_tables), t.settings.dates.monitor_now, h)
 
@@ -217,17 +217,17 @@ def health_summary_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def daily_volume_gaps_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return daily_volume_gaps(t, t.settings.dates.gap_day, t.settings.health)
 
 
 def row_count_drift_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     store = report_location(spark, path, "row_count_log")
     return row_count_drift(t, t.settings.health.static_tables, t.settings.dates.monitor_now, store)
 
 
 def table_health_check_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     store = report_location(spark, path, "row_count_log")
     return table_health_check(t, t.settings.dates.monitor_now, t.settings.health, store)

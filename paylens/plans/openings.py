@@ -22,7 +22,7 @@ from paylens.functions.periods import add_months, month_start, time_range
 from paylens.operators.dimensions import company_segments, with_segment
 from paylens.operators.filters import first_paid_time
 from paylens.sources.reports import report_location
-from paylens.sources.tables import Tables
+from paylens.sources.tables import Tables, open_tables
 
 CUBE_KEYS = ["month", "day", "segment", "employer", "region"]
 
@@ -224,28 +224,28 @@ def openings_top_employers(cube: DataFrame, k: int) -> DataFrame:
 # Jobs over a folder of source tables, on the standard report date.
 
 def _cube(spark: SparkSession, path: str) -> tuple[Tables, DataFrame]:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     return t, openings_cube(t, t.settings.dates.as_of, t.settings.dates.openings_days)
 
 
 def company_segments_job(spark: SparkSession, path: str) -> DataFrame:
-    return company_segments_report(Tables(spark, path))
+    return company_segments_report(open_tables(spark, path))
 
 
 def latest_member_per_document_job(spark: SparkSession, path: str) -> DataFrame:
-    return latest_member_per_document(Tables(spark, path))
+    return latest_member_per_document(open_tables(spark, path))
 
 
 def first_advance_time_job(spark: SparkSession, path: str) -> DataFrame:
-    return first_advance_time(Tables(spark, path))
+    return first_advance_time(open_tables(spark, path))
 
 
 def member_openings_job(spark: SparkSession, path: str) -> DataFrame:
-    return member_openings(Tables(spark, path))
+    return member_openings(open_tables(spark, path))
 
 
 def activation_status_job(spark: SparkSession, path: str) -> DataFrame:
-    return activation_status(Tables(spark, path))
+    return activation_status(open_tables(spark, path))
 
 
 def openings_cube_job(spark: SparkSession, path: str) -> DataFrame:
@@ -253,7 +253,7 @@ def openings_cube_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def openings_cube_refresh_job(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
+    t = open_tables(spark, path)
     d = t.settings.dates
     return openings_cube_refresh(t, d.as_of, d.openings_days, report_location(spark, path, "openings_cube"))
 

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from paylens.operators.dimensions import company_dimension, with_segment
 from paylens.operators.filters import paid_advances
-from paylens.sources.tables import Tables
+from paylens.sources.tables import Tables, open_tables
 
 
 def hour_weekday_heatmap(t: Tables) -> DataFrame:
@@ -73,16 +73,16 @@ def payroll_reconciliation(t: Tables) -> DataFrame:
 
 
 def hour_weekday_heatmap_job(spark: SparkSession, path: str) -> DataFrame:
-    return hour_weekday_heatmap(Tables(spark, path))
+    return hour_weekday_heatmap(open_tables(spark, path))
 
 
 def hourly_by_month_job(spark: SparkSession, path: str) -> DataFrame:
-    return hourly_by_month(Tables(spark, path))
+    return hourly_by_month(open_tables(spark, path))
 
 
 def hourly_by_segment_job(spark: SparkSession, path: str) -> DataFrame:
-    return hourly_by_segment(Tables(spark, path))
+    return hourly_by_segment(open_tables(spark, path))
 
 
 def payroll_reconciliation_job(spark: SparkSession, path: str) -> DataFrame:
-    return payroll_reconciliation(Tables(spark, path))
+    return payroll_reconciliation(open_tables(spark, path))
