@@ -101,11 +101,20 @@ def test_bucket_edges(spark):
 
 def test_recipient_and_campaign_id(spark):
     df = spark.createDataFrame(
-        [(" 42 ", "x-20250101-12345678-a"), ("u-42", "20250101-br-1234567-x"), ("", "a_123456789_b"), (None, None)],
+        [
+            (" 42 ", "20250101-12345678-a"),
+            ("u-42", "20250101-br-1234567-x"),
+            ("", "a_123456789_b"),
+            ("7", "x-20250101-12345678-a"),
+            (None, None),
+        ],
         "u string, j string",
     )
     out = df.select(recipient_id("u").alias("r"), campaign_id("j").alias("c")).collect()
-    assert [tuple(r) for r in out] == [(42, "12345678"), (None, None), (None, "123456789"), (None, None)]
+    # A leading date has nothing before it and is skipped; a delimited one is the first match.
+    assert [tuple(r) for r in out] == [
+        (42, "12345678"), (None, None), (None, "123456789"), (7, "20250101"), (None, None),
+    ]
 
 
 def test_freshness_thresholds(spark):
@@ -157,8 +166,8 @@ def test_new_users_ignore_null_history_and_count_reopened_accounts(spark):
         spark,
         advances=[advance(1, None, datetime(2025, 1, 5)), advance(2, 7, datetime(2026, 6, 3)),
                   advance(3, 7, datetime(2026, 6, 4), dest="WALLETS")],
-        companies=[(1, 5, "Empresa Teste", "public", "SP", "Cidade", T0)],
-        accounts=[(5, "Grupo", T0)],
+        companies=[(1, 50, "Empresa Teste", "public", "SP", "Cidade", T0)],
+        accounts=[(50, "Grupo", T0)],
         members=[(1, 7, 1, "00000000001", None, T0)],
         app_users=[(7, "00000000001", datetime(2026, 6, 2)), (8, "00000000001", datetime(2026, 6, 5))],
     )
