@@ -54,7 +54,7 @@ def company_segments(t: Tables) -> DataFrame:
     """One row per company with its segments, region and employer label."""
     rules = t.settings.segments
     known = t.accounts.select("account_id").distinct().withColumn("_known", F.lit(True))
-    c = t.companies.join(F.broadcast(known), "account_id", "left")
+    c = t.companies.join(bounded_broadcast(known, t.settings.broadcast_max_rows), "account_id", "left")
     seg = segment_expressions(F.col("account_id"), F.col("sector"), F.col("_known"), rules)
     return c.select(
         "company_id",
