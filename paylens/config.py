@@ -113,6 +113,8 @@ class HealthRules:
         ("credit_limits", "updated_at"),
     )
     gap_days: int = 7
+    # Tables that record when each row landed: (table, event time column).
+    loaded_tables: tuple[tuple[str, str], ...] = (("advances", "created_at"), ("touches", "sent_at"))
 
 
 @dataclass(frozen=True)
@@ -137,6 +139,7 @@ class ReportDates:
     campaign_start: date | None = date(2025, 1, 1)
     multi_activities: int = 5
     top_employers: int = 4
+    trend_months: int = 6
 
 
 @dataclass(frozen=True)

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paylens.functions.columns import round_half_up, safe_ratio
-from paylens.functions.periods import month_start, time_range
+from paylens.functions.columns import percent_change, round_half_up, safe_ratio
+from paylens.functions.periods import add_months, month_start, time_range
 from paylens.operators.dimensions import bounded_broadcast, with_segment
 from paylens.operators.filters import active_members, advance_events, first_paid_time, paid_advances, scope_touches
 from paylens.operators.intervals import as_micros, asof_latest, count_in_range, interval_pairs, micros
@@ -259,6 +259,43 @@ def channel_cost(t: Tables, as_of: date) -> DataFrame:
     )
 
 
+def channel_conversion_trend(t: Tables, as_of: date, months: int) -> DataFrame:
+    """Per month and channel over the last ``months`` months: conversion, cost and its change.
+
+    Each month is judged the way ``channel_conversion`` judges the current
+    one: messages and advances of that month only (the current month up to
+    before the as-of day), a message converting when its recipient has a
+    paid advance of the same month in the next 24 hours. All months come
+    from one scan of each table; the month is part of the matching key, so
+    a message never meets an advance of another month. ``cac_change_pct``
+    compares each month's cost per converted user with the month before.
+    """
+    first = add_months(month_start(as_of), -(months - 1))
+    month = F.date_format("sent_at", "yyyy-MM")
+    touches = scope_touches(t, time_range("sent_at", first, as_of), ("user", "channel", "sent_at", "is_delivered"))
+    touches = touches.withColumn("month", month)
+    adv = paid_advances(t, time_range("created_at", first, as_of), ("user_id", "created_at"))
+    targets = adv.select(
+        F.col("user_id").alias("user"), F.date_format("created_at", "yyyy-MM").alias("month"), "created_at"
+    )
+    flagged = count_in_range(
+        touches, targets, ["user", "month"], micros("sent_at"), micros("created_at"),
+        1, as_micros(t.settings.campaign.conversion_window), MICROS_PER_DAY, "conversions",
+    )
+    conv = flagged.groupBy("month", "channel").agg(
+        F.count(F.lit(1)).alias("sent"),
+        F.count(F.when(F.col("is_delivered"), 1)).alias("delivered"),
+        F.countDistinct(F.when(F.col("conversions") > 0, F.col("user"))).alias("converted"),
+    )
+    conv = conv.withColumn("rate_pct", round_half_up(safe_ratio(F.col("converted") * 100, "sent"), 2))
+    priced = channel_cac(conv, t.prices)
+    before = F.lag("cac").over(Window.partitionBy("channel").orderBy("month"))
+    return priced.select(
+        "month", "channel", "sent", "delivered", "converted", "rate_pct", "cost", "cac",
+        percent_change(F.col("cac"), before).alias("cac_change_pct"),
+    )
+
+
 def channel_cost_refresh(t: Tables, as_of: date, out_dir: str) -> DataFrame:
     """Per-channel conversion and cost this month, published as a JSON report."""
     rows = channel_cost(t, as_of)
@@ -337,3 +374,8 @@ def attribution_history_upsert_job(spark: SparkSession, path: str) -> DataFrame:
 def channel_cost_refresh_job(spark: SparkSession, path: str) -> DataFrame:
     t = open_tables(spark, path)
     return channel_cost_refresh(t, t.settings.dates.as_of, report_location(spark, path, "channel_cost"))
+
+
+def channel_conversion_trend_job(spark: SparkSession, path: str) -> DataFrame:
+    t = open_tables(spark, path)
+    return channel_conversion_trend(t, t.settings.dates.as_of, t.settings.dates.trend_months)

@@ -125,6 +125,39 @@ def daily_volume_gaps(t: Tables, day: date, rules: HealthRules) -> DataFrame:
     )
 
 
+def load_lateness(t: Tables, rules: HealthRules) -> DataFrame:
+    """Per table and event day: rows by how many whole days after the event they landed.
+
+    Days late = floor((loaded_at - event time) / 24 h). Rows are counted as
+    they landed (repeats included). ``same_day`` holds rows under one day
+    late (and any loaded before their event), then 1-7, 8-30 and over 30
+    days; rows without a load time count only in ``rows``. ``late_pct`` is
+    the share of rows one day or more late, in percent (2 places).
+    """
+    parts = None
+    for name, col in rules.loaded_tables:
+        late = F.floor((micros("loaded_at") - micros(col)) / F.lit(DAY_US))
+        part = t.table(name).filter(F.col(col).isNotNull()).select(
+            F.lit(name).alias("table_name"), F.to_date(col).alias("day"), late.alias("_late")
+        )
+        parts = part if parts is None else parts.unionByName(part)
+
+    def rows_where(c: Column) -> Column:
+        return F.count(F.when(c, 1))
+
+    d = F.col("_late")
+    out = parts.groupBy("table_name", "day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        rows_where(d < 1).alias("same_day"),
+        rows_where(d.between(1, 7)).alias("late_1_7d"),
+        rows_where(d.between(8, 30)).alias("late_8_30d"),
+        rows_where(d > 30).alias("late_over_30d"),
+        F.max(d).cast("bigint").alias("max_days_late"),
+    )
+    late_rows = F.col("late_1_7d") + F.col("late_8_30d") + F.col("late_over_30d")
+    return out.withColumn("late_pct", F.round(late_rows * 100.0 / F.col("rows"), 2))
+
+
 LOG_SCHEMA = SCHEMAS["row_count_log"]
 
 
@@ -231,3 +264,8 @@ def table_health_check_job(spark: SparkSession, path: str) -> DataFrame:
     t = open_tables(spark, path)
     store = report_location(spark, path, "row_count_log")
     return table_health_check(t, t.settings.dates.monitor_now, t.settings.health, store)
+
+
+def load_lateness_job(spark: SparkSession, path: str) -> DataFrame:
+    t = open_tables(spark, path)
+    return load_lateness(t, t.settings.health)

@@ -4,7 +4,8 @@
   segment: single aggregates over the de-duplicated paid advances.
 * Payroll reconciliation: advances of month M against payroll deductions
   of month M+1 per document and employer group, with a running balance
-  per (document, group) ordered by payroll month.
+  per (document, group) ordered by payroll month; the repayment shortfall
+  rolls it up per group and month.
 """
 
 from __future__ import annotations
@@ -51,12 +52,15 @@ def payroll_reconciliation(t: Tables) -> DataFrame:
     month). Keys of either side form rows; a missing side is 0.
     """
     adv = paid_advances(t, F.col("user_id").isNotNull(), ("user_id", "company_id", "created_at", "amount"))
+    # One row per (user, company, month) before any join: a heavy account
+    # reaches the joins as a few rows, not as all of its advances.
+    per_user = adv.groupBy(
+        "user_id", "company_id", F.add_months(F.trunc("created_at", "month"), 1).alias("payroll_month")
+    ).agg(F.sum("amount").alias("amount"))
     docs = t.app_users.filter(F.col("document").isNotNull()).select("user_id", "document")
     groups = company_dimension(t).filter(F.col("account_id").isNotNull()).select("company_id", "account_id")
-    side = adv.join(docs, "user_id").join(groups, "company_id")
-    advanced = side.groupBy(
-        "document", "account_id", F.add_months(F.trunc("created_at", "month"), 1).alias("payroll_month")
-    ).agg(F.sum("amount").alias("advanced"))
+    side = per_user.join(docs, "user_id").join(groups, "company_id")
+    advanced = side.groupBy("document", "account_id", "payroll_month").agg(F.sum("amount").alias("advanced"))
     deducted = t.deductions.groupBy("document", "account_id", "payroll_month").agg(F.sum("amount").alias("deducted"))
     keys = ["document", "account_id", "payroll_month"]
     rows = advanced.join(deducted, keys, "full").select(
@@ -72,6 +76,26 @@ def payroll_reconciliation(t: Tables) -> DataFrame:
     return rows.withColumn("state", state)
 
 
+def repayment_shortfall(reconciliation: DataFrame) -> DataFrame:
+    """Per employer group and payroll month: how much of the advanced money payroll took back.
+
+    From the reconciliation rows (one per document, group and month):
+    documents with a row, advanced and deducted volume, the shortfall (the
+    sum over documents of what was advanced and not deducted that month,
+    never negative per document), the documents whose running balance is
+    in debt, and their share of the month's documents in percent (2 places).
+    """
+    short = F.greatest(F.col("advanced") - F.col("deducted"), F.lit(0))
+    out = reconciliation.groupBy("account_id", "payroll_month").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.sum("advanced").cast("decimal(28,2)").alias("advanced"),
+        F.sum("deducted").cast("decimal(28,2)").alias("deducted"),
+        F.sum(short).cast("decimal(28,2)").alias("shortfall"),
+        F.count(F.when(F.col("state") == "debt", 1)).alias("debt_documents"),
+    )
+    return out.withColumn("debt_share_pct", F.round(F.col("debt_documents") * 100.0 / F.col("documents"), 2))
+
+
 def hour_weekday_heatmap_job(spark: SparkSession, path: str) -> DataFrame:
     return hour_weekday_heatmap(open_tables(spark, path))
 
@@ -86,3 +110,7 @@ def hourly_by_segment_job(spark: SparkSession, path: str) -> DataFrame:
 
 def payroll_reconciliation_job(spark: SparkSession, path: str) -> DataFrame:
     return payroll_reconciliation(open_tables(spark, path))
+
+
+def repayment_shortfall_job(spark: SparkSession, path: str) -> DataFrame:
+    return repayment_shortfall(payroll_reconciliation(open_tables(spark, path)))

@@ -222,3 +222,39 @@ def test_asof_and_pairs_agree_with_brute_force_on_a_hot_user(spark):
                 if int(m[1]) == a[1] and a[3] - timedelta(days=7) < m[5] <= a[3])
     assert pairs.count() == brute
     assert micros(F.lit(datetime(1970, 1, 2)).cast("timestamp_ntz")) is not None
+
+
+def test_trend_months_stand_alone_and_match_the_month_report(spark):
+    # A message late on 31 May and an advance on 1 June fall in different months: no conversion.
+    late_may = datetime(2026, 5, 31, 23, 0)
+    t = frames(
+        spark,
+        touches=[touch(1, "7", late_may), touch(2, "8", datetime(2026, 6, 3, 9, 0), "EMAIL")],
+        advances=[advance(10, 7, datetime(2026, 6, 1, 0, 30)), advance(11, 8, datetime(2026, 6, 3, 10, 0))],
+        prices=[("email ", Decimal("0.5"), "sent")],
+    )
+    as_of = date(2026, 6, 20)
+    rows = {(r.month, r.channel): r for r in attribution.channel_conversion_trend(t, as_of, 6).collect()}
+    assert set(rows) == {("2026-05", "PUSH"), ("2026-06", "EMAIL")}
+    assert rows[("2026-05", "PUSH")].converted == 0
+    june = rows[("2026-06", "EMAIL")]
+    assert (june.sent, june.converted, june.cost, june.cac) == (1, 1, 0.5, 0.5)
+    month = {r.channel: r for r in attribution.channel_cost(t, as_of).collect()}
+    assert set(month) == {"EMAIL"}
+    assert (month["EMAIL"].sent, month["EMAIL"].converted, month["EMAIL"].cac) == (1, 1, 0.5)
+
+
+def test_shortfall_counts_only_under_deducted_documents(spark):
+    rec = spark.createDataFrame(
+        [
+            ("a", 5, date(2026, 6, 1), Decimal("100.00"), Decimal("60.00"), Decimal("40.00"), "debt"),
+            ("b", 5, date(2026, 6, 1), Decimal("50.00"), Decimal("80.00"), Decimal("-30.00"), "credit"),
+            ("c", 5, date(2026, 6, 1), Decimal("0.00"), Decimal("0.00"), Decimal("0.00"), "settled"),
+        ],
+        "document string, account_id bigint, payroll_month date, advanced decimal(28,2), deducted decimal(28,2),"
+        " balance decimal(38,2), state string",
+    )
+    from paylens.plans import timing
+
+    r = timing.repayment_shortfall(rec).collect()[0]
+    assert (r.documents, r.shortfall, r.debt_documents, r.debt_share_pct) == (3, Decimal("40.00"), 1, 33.33)
