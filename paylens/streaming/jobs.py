@@ -13,7 +13,7 @@ decided on the original wall-clock columns.
   replayed batch rewrites the same rows; the checkpoint restores state
   after a stop, so nothing is counted twice.
 * Conversions: a watermarked stream-stream inner join of campaign messages
-  and paid advances on the user, with the 24-hour range on event time for
+  and paid advances on the user and day, with the 24-hour range on event time for
   state cleanup, appends pairs to a Parquet sink whose commit log makes
   the output exactly-once across restarts.
 
@@ -28,7 +28,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import in_campaign_scope, recipient_id
+from paylens.functions.columns import day_number, in_campaign_scope, recipient_id
 from paylens.functions.periods import mtd_periods, period_tag
 from paylens.operators.dimensions import with_segment
 from paylens.operators.filters import PAID_STATUS
@@ -131,6 +131,8 @@ def stream_touch_conversions(t: Tables, touch_landing: str, advance_landing: str
         .withWatermark("_sent", lateness)
         .dropDuplicatesWithinWatermark(["touch_id"])
         .select("touch_id", "recipient", "sent_at", "_sent")
+        # An advance within 24 hours falls on the send day or the next one.
+        .withColumn("_day", F.explode(F.array(day_number("sent_at"), day_number("sent_at") + 1)))
     )
     advances = (
         read_landing(spark, advance_landing, "advances", files_per_batch)
@@ -139,12 +141,16 @@ def stream_touch_conversions(t: Tables, touch_landing: str, advance_landing: str
         .withWatermark("_created", lateness)
         .dropDuplicatesWithinWatermark(["txn_id"])
         .select("txn_id", "user_id", "created_at", "_created")
+        .withColumn("_adv_day", day_number("created_at"))
     )
-    # The cast event times bound the join state (widened for clock changes);
-    # the wall-clock columns decide the match exactly.
+    # The day joins the user in the key, so a heavily messaged account's
+    # state spreads over one partition key per day. The cast event times
+    # bound the join state (widened for clock changes); the wall-clock
+    # columns decide the match exactly.
     slack = timedelta(hours=2)
     cond = (
         (F.col("recipient") == F.col("user_id"))
+        & (F.col("_day") == F.col("_adv_day"))
         & (F.col("_created") > F.col("_sent") - F.expr(f"INTERVAL {_interval(slack)}"))
         & (F.col("_created") <= F.col("_sent") + F.expr(f"INTERVAL {_interval(window + slack)}"))
         & (F.col("created_at") > F.col("sent_at"))
