@@ -3,6 +3,11 @@
 Filters are applied before de-duplication so Catalyst pushes them into the
 Parquet scan; repeated rows are exact copies, so filtering first does not
 change which rows survive.
+
+De-duplication is a ``distinct`` over the kept columns, which include the
+row id: repeats are exact copies, so it keeps one row per id, and it plans
+as a hash aggregate (``dropDuplicates`` on the id alone would keep its
+string columns in a sort-based aggregate and sort every row).
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ def paid_advances(t: Tables, where: Column | None = None,
     if where is not None:
         df = df.filter(where)
     cols = tuple(dict.fromkeys(("txn_id",) + tuple(columns)))
-    return df.select(*cols).dropDuplicates(["txn_id"])
+    return df.select(*cols).distinct()
 
 
 def first_paid_time(t: Tables) -> DataFrame:
@@ -59,7 +64,7 @@ def scope_touches(t: Tables, where: Column | None = None,
         df = df.filter(where)
     df = df.withColumn("user", recipient_id("user_id"))
     cols = tuple(dict.fromkeys(("touch_id",) + tuple(columns)))
-    return df.select(*cols).dropDuplicates(["touch_id"])
+    return df.select(*cols).distinct()
 
 
 def active_members(members: DataFrame, with_account: bool = False) -> DataFrame:
