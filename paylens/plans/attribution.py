@@ -85,11 +85,13 @@ def segment_conversion(t: Tables, as_of: date) -> DataFrame:
         .select(F.col("user").alias("user_id")).distinct()
     )
     conv_adv = converting_advances(adv, touches, window).filter(F.col("touches_before") > 0)
+    # One row per user before meeting the segments: volume and advance count.
+    conv_adv = conv_adv.groupBy("user_id").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
 
     r = user_segments.join(reached, "user_id").groupBy("segment").agg(F.count(F.lit(1)).alias("reached"))
     c = user_segments.join(converted, "user_id").groupBy("segment").agg(F.count(F.lit(1)).alias("converted"))
     v = user_segments.join(conv_adv, "user_id").groupBy("segment").agg(
-        F.sum("amount").alias("volume"), F.count(F.lit(1)).alias("_n")
+        F.sum("amount").alias("volume"), F.sum("n").alias("_n")
     )
     out = r.join(c, "segment", "left").join(v, "segment", "left")
     return out.select(
@@ -156,12 +158,18 @@ def last_touch_attribution(t: Tables, start: date, as_of: date) -> DataFrame:
     """Per month, last channel and first-or-repeat kind: distinct users."""
     events, touches = _attribution_inputs(t, start, as_of)
     last = last_touches(events, touches, t.settings.campaign.lookback_window)
-    kinds = last.join(first_paid_time(t), "user_id", "left").withColumn(
-        "kind", F.when(F.col("created_at") == F.col("first_at"), "first").otherwise("repeat")
-    )
-    return kinds.groupBy(F.date_format("created_at", "yyyy-MM").alias("month"), "channel", "kind").agg(
-        F.countDistinct("user_id").alias("users")
+    # Events reduce to one row per (user, month, channel) before meeting the
+    # first-advance times. Events are distinct instants and none precedes
+    # the user's first advance, so only the earliest can be "first" and
+    # the group has "repeat" events whenever it has any other.
+    per = last.groupBy("user_id", F.date_format("created_at", "yyyy-MM").alias("month"), "channel").agg(
+        F.min("created_at").alias("earliest"), F.count(F.lit(1)).alias("n")
     )
+    per = per.join(first_paid_time(t), "user_id", "left")
+    first = F.coalesce(F.col("earliest") == F.col("first_at"), F.lit(False))
+    kinds = F.array(F.when(first, "first"), F.when(F.col("n") > first.cast("int"), "repeat"))
+    rows = per.select("month", "channel", F.explode(kinds).alias("kind")).filter(F.col("kind").isNotNull())
+    return rows.groupBy("month", "channel", "kind").agg(F.count(F.lit(1)).alias("users"))
 
 
 def conversion_paths(t: Tables, start: date, as_of: date) -> DataFrame:

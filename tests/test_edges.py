@@ -258,3 +258,19 @@ def test_shortfall_counts_only_under_deducted_documents(spark):
 
     r = timing.repayment_shortfall(rec).collect()[0]
     assert (r.documents, r.shortfall, r.debt_documents, r.debt_share_pct) == (3, Decimal("40.00"), 1, 33.33)
+
+
+def test_first_and_repeat_in_one_month_and_channel(spark):
+    # User 7's first advance and a later one both follow a PUSH message in June;
+    # user 8's only June advance follows an earlier paid one in May.
+    t = frames(
+        spark,
+        touches=[touch(1, "7", T0 - timedelta(hours=1)), touch(2, "7", T0 + timedelta(hours=1)),
+                 touch(3, "8", T0 - timedelta(hours=2))],
+        advances=[advance(10, 7, T0), advance(11, 7, T0 + timedelta(hours=2)),
+                  advance(12, 8, datetime(2026, 5, 2)), advance(13, 8, T0)],
+    )
+    rows = attribution.last_touch_attribution(t, date(2026, 6, 1), date(2026, 6, 20)).collect()
+    assert {(r.month, r.channel, r.kind, r.users) for r in rows} == {
+        ("2026-06", "PUSH", "first", 1), ("2026-06", "PUSH", "repeat", 2),
+    }
