@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paylens.functions.columns import percent_change, round_half_up, safe_ratio
+from paylens.functions.columns import day_number, percent_change, round_half_up, safe_ratio
 from paylens.functions.periods import add_months, month_start, time_range
 from paylens.operators.dimensions import bounded_broadcast, with_segment
 from paylens.operators.filters import active_members, advance_events, first_paid_time, paid_advances, scope_touches
@@ -179,10 +179,19 @@ def conversion_paths(t: Tables, start: date, as_of: date) -> DataFrame:
     by user and channel, so an event meets at most one row per channel.
     """
     events, touches = _attribution_inputs(t, start, as_of)
-    channels = touches.select("user_id", "channel").distinct()
+    lookback = t.settings.campaign.lookback_window
+    # Each event meets the channels its user was messaged on in its own
+    # look-back bucket or the one before, which hold every message of its
+    # window; the bucket in the key spreads a heavily messaged account.
+    width = max(1, lookback.days + (1 if lookback.seconds or lookback.microseconds else 0))
+    sent_bucket = F.floor(day_number("sent_at") / F.lit(width))
+    channels = touches.select(
+        "user_id", "channel", F.explode(F.array(sent_bucket, sent_bucket + 1)).alias("_wk")
+    ).distinct()
+    events = events.withColumn("_wk", F.floor(day_number("created_at") / F.lit(width)))
     per_channel = asof_latest(
-        events.join(channels, "user_id"), touches, ["user_id", "channel"], "created_at", "sent_at",
-        t.settings.campaign.lookback_window, [], [],
+        events.join(channels, ["user_id", "_wk"]).drop("_wk"), touches, ["user_id", "channel"],
+        "created_at", "sent_at", lookback, [], [],
     )
     entry = F.struct(
         (-micros("sent_at")).alias("k"), F.col("channel").isNull().alias("n"), F.col("channel").alias("c")
