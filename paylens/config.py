@@ -150,6 +150,9 @@ class Settings:
     dates: ReportDates = field(default_factory=ReportDates)
     # Largest dimension (in rows) that joins are allowed to broadcast.
     broadcast_max_rows: int = 2_000_000
+    # Display names for employers: (upper-cased company name, label) pairs,
+    # matched exactly with accents kept. Empty: the upper-cased name is the label.
+    employer_aliases: tuple[tuple[str, str], ...] = ()
 
 
 DEFAULT = Settings()

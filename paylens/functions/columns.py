@@ -54,6 +54,18 @@ def region_of(state: str | Column) -> Column:
     return F.coalesce(F.try_element_at(F.create_map(*pairs), col_of(state)), F.lit(UNKNOWN_REGION))
 
 
+def employer_label(name: str | Column, aliases: tuple[tuple[str, str], ...] = ()) -> Column:
+    """The upper-cased employer name, or its alias when that exact upper-cased name has one.
+
+    White space and accents are kept, so only an exact match takes an alias.
+    """
+    upper = F.upper(col_of(name))
+    if not aliases:
+        return upper
+    lookup = F.create_map(*[F.lit(x) for pair in aliases for x in pair])
+    return F.coalesce(F.try_element_at(lookup, upper), upper)
+
+
 def bucket_ordinal(value: str | Column, buckets: Buckets) -> Column:
     """1-based bucket number; values past every edge and NULL take the last."""
     v = col_of(value)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylens.config import SegmentRules
-from paylens.functions.columns import region_of
+from paylens.functions.columns import employer_label, region_of
 from paylens.sources.tables import Tables
 
 
@@ -63,7 +63,7 @@ def company_segments(t: Tables) -> DataFrame:
         seg["segment_member"].alias("segment_member"),
         seg["segment_own"].alias("segment_own"),
         region_of("state").alias("region"),
-        F.upper("company_name").alias("employer"),
+        employer_label("company_name", t.settings.employer_aliases).alias("employer"),
     )
 
 

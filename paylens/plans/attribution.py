@@ -232,6 +232,41 @@ def top_channel_paths(paths: DataFrame, k: int) -> DataFrame:
     return ranked.select("month", F.col("rank").cast("int"), "path", "conversions", "users")
 
 
+def path_breakdowns(paths: DataFrame, k: int) -> DataFrame:
+    """The three path breakdowns stacked as ``(dim, month, key, conversions, users)``.
+
+    ``dim`` is ``channels`` (key: number of channels), ``last_channel``
+    (key: the last channel; events without one drop) or ``path`` (key: one
+    of the month's ``k`` paths with most conversions, ties by path; empty
+    paths drop). All three come from one grouping-sets aggregate, so the
+    paths are computed once; the dropped rows are whole groups, so they
+    drop after aggregating.
+    """
+    n = F.col("n_channels").cast("string")
+    sets = paths.select("month", "user_id", n.alias("n_channels"), "last_channel", "path").groupingSets(
+        [["month", "n_channels"], ["month", "last_channel"], ["month", "path"]],
+        "month", "n_channels", "last_channel", "path",
+    ).agg(
+        F.count(F.lit(1)).alias("conversions"),
+        F.countDistinct("user_id").alias("users"),
+        F.grouping("n_channels").alias("_gn"),
+        F.grouping("last_channel").alias("_gl"),
+    )
+    dim = F.when(F.col("_gn") == 0, "channels").when(F.col("_gl") == 0, "last_channel").otherwise("path")
+    key = F.when(F.col("_gn") == 0, F.col("n_channels")).when(F.col("_gl") == 0, F.col("last_channel")).otherwise(
+        F.col("path")
+    )
+    rows = sets.select(dim.alias("dim"), "month", key.alias("key"), "conversions", "users")
+    rows = rows.filter(
+        (F.col("dim") == "channels")
+        | ((F.col("dim") == "last_channel") & F.col("key").isNotNull())
+        | ((F.col("dim") == "path") & (F.col("key") != ""))
+    )
+    rank = F.row_number().over(Window.partitionBy("dim", "month").orderBy(F.col("conversions").desc(), "key"))
+    ranked = rows.withColumn("_rank", F.when(F.col("dim") == "path", rank))
+    return ranked.filter(F.col("_rank").isNull() | (F.col("_rank") <= k)).drop("_rank")
+
+
 def touch_conversion_pairs(t: Tables) -> DataFrame:
     """Every (message, paid advance) of one user with the advance in the next 24 hours."""
     touches = scope_touches(t).filter(F.col("user").isNotNull()).withColumnRenamed("user", "user_id")
@@ -369,6 +404,12 @@ def top_channel_paths_job(spark: SparkSession, path: str) -> DataFrame:
     return top_channel_paths(conversion_paths(t, d.attribution_start, d.as_of), t.settings.campaign.top_paths)
 
 
+def path_breakdowns_job(spark: SparkSession, path: str) -> DataFrame:
+    t = open_tables(spark, path)
+    d = t.settings.dates
+    return path_breakdowns(conversion_paths(t, d.attribution_start, d.as_of), t.settings.campaign.top_paths)
+
+
 def touch_conversion_pairs_job(spark: SparkSession, path: str) -> DataFrame:
     return touch_conversion_pairs(open_tables(spark, path))
 

@@ -274,3 +274,16 @@ def test_first_and_repeat_in_one_month_and_channel(spark):
     assert {(r.month, r.channel, r.kind, r.users) for r in rows} == {
         ("2026-06", "PUSH", "first", 1), ("2026-06", "PUSH", "repeat", 2),
     }
+
+
+def test_employer_alias_matches_the_exact_upper_cased_name(spark):
+    # Made-up employer names; only the exact upper-cased, accented name takes the alias.
+    from paylens.functions.columns import employer_label
+
+    df = spark.createDataFrame([("Prefeitura de São Teste",), ("Prefeitura de Sao Teste",), (" acme ",), (None,)], "n string")
+    aliases = (("PREFEITURA DE SÃO TESTE", "PREF. SÃO TESTE"),)
+    out = [r[0] for r in df.select(employer_label("n", aliases)).collect()]
+    assert out == ["PREF. SÃO TESTE", "PREFEITURA DE SAO TESTE", " ACME ", None]
+    assert [r[0] for r in df.select(employer_label("n")).collect()] == [
+        "PREFEITURA DE SÃO TESTE", "PREFEITURA DE SAO TESTE", " ACME ", None,
+    ]
