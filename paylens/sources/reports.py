@@ -23,14 +23,15 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for the reports and state tables this library writes.
 
     ``spark.paylens.outputDir`` wins; otherwise a ``paylens`` folder under
-    the cluster's ``spark.checkpoint.dir``. Only a local-mode session with
-    neither setting falls back to a fresh temporary folder.
+    the cluster's ``spark.checkpoint.dir`` (or the folder given to
+    ``setCheckpointDir``). Only a local-mode session with none of these
+    falls back to a fresh temporary folder.
     """
     conf = spark.sparkContext.getConf()
     explicit = conf.get(OUTPUT_DIR_KEY, None) or spark.conf.get(OUTPUT_DIR_KEY, None)
     if explicit:
         return explicit.rstrip("/")
-    shared = conf.get("spark.checkpoint.dir", None)
+    shared = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/") + "/paylens"
     if spark.sparkContext.master.startswith("local"):
