@@ -89,3 +89,15 @@ def month_partition_upsert(df: DataFrame, path: str, month_col: str = "month") -
     )
     schema = StructType([f for f in df.schema.fields if f.name != month_col] + [StructField(month_col, StringType())])
     return spark.read.schema(schema).parquet(path).select(*df.columns)
+
+
+def stage_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``path`` (replacing it) and return the written table.
+
+    For an intermediate result that several branches of one plan read:
+    they read the written files instead of each recomputing it from the
+    sources, the lineage stops at the files, and a lost executor re-reads
+    them rather than rerunning the upstream stages.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
