@@ -35,13 +35,16 @@ def paid_advances(t: Tables, where: Column | None = None,
 def first_paid_time(t: Tables) -> DataFrame:
     """``(user_id, first_at)``: each user's first paid advance over all history.
 
-    ``min`` is insensitive to repeated rows, so no de-duplication is needed
-    and the aggregate combines map-side before the shuffle.
+    Taken from the maintained table given to ``Tables.use_first_times``
+    when there is one; otherwise aggregated here. ``min`` is insensitive
+    to repeated rows, so no de-duplication is needed and the aggregate
+    combines map-side before the shuffle.
     """
-    return (
-        t.advances.filter((F.col("status") == F.lit(PAID_STATUS)) & F.col("user_id").isNotNull())
+    return t.memo(
+        "first_paid_time",
+        lambda: t.advances.filter((F.col("status") == F.lit(PAID_STATUS)) & F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.min("created_at").alias("first_at"))
+        .agg(F.min("created_at").alias("first_at")),
     )
 
 

@@ -133,6 +133,16 @@ class Tables:
             self._frames[name] = table_scan(self.spark, self.folder, name)
         return self._frames[name]
 
+    def use_first_times(self, first_times: DataFrame) -> "Tables":
+        """Take each user's first paid advance from a maintained table instead of all history.
+
+        ``first_times`` has ``user_id`` and ``first_at``, e.g. the store kept
+        by ``paylens.sources.first_times``. Every report on these tables then
+        reads it rather than aggregating every paid advance ever made.
+        """
+        self._memo["first_paid_time"] = first_times.select("user_id", "first_at")
+        return self
+
     def memo(self, key: str, build):
         """Compute a derived object once per set of tables (e.g. a dimension)."""
         if key not in self._memo:
