@@ -287,3 +287,13 @@ def test_employer_alias_matches_the_exact_upper_cased_name(spark):
     assert [r[0] for r in df.select(employer_label("n")).collect()] == [
         "PREFEITURA DE SÃO TESTE", "PREFEITURA DE SAO TESTE", " ACME ", None,
     ]
+
+
+def test_ingest_keeps_one_fixed_row_per_id(spark):
+    from paylens.sources.ingest import one_row_per
+
+    rows = [(1, "b", 2), (1, "a", 9), (1, "b", 2), (2, None, 1), (2, None, 1), (3, None, 5), (3, "x", None)]
+    df = spark.createDataFrame(rows, "id bigint, s string, n int")
+    for parts in (1, 3):
+        out = sorted(tuple(r) for r in one_row_per(df.repartition(parts), "id").collect())
+        assert out == [(1, "b", 2), (2, None, 1), (3, "x", None)]
