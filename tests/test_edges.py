@@ -297,3 +297,19 @@ def test_ingest_keeps_one_fixed_row_per_id(spark):
     for parts in (1, 3):
         out = sorted(tuple(r) for r in one_row_per(df.repartition(parts), "id").collect())
         assert out == [(1, "b", 2), (2, None, 1), (3, "x", None)]
+
+
+def test_funnel_period_clip_stops_advances_at_the_last_midnight(spark):
+    # A message at 22:00 on the last send day and an advance at 01:00 the next day.
+    late = datetime(2026, 6, 10, 22, 0)
+    t = frames(
+        spark,
+        touches=[touch(1, "7", late)],
+        advances=[advance(10, 7, late + timedelta(hours=3))],
+    )
+    from paylens.plans import funnel
+
+    full = funnel.campaign_funnel(t, JOURNEY).collect()
+    clipped = funnel.campaign_funnel(t, JOURNEY, clip_to_period=True).collect()
+    assert [(r.sent, r.converted_users) for r in full] == [(1, 1)]
+    assert [(r.sent, r.converted_users) for r in clipped] == [(1, 0)]
