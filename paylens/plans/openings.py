@@ -30,20 +30,19 @@ CUBE_KEYS = ["month", "day", "segment", "employer", "region"]
 def latest_member_per_document(t: Tables) -> DataFrame:
     """Per document: its highest-id employment and its latest-opened account.
 
-    Both picks are ``max`` over a struct, which combines map-side, so a
-    document with very many rows never lands whole in one task.
+    Both picks combine map-side, so a document with very many rows never
+    lands whole in one task; the employment pick is ``max_by`` on the
+    (unique) member id, whose fixed-width buffer keeps a hash aggregate.
     """
     m = t.members.groupBy("document").agg(
-        F.max(F.struct("member_id", "company_id", "resigned_on")).alias("_m")
+        F.max("member_id").alias("member_id"),
+        F.max_by("company_id", "member_id").alias("company_id"),
+        F.max_by("resigned_on", "member_id").alias("resigned_on"),
     )
     best = F.max(F.struct(F.col("opened_at").isNotNull().alias("o"), F.col("opened_at"), F.col("user_id")))
     u = t.app_users.filter(F.col("document").isNotNull()).groupBy("document").agg(best.alias("_u"))
     return m.join(u, "document", "left").select(
-        "document",
-        F.col("_m.member_id").alias("member_id"),
-        F.col("_m.company_id").alias("company_id"),
-        F.col("_m.resigned_on").alias("resigned_on"),
-        F.col("_u.user_id").alias("user_id"),
+        "document", "member_id", "company_id", "resigned_on", F.col("_u.user_id").alias("user_id"),
     )
 
 
@@ -57,8 +56,8 @@ def member_openings(t: Tables) -> DataFrame:
 
     The employer is that of the document's highest-id employment.
     """
-    latest = t.members.groupBy("document").agg(F.max(F.struct("member_id", "company_id")).alias("_m")).select(
-        "document", F.col("_m.member_id").alias("member_id"), F.col("_m.company_id").alias("company_id")
+    latest = t.members.groupBy("document").agg(
+        F.max("member_id").alias("member_id"), F.max_by("company_id", "member_id").alias("company_id")
     )
     users = t.app_users.filter(F.col("document").isNotNull()).select("user_id", "document", "opened_at")
     rows = with_segment(latest.join(users, "document"), t, "txn", extra=("employer", "region"))
