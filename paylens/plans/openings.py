@@ -88,8 +88,10 @@ def first_advance_time(t: Tables) -> DataFrame:
     """
     paid = t.advances.filter((F.col("status") == "FINISH") & F.col("user_id").isNotNull())
     per_instant = paid.groupBy("user_id", "created_at").agg(F.countDistinct("txn_id").alias("n"))
-    first = per_instant.groupBy("user_id").agg(F.min(F.struct("created_at", "n")).alias("_f"))
-    return first.select("user_id", F.col("_f.created_at").alias("first_at"), F.col("_f.n").alias("at_first"))
+    # Instants are unique per user here, so ``min_by`` has no ties.
+    return per_instant.groupBy("user_id").agg(
+        F.min("created_at").alias("first_at"), F.min_by("n", "created_at").alias("at_first")
+    )
 
 
 def openings_cube(t: Tables, as_of: date, days: int) -> DataFrame:
