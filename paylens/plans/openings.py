@@ -168,6 +168,7 @@ def openings_segment_share(cube: DataFrame, segments: tuple[str, ...]) -> DataFr
     per = cube.groupBy("segment").agg(F.sum("openings").alias("n"))
     spine = cube.sparkSession.createDataFrame([(s,) for s in segments], "segment string")
     rows = spine.join(per, "segment", "left").withColumn("openings", F.coalesce("n", F.lit(0)).cast("bigint"))
+    # One window over the known segments (a handful of rows).
     total = F.sum("openings").over(Window.partitionBy())
     return rows.select(
         "segment", "openings", round_half_up(safe_ratio(F.col("openings") * 100, total), 1).alias("share_pct")
@@ -180,6 +181,7 @@ def openings_daily(cube: DataFrame, month: str | None = None) -> DataFrame:
     days = cube.filter(F.col("month") == F.lit(month)).groupBy("day").agg(
         F.sum("openings").cast("bigint").alias("openings")
     )
+    # One window over the days of one month (at most 31 rows).
     mean = F.avg("openings").over(Window.partitionBy())
     return days.select("day", "openings", round_half_up(mean, 0).cast("bigint").alias("mean"))
 
