@@ -18,7 +18,7 @@ from paylens.config import FREQUENCY_BUCKETS, PAYOUT_DESTINATIONS, RECENCY_BUCKE
 from paylens.functions.columns import bucket_label, bucket_ordinal, flag, round_half_even, round_half_up, safe_ratio
 from paylens.functions.periods import months_back_start, month_start, rolling_year_start, time_range
 from paylens.operators.dimensions import with_segment
-from paylens.operators.filters import active_members, paid_advances
+from paylens.operators.filters import active_members, first_paid_time, paid_advances
 from paylens.sources.reports import report_json_export, report_location
 from paylens.sources.tables import Tables, open_tables
 
@@ -256,6 +256,41 @@ def destination_mix(t: Tables, as_of: date) -> DataFrame:
     )
 
 
+def retention_cohorts(t: Tables, as_of: date) -> DataFrame:
+    """Per cohort of first paid advance month: users still taking advances in each later month.
+
+    A user's cohort is the month of their first paid advance ever
+    (``first_paid_time``); cohorts start in the ``history_months`` months
+    before the as-of month, up to it. ``months_after`` 0 is the cohort
+    month itself (every member is active); then each later month up to the
+    as-of month counts the cohort's users with a paid advance in it.
+    ``retention_pct`` is that count over the cohort size (1 place). Every
+    input is one row per user or per (user, month), so a heavy account
+    weighs like any other.
+    """
+    first_month = months_back_start(as_of, t.settings.dates.history_months)
+    end = as_of + timedelta(days=1)
+    cohort = first_paid_time(t).filter(time_range("first_at", first_month, end)).select(
+        "user_id", F.trunc("first_at", "month").alias("cohort")
+    )
+    active = paid_advances(t, time_range("created_at", first_month, end), ("user_id", "created_at")).filter(
+        F.col("user_id").isNotNull()
+    ).select("user_id", F.trunc("created_at", "month").alias("month")).distinct()
+    rows = cohort.join(active, "user_id").filter(F.col("month") >= F.col("cohort"))
+    counts = rows.groupBy(
+        F.date_format("cohort", "yyyy-MM").alias("cohort"),
+        F.months_between("month", "cohort").cast("int").alias("months_after"),
+    ).agg(F.count(F.lit(1)).alias("users"))
+    sizes = cohort.groupBy(F.date_format("cohort", "yyyy-MM").alias("cohort")).agg(
+        F.count(F.lit(1)).alias("cohort_users")
+    )
+    out = counts.join(sizes, "cohort")
+    return out.select(
+        "cohort", "months_after", "cohort_users", "users",
+        round_half_up(safe_ratio(F.col("users") * 100, "cohort_users"), 1).alias("retention_pct"),
+    )
+
+
 def usage_profile_refresh(t: Tables, as_of: date, out_dir: str) -> DataFrame:
     """Refresh the usage page: every section as JSON rows of one report.
 
@@ -337,3 +372,7 @@ def usage_profile_refresh_job(spark: SparkSession, path: str) -> DataFrame:
     t = open_tables(spark, path)
     return usage_profile_refresh(t, t.settings.dates.usage_as_of, report_location(spark, path, "usage_profile"))
 
+
+def retention_cohorts_job(spark: SparkSession, path: str) -> DataFrame:
+    t = open_tables(spark, path)
+    return retention_cohorts(t, t.settings.dates.usage_as_of)
