@@ -313,3 +313,20 @@ def test_funnel_period_clip_stops_advances_at_the_last_midnight(spark):
     clipped = funnel.campaign_funnel(t, JOURNEY, clip_to_period=True).collect()
     assert [(r.sent, r.converted_users) for r in full] == [(1, 1)]
     assert [(r.sent, r.converted_users) for r in clipped] == [(1, 0)]
+
+
+def test_rows_landing_after_the_as_of_day_restate_the_figures(spark):
+    # Two June advances of user 7; the second lands on 25 June, after the report of 20 June.
+    t = frames(
+        spark,
+        advances=[
+            advance(1, 7, datetime(2026, 6, 3)),
+            (2, 7, 1, datetime(2026, 6, 19), "FINISH", Decimal("300.00"), "PIX", datetime(2026, 6, 25)),
+            (3, 8, 1, datetime(2026, 6, 19), "FINISH", Decimal("50.00"), "PIX", datetime(2026, 6, 25)),
+        ],
+    )
+    r = scorecard.late_load_restatement(t, date(2026, 6, 20)).collect()[0]
+    assert (r.segment, r.period, r.users_landed, r.users_all, r.txns_landed, r.txns_all) == (
+        "pension", "cur", 1, 2, 1, 3,
+    )
+    assert (r.volume_landed, r.volume_all, r.volume_restated_pct) == (Decimal("100.00"), Decimal("450.00"), 350.0)
