@@ -311,6 +311,42 @@ def channel_cost(t: Tables, as_of: date) -> DataFrame:
     )
 
 
+def channel_segment_cac(t: Tables, as_of: date) -> DataFrame:
+    """Per channel and employee segment this month: messages, converted users, cost and cost per user.
+
+    Messages and conversions are judged as in ``channel_conversion``. A
+    recipient's segment comes from their active employments under the
+    employer's own group rule (as in ``segment_conversion``); a recipient
+    in two segments counts in both, so segment costs may add up to more
+    than the channel's. Recipients with no segment (or no parsable id)
+    are ``unsegmented``. Messages reduce to one row per (user, channel)
+    before meeting the segments.
+    """
+    touch_window, adv_window = _month_window(as_of)
+    touches = scope_touches(t, touch_window, ("user", "channel", "sent_at", "is_delivered"))
+    adv = paid_advances(t, adv_window, ("user_id", "created_at"))
+    flagged = converting_touches(touches, adv, t.settings.campaign.conversion_window)
+    per_user = flagged.groupBy("user", "channel").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("is_delivered"), 1)).alias("d"),
+        F.max(F.col("conversions") > 0).alias("conv"),
+    )
+    members = with_segment(active_members(t.members, with_account=True), t, "own")
+    segments = members.filter(F.col("segment").isNotNull()).select(F.col("user_id").alias("user"), "segment").distinct()
+    rows = per_user.join(segments, "user", "left").withColumn(
+        "segment", F.coalesce("segment", F.lit("unsegmented"))
+    )
+    conv = rows.groupBy("channel", "segment").agg(
+        F.sum("n").alias("sent"),
+        F.sum("d").alias("delivered"),
+        F.count(F.when(F.col("conv") & F.col("user").isNotNull(), 1)).alias("converted"),
+    )
+    conv = conv.withColumn("rate_pct", round_half_up(safe_ratio(F.col("converted") * 100, "sent"), 2))
+    return channel_cac(conv, t.prices).select(
+        "channel", "segment", "sent", "delivered", "converted", "rate_pct", "cost", "cac"
+    )
+
+
 def channel_conversion_trend(t: Tables, as_of: date, months: int) -> DataFrame:
     """Per month and channel over the last ``months`` months: conversion, cost and its change.
 
@@ -437,3 +473,8 @@ def channel_cost_refresh_job(spark: SparkSession, path: str) -> DataFrame:
 def channel_conversion_trend_job(spark: SparkSession, path: str) -> DataFrame:
     t = open_tables(spark, path)
     return channel_conversion_trend(t, t.settings.dates.as_of, t.settings.dates.trend_months)
+
+
+def channel_segment_cac_job(spark: SparkSession, path: str) -> DataFrame:
+    t = open_tables(spark, path)
+    return channel_segment_cac(t, t.settings.dates.as_of)
