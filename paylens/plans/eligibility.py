@@ -18,8 +18,8 @@ from paylens.config import FREQUENCY_BUCKETS, PAYOUT_DESTINATIONS, RECENCY_BUCKE
 from paylens.functions.columns import bucket_label, bucket_ordinal, flag, round_half_even, round_half_up, safe_ratio
 from paylens.functions.periods import months_back_start, month_start, rolling_year_start, time_range
 from paylens.operators.dimensions import with_segment
-from paylens.operators.filters import active_members, first_paid_time, paid_advances
-from paylens.sources.reports import report_json_export, report_location
+from paylens.operators.filters import PAID_STATUS, active_members, first_paid_time, paid_advances
+from paylens.sources.reports import report_json_export, report_location, stage_table
 from paylens.sources.tables import Tables, open_tables
 
 _ADV = ("user_id", "company_id", "created_at", "amount", "destination")
@@ -291,6 +291,25 @@ def retention_cohorts(t: Tables, as_of: date) -> DataFrame:
     )
 
 
+def _with_page_advances(t: Tables, as_of: date, out_dir: str) -> Tables:
+    """The page's tables with advances cut to the paid rows of its widest window, written once.
+
+    Every section reads only paid advances from the start of the destination
+    window (the earliest) to the end of the as-of day, so the sections read
+    that written slice instead of each scanning the whole advances table.
+    """
+    start = months_back_start(as_of, max(t.settings.dates.destination_months, t.settings.dates.history_months))
+    window = time_range("created_at", start, as_of + timedelta(days=1))
+    paid = t.advances.filter((F.col("status") == F.lit(PAID_STATUS)) & window)
+    staged = stage_table(paid, f"{out_dir.rstrip('/')}_advances")
+    frames = {name: t.table(name) for name in ("members", "app_users", "credit_limits", "activity_daily",
+                                                "companies", "accounts")}
+    frames["advances"] = staged
+    sliced = Tables(t.spark, t.folder, frames=frames, settings=t.settings)
+    # First-advance times need all history, so they still come from the full tables.
+    return sliced.use_first_times(first_paid_time(t))
+
+
 def usage_profile_refresh(t: Tables, as_of: date, out_dir: str) -> DataFrame:
     """Refresh the usage page: every section as JSON rows of one report.
 
@@ -299,6 +318,7 @@ def usage_profile_refresh(t: Tables, as_of: date, out_dir: str) -> DataFrame:
     distributions. Each row carries its section name and its fields as a
     JSON object.
     """
+    t = _with_page_advances(t, as_of, out_dir)
     sections = {
         "eligibility_funnel": eligibility_funnel(t, as_of),
         "account_coverage": account_coverage(t),
