@@ -330,3 +330,21 @@ def test_rows_landing_after_the_as_of_day_restate_the_figures(spark):
         "pension", "cur", 1, 2, 1, 3,
     )
     assert (r.volume_landed, r.volume_all, r.volume_restated_pct) == (Decimal("100.00"), Decimal("450.00"), 350.0)
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    import contextlib
+    import io
+
+    from paylens.operators.dimensions import bounded_broadcast
+
+    df = spark.createDataFrame([(1,), (2,), (3,)], "k int")
+
+    def hinted(frame):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            frame.explain(True)
+        return "strategy=broadcast" in out.getvalue()
+
+    assert hinted(bounded_broadcast(df, 3))
+    assert not hinted(bounded_broadcast(df, 2))
