@@ -13,7 +13,7 @@ from paylens.llm.texts import read_table
 SPACES = "[ \\t\\n\\x0B\\f\\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = r"[|>]"
-SHOUTING = r"[\\p{Lu}!]"
+SHOUTING = r"[\p{Lu}!]"
 
 MIN_WORDS = 50
 #: Percent of a document's words that may stand in repeated three-word windows.

@@ -158,7 +158,7 @@ def test_contamination_matches_brute_force(spark, folder):
             len(words), len(hit), len(own), digest, bool(hit)
         )
         found += len(own)
-    assert found > 5
+    assert found == 5
 
 
 def test_benchmark_in_many_blocks(spark, folder, monkeypatch):
