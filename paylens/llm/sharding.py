@@ -42,6 +42,9 @@ def _place(docs: DataFrame, dimensions: tuple[str, ...]) -> Column:
 
 def _descend(rows: DataFrame, cuts: list[tuple]) -> DataFrame:
     """Moves the rows at or beyond their node's cut to the node's right half."""
+    if len(cuts) == 1 and cuts[0][0] == 0:  # the root, in which all rows are
+        _, dim, cut, right = cuts[0]
+        return rows.withColumn("node", F.when(F.col("place")[dim] >= cut, right).otherwise(0))
     sides = rows.sparkSession.createDataFrame(cuts, "node int, _dim int, _cut long, _right int")
     beyond = F.expr("CASE WHEN place[_dim] >= _cut THEN _right ELSE node END")
     return rows.join(F.broadcast(sides), "node", "left").withColumn("node", beyond).drop("_dim", "_cut", "_right")
@@ -84,8 +87,8 @@ def _find_cuts(rows: DataFrame, nodes: dict[int, dict]) -> None:
 
 
 def _grow_tree(rows: DataFrame, shards: int, dimensions: int) -> list[list[tuple]]:
-    """The cuts of each level. A node is named by the first of its shards; a leaf is one shard."""
-    rows, parts, levels = rows.withColumn("node", F.lit(0)), {0: shards}, []
+    """The cuts of each level, from ``rows`` that are all in ``node`` 0. A node is named by the first of its shards; a leaf is one shard."""
+    parts, levels = {0: shards}, []
     spans = [F.expr(f"max(place[{d}]) - min(place[{d}])").alias(f"d{d}") for d in range(dimensions)]
     while max(parts.values()) > 1:
         nodes = {}
@@ -121,8 +124,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, dimensions: tuple[str, ..
         place.alias("place"),
         F.xxhash64(F.lit("slot"), "doc_id").alias("spot"),
     )
-    points = staged(rows.select("size", "place"), "shard-points")
     rows = rows.withColumn("node", F.lit(0))
+    points = staged(rows.select("size", "place", "node"), "shard-points")
     for cuts in _grow_tree(points, shards, len([c for c in dimensions if c in columns]) + 1):
         rows = _descend(rows, cuts)
     counted = running_total(rows, ["node"], "spot", F.lit(1), group_bits(points.count()), "slot")

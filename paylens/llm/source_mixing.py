@@ -79,11 +79,11 @@ def mix_plan(
     total = sizes.agg(F.sum("size")).first()[0] or 0
     budget = F.lit(float(share * total))
     ranges = ranges.filter(F.col("before") <= budget)
-    last = ranges.orderBy(F.desc("range")).limit(1)
+    last = ranges.orderBy(F.desc("range")).first() or {"range": -1, "before": 0}
     in_order = Window.orderBy("finish", "spot", "turn").rowsBetween(Window.unboundedPreceding, 0)
-    ending = turns.join(F.broadcast(last.select("range", "before")), "range")
-    ending = ending.withColumn("reached", F.col("before") + F.sum("size").over(in_order)).filter(F.col("reached") <= budget)
-    whole = turns.join(F.broadcast(last.select(F.col("range").alias("last"))), F.col("range") < F.col("last"))
+    reached = F.lit(last["before"]) + F.sum("size").over(in_order)
+    ending = turns.filter(F.col("range") == last["range"]).withColumn("reached", reached).filter(F.col("reached") <= budget)
+    whole = turns.filter(F.col("range") < last["range"])
     key = ["doc_id", "source", "spot"]
     taken = whole.select(*key).unionByName(ending.select(*key)).groupBy(*key).agg(F.count("*").alias("copies"))
     same = (
