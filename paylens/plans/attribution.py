@@ -356,7 +356,8 @@ def channel_conversion_trend(t: Tables, as_of: date, months: int) -> DataFrame:
     paid advance of the same month in the next 24 hours. All months come
     from one scan of each table; the month is part of the matching key, so
     a message never meets an advance of another month. ``cac_change_pct``
-    compares each month's cost per converted user with the month before.
+    compares each month's cost per converted user with the month before, and
+    is NULL where the channel sent nothing in that month.
     """
     first = add_months(month_start(as_of), -(months - 1))
     month = F.date_format("sent_at", "yyyy-MM")
@@ -377,7 +378,9 @@ def channel_conversion_trend(t: Tables, as_of: date, months: int) -> DataFrame:
     )
     conv = conv.withColumn("rate_pct", round_half_up(safe_ratio(F.col("converted") * 100, "sent"), 2))
     priced = channel_cac(conv, t.prices)
-    before = F.lag("cac").over(Window.partitionBy("channel").orderBy("month"))
+    by_month = Window.partitionBy("channel").orderBy("month")
+    follows = F.add_months(F.to_date(F.lag("month").over(by_month), "yyyy-MM"), 1) == F.to_date("month", "yyyy-MM")
+    before = F.when(follows, F.lag("cac").over(by_month))
     return priced.select(
         "month", "channel", "sent", "delivered", "converted", "rate_pct", "cost", "cac",
         percent_change(F.col("cac"), before).alias("cac_change_pct"),

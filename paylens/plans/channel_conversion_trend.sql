@@ -26,4 +26,4 @@ WITH st AS (
 )
 SELECT month, channel, sent, delivered, converted, rate_pct, cost, cac,
        CASE WHEN prev_cac <> 0 THEN (cac - prev_cac) / prev_cac * 100 END AS cac_change_pct
-FROM (SELECT *, LAG(cac) OVER (PARTITION BY channel ORDER BY month) AS prev_cac FROM c2)
+FROM (SELECT *, CASE WHEN strptime(LAG(month) OVER w, '%Y-%m') + INTERVAL 1 MONTH = strptime(month, '%Y-%m') THEN LAG(cac) OVER w END AS prev_cac FROM c2 WINDOW w AS (PARTITION BY channel ORDER BY month))

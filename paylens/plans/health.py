@@ -35,32 +35,21 @@ HOUR_US = 3_600_000_000
 DAY_US = 86_400_000_000
 
 
-def _error_row(spark: SparkSession, name: str, err: Exception) -> DataFrame:
-    text = f"{type(err).__name__}: {str(err).splitlines()[0] if str(err) else ''}"
-    return spark.createDataFrame([(name, None, None, text)], PROFILE_SCHEMA)
-
-
 def table_profile(t: Tables, specs: tuple[tuple[str, str | None], ...]) -> DataFrame:
     """Per table: all rows (repeats included), latest time, or an error row if unreadable.
 
-    A spec without a time column profiles only the row count.
+    A spec without a time column profiles only the row count. Each table is
+    aggregated on its own, once, so one with damaged files costs only its own row.
     """
-    parts = []
+    rows = []
     for name, col in specs:
+        latest = F.max(col) if col else F.lit(None).cast("timestamp_ntz")
         try:
-            df = t.table(name)
-            latest = F.max(col) if col else F.lit(None).cast("timestamp_ntz")
-            parts.append(
-                df.agg(F.count(F.lit(1)).alias("row_count"), latest.alias("latest")).select(
-                    F.lit(name).alias("table_name"), "row_count", "latest", F.lit(None).cast("string").alias("error")
-                )
-            )
+            rows.append((name, *t.table(name).agg(F.count(F.lit(1)), latest).first(), None))
         except Exception as err:
-            parts.append(_error_row(t.spark, name, err))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            text = str(err).splitlines()
+            rows.append((name, None, None, f"{type(err).__name__}: {text[0] if text else ''}"))
+    return t.spark.createDataFrame(rows, PROFILE_SCHEMA)
 
 
 def _age_us(latest: Column, now: datetime) -> Column:

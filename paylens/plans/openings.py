@@ -21,7 +21,7 @@ from paylens.functions.columns import direction, percent_change, round_half_up,
 from paylens.functions.periods import add_months, month_start, time_range
 from paylens.operators.dimensions import company_segments, with_segment
 from paylens.operators.filters import first_paid_time
-from paylens.sources.reports import report_location
+from paylens.sources.reports import publish_table, report_location
 from paylens.sources.tables import Tables, open_tables
 
 CUBE_KEYS = ["month", "day", "segment", "employer", "region"]
@@ -112,9 +112,8 @@ def openings_cube(t: Tables, as_of: date, days: int) -> DataFrame:
 
 
 def openings_cube_refresh(t: Tables, as_of: date, days: int, path: str) -> DataFrame:
-    """Build the cube and store it as a Parquet table, replacing the previous cube whole."""
-    openings_cube(t, as_of, days).write.mode("overwrite").parquet(path)
-    return t.spark.read.parquet(path).select(*CUBE_KEYS, "openings")
+    """Build the cube and publish it as the new version of the stored cube."""
+    return publish_table(openings_cube(t, as_of, days), path).select(*CUBE_KEYS, "openings")
 
 
 def cube_calendar(cube: DataFrame) -> tuple[str | None, str | None, int | None]:

@@ -20,6 +20,7 @@ without a ``loaded_at`` count in the first build only.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -27,18 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylens.operators.filters import PAID_STATUS
-from paylens.sources.reports import report_location
+from paylens.sources.reports import new_version, report_location
 from paylens.sources.tables import Tables, open_tables, ts_literal
 
 FIRST_TIMES_SCHEMA = "user_id bigint, first_at timestamp_ntz"
-POINTER_SCHEMA = "path string, loaded_through string"
+POINTER_SCHEMA = "path string, loaded_through string, at long"
 POINTER = "_current"
 
 
 def current_first_times(spark: SparkSession, store: str) -> tuple[str, datetime] | None:
     """``(version folder, loaded_through)`` of the store's current version, or None if it has none."""
     try:
-        rows = spark.read.schema(POINTER_SCHEMA).json(f"{store}/{POINTER}").collect()
+        rows = spark.read.schema(POINTER_SCHEMA).json(f"{store}/{POINTER}").orderBy(F.desc("at")).take(1)
     except AnalysisException:
         return None
     if not rows:
@@ -50,26 +51,28 @@ def first_paid_times_refresh(t: Tables, store: str) -> DataFrame:
     """Bring the stored first paid advance per user up to date and return it.
 
     The first refresh aggregates all paid advances; later ones read only
-    rows loaded after the stored high-water mark. With nothing new loaded
-    the current version is returned unchanged.
+    rows loaded at the stored high-water mark or after it, and rows without
+    a load time. If those change no user's time, the current version is
+    returned unchanged.
     """
     spark = t.spark
     current = current_first_times(spark, store)
     paid = t.advances.filter((F.col("status") == F.lit(PAID_STATUS)) & F.col("user_id").isNotNull())
     if current is not None:
-        paid = paid.filter(F.col("loaded_at") > ts_literal(current[1]))
-    through = paid.agg(F.max("loaded_at")).first()[0]
-    if current is not None and through is None:
-        return spark.read.schema(FIRST_TIMES_SCHEMA).parquet(current[0])
+        paid = paid.filter(F.col("loaded_at").isNull() | (F.col("loaded_at") >= ts_literal(current[1])))
+    through = paid.agg(F.max("loaded_at")).first()[0] or (current[1] if current else datetime(1970, 1, 1))
     mins = paid.groupBy("user_id").agg(F.min("created_at").alias("first_at"))
     if current is not None:
         previous = spark.read.schema(FIRST_TIMES_SCHEMA).parquet(current[0])
+        known = previous.select("user_id", F.col("first_at").alias("known_at"))
+        news = mins.join(known, "user_id", "left").filter(F.col("known_at").isNull() | (F.col("first_at") < F.col("known_at")))
+        if news.isEmpty():
+            return previous
         mins = previous.unionByName(mins).groupBy("user_id").agg(F.min("first_at").alias("first_at"))
-    through = through or datetime(1970, 1, 1)
-    version = f"{store}/v{through.strftime('%Y%m%dT%H%M%S%f')}"
-    mins.write.mode("overwrite").parquet(version)
-    pointer = spark.createDataFrame([(version, through.isoformat(sep=" "))], POINTER_SCHEMA)
-    pointer.coalesce(1).write.mode("overwrite").json(f"{store}/{POINTER}")
+    version = new_version(store)
+    mins.write.parquet(version)
+    pointer = spark.createDataFrame([(version, through.isoformat(sep=" "), time.time_ns())], POINTER_SCHEMA)
+    pointer.coalesce(1).write.mode("append").json(f"{store}/{POINTER}")
     return spark.read.schema(FIRST_TIMES_SCHEMA).parquet(version)
 
 

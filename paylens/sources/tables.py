@@ -150,25 +150,13 @@ class Tables:
         return self._memo[key]
 
 
-_OPEN: dict[tuple[int, str], Tables] = {}
-
-
 def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The shared ``Tables`` of one folder in this session.
+    """The tables of one folder for one job, with the files that are there now.
 
-    Jobs on the same folder reuse its loaded schemas and checked
-    dimensions; every job still reads and computes its data in full. Call
-    ``forget_tables`` after the folder's files change.
+    Loaded schemas and checked dimensions are shared within the job; the
+    next job opens the folder anew and so sees files landed since.
     """
-    key = (id(spark), folder.rstrip("/"))
-    if key not in _OPEN:
-        _OPEN[key] = Tables(spark, folder)
-    return _OPEN[key]
-
-
-def forget_tables(folder: str | None = None) -> None:
-    for key in [k for k in _OPEN if folder is None or k[1] == folder.rstrip("/")]:
-        del _OPEN[key]
+    return Tables(spark, folder)
 
 
 def empty_frame(spark: SparkSession, name: str) -> DataFrame:

@@ -32,6 +32,7 @@ from paylens.functions.columns import day_number, in_campaign_scope, recipient_i
 from paylens.functions.periods import mtd_periods, period_tag
 from paylens.operators.dimensions import with_segment
 from paylens.operators.filters import PAID_STATUS
+from paylens.sources.reports import current_version, publish_table
 from paylens.sources.tables import SCHEMAS, Tables
 
 
@@ -43,35 +44,27 @@ def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: in
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def paid_advance_stream(raw: DataFrame, allowed_lateness: timedelta) -> DataFrame:
-    """Paid advances of a raw advance stream, repeated ``txn_id`` dropped within the watermark."""
-    paid = raw.filter(F.col("status") == F.lit(PAID_STATUS)).withColumn(
-        "_event", F.col("loaded_at").cast("timestamp")
-    )
-    return paid.withWatermark("_event", _interval(allowed_lateness)).dropDuplicatesWithinWatermark(["txn_id"])
-
-
-def _overwrite(path: str):
+def _publish(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish_table(batch, path)
 
     return write
 
 
 def stream_mtd_transactions(t: Tables, landing: str, as_of: date, out_dir: str, checkpoints: str,
-                            files_per_batch: int = 1,
-                            allowed_lateness: timedelta = timedelta(days=2)) -> DataFrame:
+                            files_per_batch: int = 1) -> DataFrame:
     """Maintain month-to-date users, advances and volume per segment and period from landing files.
 
     Runs until every file in ``landing`` is processed, then returns the
     result table. Rerun it after more files land to continue from the
-    checkpoints.
+    checkpoints. However late a row lands, it counts: only advances of the
+    two periods are kept to drop repeats, so no watermark is needed.
     """
     spark = t.spark
     tag, keep = period_tag("created_at", mtd_periods(as_of))
     raw = read_landing(spark, landing, "advances", files_per_batch)
-    paid = paid_advance_stream(raw.filter(keep), allowed_lateness).withColumn("period", tag)
-    rows = with_segment(paid.select("txn_id", "user_id", "company_id", "amount", "period", "_event"), t, "txn")
+    paid = raw.filter(keep & (F.col("status") == F.lit(PAID_STATUS))).dropDuplicates(["txn_id"]).withColumn("period", tag)
+    rows = with_segment(paid.select("txn_id", "user_id", "company_id", "amount", "period"), t, "txn")
 
     measures = rows.groupBy("segment", "period").agg(
         F.count(F.lit(1)).alias("txns"), F.coalesce(F.sum("amount"), F.lit(0)).alias("volume")
@@ -86,7 +79,7 @@ def stream_mtd_transactions(t: Tables, landing: str, as_of: date, out_dir: str,
     for name, df in (("measures", measures), ("users", users)):
         q = (
             df.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite(f"{out_dir}/{name}"))
+            .foreachBatch(_publish(f"{out_dir}/{name}"))
             .option("checkpointLocation", f"{checkpoints}/{name}")
             .trigger(availableNow=True)
             .start()
@@ -99,8 +92,8 @@ def stream_mtd_transactions(t: Tables, landing: str, as_of: date, out_dir: str,
 
 def mtd_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current month-to-date table written by ``stream_mtd_transactions``."""
-    m = spark.read.parquet(f"{out_dir}/measures")
-    u = spark.read.parquet(f"{out_dir}/users")
+    m = spark.read.parquet(current_version(spark, f"{out_dir}/measures"))
+    u = spark.read.parquet(current_version(spark, f"{out_dir}/users"))
     rows = m.join(u, ["segment", "period"], "full")
     return rows.select(
         "segment", "period",

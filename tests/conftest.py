@@ -1,20 +1,6 @@
-import math
-import os
-from decimal import Decimal
-
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = (
-    "advances touches app_users members credit_limits activity_daily deductions companies accounts prices"
-    " row_count_log"
-).split()
-
-
-def data_dir(sf: str = "0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{sf}")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,42 +16,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck_rows(sql: str, folder: str, tables=TABLES) -> tuple[list[str], list[tuple]]:
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in tables:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
-    return rel.columns, rel.fetchall()
-
-
-def _norm(v):
-    if isinstance(v, Decimal):
-        return float(v)
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) for v in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel_tol: float = 1e-9) -> None:
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_key)
-    e = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
-    assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None and math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
-
-
-def spark_rows(df, columns: list[str]) -> list[tuple]:
-    return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
-

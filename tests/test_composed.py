@@ -3,7 +3,7 @@
 import json
 from decimal import ROUND_HALF_EVEN, Decimal
 
-from conftest import data_dir, duck_rows
+from table_rows import data_dir, duck_rows
 from paylens.plans import eligibility, funnel, load_sql
 from paylens.sources.tables import Tables
 

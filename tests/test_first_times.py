@@ -3,7 +3,7 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from conftest import data_dir
+from table_rows import data_dir
 from paylens.operators.filters import first_paid_time
 from paylens.plans import scorecard
 from paylens.sources.first_times import current_first_times, first_paid_times_refresh

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from table_rows import data_dir
 from test_oracles import CASES
 
 UNKEYED = ("CartesianProduct", "BroadcastNestedLoopJoin")
