@@ -17,11 +17,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.texts import LOWER, read_table, slices, staged, texts_of
+from paylens.llm.texts import LOWER, read_table, slices, staged, texts_of, word_hashes
 
 STATES = 8
 ROUNDS = 8
@@ -37,31 +36,18 @@ PRIOR = 2_000.0
 END = 0
 
 
-class _Hashes(dict):
-    """Word hashes, remembered up to a bound."""
-
-    def __missing__(self, word: bytes | None) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = END if word is None else xxhash.xxh64_intdigest(word) >> 1 or 1
-        return value
-
-
-def _tokens(texts: list[bytes], hashes: _Hashes) -> list[np.ndarray]:
-    """Each text's lower-cased words as 63-bit hashes, then its end."""
-    return [
-        np.fromiter(map(hashes.__getitem__, [*words, None]), np.int64, len(words) + 1)
-        for words in (text.translate(LOWER).split() for text in texts)
-    ]
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased words of all texts as hashes, each text followed by its end, and where each begins."""
+    words, starts = word_hashes([text.translate(LOWER) for text in texts])
+    return np.insert(words, starts[1:], END), starts + np.arange(len(starts))
 
 
 def count_tokens_of(docs: DataFrame) -> DataFrame:
     """``word`` (hash) and ``n``: how often each token occurs in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
         for batch in slices(batches, 30_000_000):
-            words, n = np.unique(np.concatenate(_tokens(texts_of(batch.column(0)), hashes)), return_counts=True)
+            words, n = np.unique(_tokens(texts_of(batch.column(0)))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n.astype(np.int64))], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -108,20 +94,27 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     names = ["doc_id", "symbols", "n_tokens", "n_common", "logs", "other_logs", "n_other", "rare"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v, hashes = sent.value, _Hashes()
+        v = sent.value
         last = len(v.frequencies) - 1
         for batch in slices(batches):
-            rows = []
-            for tokens in _tokens(texts_of(batch.column("text")), hashes):
-                symbols, counts = v.look_up(tokens)
-                common, other = counts >= 0, symbols == last
-                logs = np.log10(np.maximum(counts, 0) + 1.0)
-                rows.append(
-                    (symbols.astype(np.int32), len(tokens), int(common.sum()), float(logs.sum()))
-                    + (float(logs[other].sum()), int(other.sum()), tokens[~common])
-                )
-            kinds = [pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64())]
-            columns = [pa.array(list(c), kind) for c, kind in zip(zip(*rows), kinds)]
+            tokens, starts = _tokens(texts_of(batch.column("text")))
+            symbols, counts = v.look_up(tokens)
+            common, other = counts >= 0, symbols == last
+            logs = np.log10(np.maximum(counts, 0) + 1.0)
+
+            def sums(values: np.ndarray) -> pa.Array:
+                return pa.array(np.add.reduceat(values, starts[:-1]))
+
+            rare_starts = np.concatenate([[0], np.cumsum(~common)])[starts]
+            columns = [
+                pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(symbols, pa.int32())),
+                pa.array(np.diff(starts)),
+                sums(common.astype(np.int64)),
+                sums(logs),
+                sums(logs * other),
+                sums(other.astype(np.int64)),
+                pa.ListArray.from_arrays(pa.array(rare_starts, pa.int32()), pa.array(tokens[~common])),
+            ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
     kinds = "array<int>", "long", "long", "double", "double", "long", "array<long>"

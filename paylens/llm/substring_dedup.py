@@ -15,11 +15,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.texts import read_table, slices, staged, texts_of
+from paylens.llm.texts import read_table, slices, staged, texts_of, word_hashes
 
 WINDOW = 13
 #: No level has shorter windows.
@@ -35,57 +34,33 @@ def levels_to(window: int) -> list[int]:
     return levels
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def _windows(words: np.ndarray, length: int) -> np.ndarray:
     """A 63-bit hash of every window of ``length`` words, from the words' hashes."""
     count = len(words) - length + 1
     if count <= 0:
         return np.zeros(0, np.int64)
-    total = np.zeros(count, np.uint64)
+    words, total = words.astype(np.uint64), np.zeros(count, np.uint64)
     for i in range(length):
         total = (total ^ (total >> np.uint64(31))) * _STEP + words[i : i + count]
     total ^= total >> np.uint64(32)
     return ((total * _STEP) >> np.uint64(1)).astype(np.int64)
 
 
-def _any_of(marks: np.ndarray, width: int) -> np.ndarray:
-    """For every place, whether one of the ``width`` marks from there on is set."""
-    sums = np.concatenate([[0], np.cumsum(marks)])
-    return sums[width:] > sums[:-width]
+def _least(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` neighbours."""
+    least = hashes[: max(0, len(hashes) - width + 1)].copy()
+    for i in range(1, width):
+        np.minimum(least, hashes[i : i + len(least)], out=least)
+    return least
 
 
 def _candidates(words: np.ndarray, level: int, levels: list[int], repeated: np.ndarray | None) -> np.ndarray:
-    """Starts of the windows to look at, given the hashes ``repeated`` at the level before (None: all)."""
+    """Starts of the windows to look at: those whose least shorter window is ``repeated`` (None: all)."""
     length = levels[level]
-    if len(words) < length:
-        return np.zeros(0, np.int64)
     if repeated is None:
-        return np.arange(len(words) - length + 1)
+        return np.arange(max(0, len(words) - length + 1))
     shorter = levels[level - 1]
-    return np.flatnonzero(_any_of(np.isin(_windows(words, shorter), repeated), length - shorter + 1))
-
-
-def _least(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Places of the hashes that are the least among some ``width`` neighbours."""
-    if len(hashes) < width:
-        return np.zeros(0, np.int64)
-    least = np.lib.stride_tricks.sliding_window_view(hashes, width).min(axis=1)
-    chosen = np.zeros(len(hashes), bool)
-    for i in range(width):
-        chosen[i : i + len(least)] |= hashes[i : i + len(least)] == least
-    return np.flatnonzero(chosen)
-
-
-def _word_hashes(text: bytes, hashes: _Hashes) -> np.ndarray:
-    words = text.split()
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    return np.flatnonzero(np.isin(_least(_windows(words, shorter), length - shorter + 1), repeated))
 
 
 def _repeated(windows: DataFrame) -> DataFrame:
@@ -100,18 +75,18 @@ def _short_level(docs: DataFrame, level: int, levels: list[int]) -> DataFrame:
     schema = docs.select(F.lit(0).cast("long").alias("hash"), "doc_id").schema
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
         for batch in slices(batches):
             found = []
             before = batch.column("repeated") if marked else None
-            for i, text in enumerate(texts_of(batch.column("text"))):
-                words = _word_hashes(text, hashes)
+            hashed, starts = word_hashes(texts_of(batch.column("text")))
+            for i in range(batch.num_rows):
+                words = hashed[starts[i] : starts[i + 1]]
                 own = _windows(words, levels[level])
-                chosen = _least(own, levels[level + 1] - levels[level] + 1)
+                chosen = np.unique(_least(own, levels[level + 1] - levels[level] + 1))
                 if marked:
                     near = _candidates(words, level, levels, np.array(before[i].as_py() or [], np.int64))
-                    chosen = np.intersect1d(chosen, near)
-                found.append(np.unique(own[chosen]))
+                    chosen = np.intersect1d(chosen, own[near])
+                found.append(chosen)
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
             ids = batch.column("doc_id").take(pa.array(rows))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), ids], ["hash", "doc_id"])
@@ -138,18 +113,19 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     marked = len(levels) > 1
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
         for batch in slices(batches):
             before = batch.column("repeated") if marked else None
             columns: list[list] = [[], [], [], [], []]
-            for i, text in enumerate(texts_of(batch.column("text"))):
+            texts = texts_of(batch.column("text"))
+            hashed, begins = word_hashes(texts)
+            for i, text in enumerate(texts):
                 words = text.split()
                 starts = windows = np.zeros(0, np.int64)
                 if not marked or before[i].is_valid:
                     known = np.array(before[i].as_py(), np.int64) if marked else None
-                    hashed = _word_hashes(text, hashes)
-                    starts = _candidates(hashed, len(levels) - 1, levels, known)
-                    windows = _windows(hashed, window)[starts]
+                    own = hashed[begins[i] : begins[i + 1]]
+                    starts = _candidates(own, len(levels) - 1, levels, known)
+                    windows = _windows(own, window)[starts]
                 whole = hashlib.sha256(b" ".join(words)).hexdigest()
                 for column, value in zip(columns, (len(words), whole, text if len(starts) else None, starts, windows)):
                     column.append(value)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from paylens.sources.reports import output_root
 #: Maps A-Z to a-z and leaves every other byte alone.
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
+_RANDOM = np.random.default_rng(20).integers(1, 1 << 64, (1 << 16) + 256, dtype=np.uint64)
+#: A random number for every byte, and an odd one for every place in a word.
+_BYTE_VALUES, _PLACE_VALUES = _RANDOM[:256], _RANDOM[256:] | np.uint64(1)
+_IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
 #: Rows that one window group holds on average; groups never depend on a data key alone.
 ROWS_PER_GROUP = 50_000
 
@@ -46,6 +52,34 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """63-bit hashes of the words of all texts, and where each text's words begin (and the last end).
+
+    Words are runs of other bytes than ASCII white space.
+    """
+    found, counts, start = [np.zeros(0, np.int64)], [0], 0
+    while start < len(texts):
+        stop, size = start, 0
+        while stop < len(texts) and (stop == start or size + len(texts[stop]) < 1_000_000):
+            size, stop = size + len(texts[stop]), stop + 1
+        data = np.frombuffer(b" ".join([*texts[start:stop], b""]), np.uint8)
+        inside = _IN_WORD[data]
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        if len(inside) and inside[0]:
+            edges = np.insert(edges, 0, 0)
+        first, lengths = edges[::2], edges[1::2] - edges[::2]
+        begins = np.cumsum(lengths) - lengths
+        places = np.arange(lengths.sum()) - np.repeat(begins, lengths)
+        values = _BYTE_VALUES[data[inside]] * _PLACE_VALUES[places & 0xFFFF]
+        sums = np.add.reduceat(values, begins) if len(begins) else np.zeros(0, np.uint64)
+        sums = (sums ^ (sums >> np.uint64(32))) * _PLACE_VALUES[0]
+        found.append(((sums ^ (sums >> np.uint64(29))) >> np.uint64(1)).astype(np.int64))
+        ends = np.cumsum([len(text) + 1 for text in texts[start:stop]])
+        counts.extend(np.diff(np.searchsorted(first, ends), prepend=0).tolist())
+        start = stop
+    return np.concatenate(found), np.cumsum(counts)
+
+
 def with_text_column(df: DataFrame, name: str, kind: str, of_text: Callable[[bytes], object]) -> DataFrame:
     """``df`` with ``text`` replaced by ``name``, computed from the bytes of each text."""
     rest = [c for c in df.columns if c != "text"]
