@@ -96,6 +96,14 @@ def _short_level(docs: DataFrame, level: int, levels: list[int]) -> DataFrame:
     return shared.groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """Documents whose text an earlier one has word for word: ``doc_id`` and a true ``copied``."""
+    texts = docs.filter("text IS NOT NULL").select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = texts.join(first.filter("first < last"), "digest").filter("doc_id > first")
+    return later.select("doc_id", F.lit(True).alias("copied")).distinct()
+
+
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document, the words that stand in a ``window`` that a document with a smaller ``doc_id`` has.
 
@@ -106,35 +114,40 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     should be dropped first: they count as one document.
     """
     levels = levels_to(window)
+    copies = _copies(docs)
     texts = docs.select("doc_id", "text")
     for level in range(len(levels) - 1):
         marks = _short_level(texts, level, levels)
         texts = docs.select("doc_id", "text").join(marks, "doc_id", "left")
+    # A copy of a whole text needs no search: its first occurrence has every window.
+    texts = texts.join(copies, "doc_id", "left")
     marked = len(levels) > 1
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             before = batch.column("repeated") if marked else None
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], []]
             texts = texts_of(batch.column("text"))
             hashed, begins = word_hashes(texts)
             for i, text in enumerate(texts):
                 words = text.split()
                 starts = windows = np.zeros(0, np.int64)
-                if not marked or before[i].is_valid:
+                copied = batch.column("copied")[i].is_valid and len(words) >= window
+                if not copied and (not marked or before[i].is_valid):
                     known = np.array(before[i].as_py(), np.int64) if marked else None
                     own = hashed[begins[i] : begins[i + 1]]
                     starts = _candidates(own, len(levels) - 1, levels, known)
                     windows = _windows(own, window)[starts]
-                whole = hashlib.sha256(b" ".join(words)).hexdigest()
-                for column, value in zip(columns, (len(words), whole, text if len(starts) else None, starts, windows)):
+                whole = hashlib.sha256(b"" if copied else b" ".join(words)).hexdigest()
+                values = len(words), copied, whole, text if len(starts) else None, starts, windows
+                for column, value in zip(columns, values):
                     column.append(value)
-            kinds = pa.int64(), pa.string(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())
+            kinds = pa.int64(), pa.bool_(), pa.string(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())
             arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], names)
 
-    names = ["doc_id", "n_words", "whole", "text", "starts", "hashes"]
-    kinds = "long", "string", "binary", "array<int>", "array<long>"
+    names = ["doc_id", "n_words", "copied", "whole", "text", "starts", "hashes"]
+    kinds = "long", "boolean", "string", "binary", "array<int>", "array<long>"
     schema = docs.select("doc_id", *[F.lit(None).cast(k).alias(n) for n, k in zip(names[1:], kinds)]).schema
     looked = staged(texts.mapInArrow(look, schema), "repeat-candidates")
 
@@ -162,7 +175,9 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     schema = docs.select("doc_id", ranges, F.lit("").alias("kept_sha256")).schema
     changed = looked.filter("text IS NOT NULL").select("doc_id", "text").join(later, "doc_id").mapInArrow(cut, schema)
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r.end - r.start)
-    return looked.select("doc_id", "n_words", "whole").join(changed, "doc_id", "left").select(
+    everything = F.array(F.struct(F.lit(0).alias("start"), F.col("n_words").cast("int").alias("end")))
+    rows = looked.select("doc_id", "n_words", "copied", "whole").join(changed, "doc_id", "left")
+    return rows.withColumn("removed", F.when(F.col("copied"), everything).otherwise(F.col("removed"))).select(
         "doc_id",
         "n_words",
         F.coalesce("removed", F.expr("CAST(array() AS array<struct<start:int,end:int>>)")).alias("removed"),
