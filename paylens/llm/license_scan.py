@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.llm.texts import staged
+
 #: Short statements by which files name common licences.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -74,7 +76,7 @@ def scan_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Da
     """
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(STATEMENT))
     stated = files.select("path", F.explode(F.array_distinct(F.transform(lines, F.trim))).alias("statement"))
-    stated = stated.filter("path IS NOT NULL")
+    stated = staged(stated.filter("path IS NOT NULL"), "licence-statements")  # the one pass over the texts
     matches = match_statements(stated, templates)
     own = stated.join(matches, "statement").groupBy("path").agg(F.array_sort(F.collect_set("licence")).alias("licences"))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
