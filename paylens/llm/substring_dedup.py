@@ -15,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from paylens.llm.texts import read_table, slices, staged, texts_of, word_hashes
 WINDOW = 13
 #: No level has shorter windows.
 SHORTEST = 6
+#: Windows are matched in this many buckets, and one more for every so many bytes of text.
+BUCKETS = 64
+BUCKET_BYTES = 20_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,37 +68,103 @@ def _candidates(words: np.ndarray, level: int, levels: list[int], repeated: np.n
     return np.flatnonzero(np.isin(_least(_windows(words, shorter), length - shorter + 1), repeated))
 
 
-def _repeated(windows: DataFrame) -> DataFrame:
-    """The hashes found in two documents or more, with the first of them."""
-    ends = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return ends.filter("first < last").select("hash", "first")
+def _by_document(ids: pa.Array, ranks: np.ndarray, values: np.ndarray) -> list[pa.Array]:
+    """The documents that ``ranks`` names (places in ``ids``) and the list of each one's ``values``."""
+    order = np.argsort(ranks, kind="stable")
+    named, starts = np.unique(ranks[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(order)), pa.int32())
+    return [ids.take(pa.array(named)), pa.ListArray.from_arrays(offsets, pa.array(values[order].astype(np.int64)))]
 
 
-def _short_level(docs: DataFrame, level: int, levels: list[int]) -> DataFrame:
-    """Per document with any, the sampled windows of this level that another document has too."""
-    marked = "repeated" in docs.columns
-    schema = docs.select(F.lit(0).cast("long").alias("hash"), "doc_id").schema
+def _shared(windows: DataFrame, buckets: int, later_only: bool) -> DataFrame:
+    """Per document with any (``doc_id``), which of its windows another document has too (``found``).
+
+    ``windows`` has ``doc_id``, ``hashes`` and maybe ``starts``, two arrays that
+    go together; ``found`` lists the starts, or else the hashes. With
+    ``later_only``, a window counts only in documents after its first one.
+
+    Hashes travel in packed buckets. What a batch can settle by itself isn't
+    sent to the hash's bucket: only the batch's first document with a window
+    is. So a passage that a third of all documents share makes no bucket large.
+    """
+    lists = windows.columns[1:]
+    schema = windows.select(F.lit(0).alias("bucket"), F.lit(True).alias("settled"), F.array("doc_id").alias("ids"), *lists).schema
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 30_000_000):
+            batch = batch.sort_by("doc_id")
+            ids = batch.column("doc_id").dictionary_encode()
+            lengths = batch.column("hashes").value_lengths().to_numpy()
+            doc = np.repeat(ids.indices.to_numpy(), lengths)
+            columns = [batch.column(c).flatten() for c in lists]
+            hashes = columns[0].to_numpy()
+            _, firsts, which = np.unique(hashes, return_index=True, return_inverse=True)
+            later = doc > doc[firsts][which]
+            settled = later if later_only else (np.bincount(which, later, len(firsts)) > 0)[which]
+            sent, known = np.flatnonzero(~later), np.flatnonzero(settled)
+            entries = np.concatenate([sent, known])
+            bucket = np.concatenate([hashes[sent] % buckets, buckets + doc[known] % buckets])
+            order = np.argsort(bucket, kind="stable")
+            entries, bucket = pa.array(entries[order]), bucket[order]
+            used, starts = np.unique(bucket, return_index=True)
+            offsets = pa.array(np.append(starts, len(bucket)), pa.int32())
+            packed = [ids.dictionary.take(pa.array(doc).take(entries)), *(c.take(entries) for c in columns)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(used % buckets, pa.int32()),
+                    pa.array(used >= buckets),
+                    *(pa.ListArray.from_arrays(offsets, values) for values in packed),
+                ],
+                schema.names,
+            )
+
+    def settle(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.combine_chunks()
+        parts = []
+        for settled in (True, False):
+            rows = bucket.filter(pa.compute.equal(bucket["settled"], settled))
+            columns = [pa.compute.list_flatten(rows[c]).combine_chunks() for c in ("ids", *lists)]
+            ids = columns[0].unique()
+            ids = ids.take(pa.compute.sort_indices(ids))
+            ranks, values = pa.compute.index_in(columns[0], ids).to_numpy(), columns[-1].to_numpy()
+            if not settled and len(ranks):
+                _, which = np.unique(columns[1].to_numpy(), return_inverse=True)
+                first = np.full(which.max() + 1, len(ids))
+                np.minimum.at(first, which, ranks)
+                later = ranks > first[which]
+                chosen = later if later_only else (np.bincount(which, later, len(first)) > 0)[which]
+                ranks, values = ranks[chosen], values[chosen]
+            parts.append(pa.Table.from_arrays(_by_document(ids, ranks, values), ["doc_id", "found"]))
+        return pa.concat_tables(parts)
+
+    out = windows.select("doc_id", F.lit(None).cast("array<long>").alias("found")).schema
+    found = windows.filter("doc_id IS NOT NULL AND size(hashes) > 0").mapInArrow(deal, schema)
+    found = found.groupBy("bucket").applyInArrow(settle, out)
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+
+
+def _short_windows(docs: DataFrame, level: int, levels: list[int]) -> DataFrame:
+    """Per document, the hashes of its sampled windows of this level."""
+    marked = "found" in docs.columns
+    schema = docs.select("doc_id", F.lit(None).cast("array<long>").alias("hashes")).schema
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = []
-            before = batch.column("repeated") if marked else None
+            chosen = []
+            before = batch.column("found") if marked else None
             hashed, starts = word_hashes(texts_of(batch.column("text")))
             for i in range(batch.num_rows):
                 words = hashed[starts[i] : starts[i + 1]]
                 own = _windows(words, levels[level])
-                chosen = np.unique(_least(own, levels[level + 1] - levels[level] + 1))
+                least = np.unique(_least(own, levels[level + 1] - levels[level] + 1))
                 if marked:
                     near = _candidates(words, level, levels, np.array(before[i].as_py() or [], np.int64))
-                    chosen = np.intersect1d(chosen, own[near])
-                found.append(chosen)
-            rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            ids = batch.column("doc_id").take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), ids], ["hash", "doc_id"])
+                    least = np.intersect1d(least, own[near])
+                chosen.append(least)
+            hashes = pa.array(chosen, pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), hashes], ["doc_id", "hashes"])
 
-    sampled = docs.mapInArrow(sample, schema)
-    shared = sampled.join(_repeated(sampled).select("hash"), "hash")
-    return shared.groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
+    return docs.mapInArrow(sample, schema)
 
 
 def _copies(docs: DataFrame) -> DataFrame:
@@ -116,8 +187,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     levels = levels_to(window)
     copies = _copies(docs)
     texts = docs.select("doc_id", "text")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = BUCKETS + size // BUCKET_BYTES
     for level in range(len(levels) - 1):
-        marks = _short_level(texts, level, levels)
+        marks = _shared(_short_windows(texts, level, levels), buckets, later_only=False)
         texts = docs.select("doc_id", "text").join(marks, "doc_id", "left")
     # A copy of a whole text needs no search: its first occurrence has every window.
     texts = texts.join(copies, "doc_id", "left")
@@ -125,7 +198,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            before = batch.column("repeated") if marked else None
+            before = batch.column("found") if marked else None
             columns: list[list] = [[], [], [], [], [], []]
             texts = texts_of(batch.column("text"))
             hashed, begins = word_hashes(texts)
@@ -139,7 +212,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     starts = _candidates(own, len(levels) - 1, levels, known)
                     windows = _windows(own, window)[starts]
                 whole = hashlib.sha256(b"" if copied else b" ".join(words)).hexdigest()
-                values = len(words), copied, whole, text if len(starts) else None, starts, windows
+                packed = zstandard.compress(text, 1) if len(starts) else None
+                values = len(words), copied, whole, packed, starts, windows
                 for column, value in zip(columns, values):
                     column.append(value)
             kinds = pa.int64(), pa.bool_(), pa.string(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())
@@ -151,16 +225,13 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     schema = docs.select("doc_id", *[F.lit(None).cast(k).alias(n) for n, k in zip(names[1:], kinds)]).schema
     looked = staged(texts.mapInArrow(look, schema), "repeat-candidates")
 
-    pairs = looked.select("doc_id", F.explode(F.arrays_zip("starts", "hashes")).alias("w"))
-    pairs = pairs.select("doc_id", F.col("w.starts").alias("start"), F.col("w.hashes").alias("hash"))
-    later = pairs.join(_repeated(pairs), "hash").filter("doc_id > first")
-    later = later.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("found"))
+    later = _shared(looked.select("doc_id", "hashes", "starts"), buckets, later_only=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             removed, digests = [], []
             for text, found in zip(texts_of(batch.column("text")), batch.column("found")):
-                words, starts = text.split(), np.unique(found.values.to_numpy())
+                words, starts = zstandard.decompress(text).split(), np.unique(found.values.to_numpy())
                 breaks = np.flatnonzero(np.diff(starts) > window) + 1
                 ranges = [(int(run[0]), int(run[-1]) + window) for run in np.split(starts, breaks)]
                 ends = [0, *(place for pair in ranges for place in pair), len(words)]
