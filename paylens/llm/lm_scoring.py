@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -130,29 +131,42 @@ class HiddenMarkovModel:
     moves: np.ndarray
     emits: np.ndarray
 
+    @cached_property
+    def by_state(self) -> tuple[np.ndarray, np.ndarray]:
+        """Emissions with a row a state, and transitions from column to row: steps then run over all texts at once."""
+        return np.ascontiguousarray(self.emits.T), np.ascontiguousarray(self.moves.T)
+
+    @cached_property
+    def for_training(self) -> tuple[np.ndarray, np.ndarray]:
+        """The same in single precision, which is enough for expected counts; they are summed in double."""
+        return tuple(part.astype(np.float32) for part in self.by_state)
+
     def expected_counts(self, pieces: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Baum-Welch counts of starts, moves and emissions; ``pieces`` has a column a piece, the longest first."""
-        steps, states = len(pieces), len(self.start)
+        (steps, width), states = pieces.shape, len(self.start)
+        emits, moves = self.for_training
         active = [int((lengths > t).sum()) for t in range(steps)]
-        forward = np.zeros((steps, pieces.shape[1], states))
-        scale = np.ones((steps, pieces.shape[1], 1))
+        forward = np.zeros((steps, states, width), np.float32)
+        scale = np.ones((steps, width), np.float32)
         for t, n in enumerate(active):
-            before = forward[t - 1, :n] @ self.moves if t else np.broadcast_to(self.start, (n, states))
-            now = before * self.emits[pieces[t, :n]]
-            scale[t, :n] = now.sum(axis=1, keepdims=True)
-            forward[t, :n] = now / scale[t, :n]
-        moves = np.zeros((states, states))
-        back = np.ones((pieces.shape[1], states))
+            now = np.take(emits, pieces[t, :n], axis=1)
+            now *= moves @ forward[t - 1, :, :n] if t else self.start[:, None]
+            scale[t, :n] = now.sum(axis=0)
+            np.divide(now, scale[t, :n], out=forward[t, :, :n])
+        moved = np.zeros((states, states))
+        back = np.ones((states, width), np.float32)
         for t in range(steps - 1, -1, -1):
             n = active[t]
-            forward[t, :n] *= back[:n]  # now the probability of each state at this word
             if t:
-                ahead = self.emits[pieces[t, :n]] * back[:n] / scale[t, :n]
-                moves += self.moves * (forward[t - 1, :n].T @ ahead)
-                back[:n] = ahead @ self.moves.T
+                ahead = np.take(emits, pieces[t, :n], axis=1)
+                ahead *= back[:, :n] / scale[t, :n]
+                moved += forward[t - 1, :, :n] @ ahead.T
+            forward[t, :, :n] *= back[:, :n]  # now the probability of each state at this word
+            if t:
+                back[:, :n] = moves.T @ ahead
         seen, size = pieces.reshape(-1), len(self.emits)
-        emitted = [np.bincount(seen, forward[:, :, k].reshape(-1), size) for k in range(states)]
-        return forward[0].sum(axis=0), moves, np.stack(emitted, axis=1)
+        emitted = [np.bincount(seen, forward[:, k].reshape(-1), size) for k in range(states)]
+        return forward[0].sum(axis=1, dtype=float), self.moves * moved, np.stack(emitted, axis=1)
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each text, all texts a word further at each step."""
@@ -160,12 +174,13 @@ class HiddenMarkovModel:
         order = np.argsort(-lengths, kind="stable")
         starts, lengths = offsets[:-1][order], lengths[order]
         result, state = np.zeros(len(order)), None
+        emits, moves = self.by_state
         remaining = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
         for t, n in enumerate(remaining.tolist()):
-            before = np.broadcast_to(self.start, (n, len(self.start))) if state is None else state[:n] @ self.moves
-            state = before * self.emits[symbols[starts[:n] + t]]
-            total = state.sum(axis=1)
-            state /= total[:, None]
+            now = np.take(emits, symbols[starts[:n] + t], axis=1)
+            now *= self.start[:, None] if state is None else moves @ state[:, :n]
+            total = now.sum(axis=0)
+            state = now / total
             result[:n] += np.log10(total)
         out = np.empty_like(result)
         out[order] = result
@@ -173,13 +188,13 @@ class HiddenMarkovModel:
 
 
 def _pieces(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts cut into pieces of ``PIECE`` words, a few thousand pieces at a time."""
+    """Texts cut into pieces of ``PIECE`` words, some thousand pieces at a time."""
     starts = np.concatenate([np.arange(a, b, PIECE) for a, b in zip(offsets, offsets[1:])] or [offsets[:0]])
     ends = np.repeat(offsets[1:], -(-np.diff(offsets) // PIECE))
     lengths = np.minimum(ends - starts, PIECE)
     order = np.argsort(-lengths, kind="stable")
-    for i in range(0, len(order), 4000):
-        some = order[i : i + 4000]
+    for i in range(0, len(order), 2000):
+        some = order[i : i + 2000]
         at = np.minimum(starts[some] + np.arange(lengths[some[0]])[:, None], len(symbols) - 1)
         yield symbols[at], lengths[some]
 
