@@ -5,6 +5,8 @@ Everything here is built from DataFrame functions.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ TEMPLATES = {
     "CC0-1.0": "CC0 1.0 Universal public domain dedication",
 }
 STATEMENT = r"(?i)\b(licen[cs]ed?|copyright|spdx|cc0|redistribution|public domain)\b"
+#: Every statement has one of these; texts without any needn't be cut into lines.
+STATEMENT_WORDS = ("licen", "copyright", "spdx", "cc0", "redistribution", "public domain")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.\w+)?$"
 MIN_SIMILARITY = 0.5
 
@@ -74,9 +78,11 @@ def scan_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Da
     at or above its own that has any. Files without a path inherit nothing;
     rows that repeat a path share its licences.
     """
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(STATEMENT))
-    stated = files.select("path", F.explode(F.array_distinct(F.transform(lines, F.trim))).alias("statement"))
-    stated = staged(stated.filter("path IS NOT NULL"), "licence-statements")  # the one pass over the texts
+    may_state = functools.reduce(Column.__or__, [F.lower("text").contains(word) for word in STATEMENT_WORDS])
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(STATEMENT))
+    stated = files.filter(may_state).select("path", F.explode(F.array_distinct(F.transform(lines, F.trim))).alias("statement"))
+    stated = staged(stated.filter("path IS NOT NULL"), "licence-statements")
+    files = staged(files.drop("text"), "licence-files")  # no later step reads the texts
     matches = match_statements(stated, templates)
     own = stated.join(matches, "statement").groupBy("path").agg(F.array_sort(F.collect_set("licence")).alias("licences"))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
@@ -89,7 +95,7 @@ def scan_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> Da
     above = folders.select("folder", F.explode(F.array_distinct(above)).alias("above")).join(granted, "above")
     nearest = above.groupBy("folder").agg(F.max_by("granted", F.length("above")).alias("granted"))
 
-    columns = [c for c in files.columns if c != "text"]
+    columns = files.columns
     rows = files.select(F.struct(*columns).alias("file"), "path", folder.alias("folder"))
     rows = rows.join(own, "path", "left").join(nearest, "folder", "left")
     origin = F.when(F.col("licences").isNotNull(), "own").when(F.col("granted").isNotNull(), "inherited")
