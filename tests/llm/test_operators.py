@@ -115,6 +115,15 @@ def test_passages_over_more_levels(spark, folder):
         assert {w for r in row.removed for w in range(r.start, r.end)} == hit
 
 
+def test_passages_with_text_ids_and_without_id(spark):
+    shared = " ".join(f"w{i}" for i in range(20))
+    rows = [("a", f"one {shared}"), ("b", f"{shared} two"), ("c", f"{shared} three"), (None, f"{shared} four"), ("d", None)]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(rows, "doc_id string, text string").repartition(parts)
+        removed = {row.doc_id: row.n_removed for row in substring_dedup.repeated_passages(docs).collect()}
+        assert removed == {"a": 0, "b": 20, "c": 20, None: 0, "d": 0}
+
+
 def test_quality_measures_match_brute_force(spark, folder):
     for i, row in by_id(quality_rules.quality_rules_job(spark, folder)).items():
         text, words = TEXTS[i], WORD.findall(TEXTS[i])
