@@ -1,16 +1,17 @@
 """Time-window joins between messages and advances of the same user.
 
 Work per user is messages x advances, and one account can receive a large
-share of all messages, so nothing here keys a shuffle or a window on the
-user alone. Every operator adds a *time bucket* at least one window wide
-to the key: a hot user's rows spread over as many tasks as the data has
-buckets, and each row meets only the rows of its own or the next bucket.
+share of all messages, so nothing here keys a large shuffle or window on
+the user alone.
 
 * ``interval_pairs`` returns every matching pair (the pair is the result).
-* ``count_in_range`` counts matches per row without forming pairs: one
-  sort and two running sums per (key, bucket).
-* ``asof_latest`` finds the latest earlier row within a window with a
-  running ``last(..., ignorenulls)`` instead of join-then-rank.
+  It joins on the user and a time bucket one window wide.
+* ``count_in_range`` counts matches per row without forming pairs, and
+  ``asof_latest`` finds the latest earlier row within a window. Both cut
+  time into hours and solve each (user, hour) alone, so a busy day of one
+  account spreads over many tasks. What earlier hours add is one summary
+  row an hour (a count, or the latest message), found beforehand from rows
+  already reduced to one per user and hour.
 """
 
 from __future__ import annotations
@@ -72,46 +73,52 @@ def interval_pairs(left: DataFrame, right: DataFrame, key: str, left_ts: str, ri
     return lb.join(rb, cond, "inner").drop("_iv_lo", "_iv_hi", "_iv_b", "_iv_rk", "_iv_rt", "_iv_rb")
 
 
+def time_slice(v: Column, unit_per_day: int) -> Column:
+    """The hour (or the unit, where it is longer) that a numeric time falls in."""
+    return F.floor(v / F.lit(max(1, unit_per_day // 24)))
+
+
 def count_in_range(probes: DataFrame, targets: DataFrame, keys: list[str], probe_time: Column,
                    target_time: Column, lo: int, hi: int, unit_per_day: int, out: str) -> DataFrame:
     """Add ``out`` = number of targets with ``probe + lo <= target <= probe + hi``.
 
     Times are numbers (microseconds or days); ``unit_per_day`` says how many
-    units make a day so rows can be bucketed by day. Count in the closed
-    range = #(target - hi <= probe) - #(target - lo < probe), so each target
-    enters the sort twice, shifted by ``hi`` (B) and by ``lo`` (A), and two
-    running sums read both counts at every probe row. Every probe row is
-    kept; probes whose key has a NULL part get 0. Linear after the sort,
-    however many targets fall in one window.
+    units make a day. A target counts for the probes from ``target - hi`` to
+    ``target - lo``, so it enters the sort as +1 at the first and -1 after
+    the second, and a running sum per key and time slice reads the count at
+    every probe. Each slice with probes starts from the sum of the slices
+    before it. Every probe row is kept; probes whose key has a NULL part get
+    0. Linear after the sort, however many targets fall in one window.
     """
-    width = max(1, math.ceil((hi - lo) / unit_per_day)) * unit_per_day
-
-    def bucket(v: Column) -> Column:
-        return F.floor(v / F.lit(width))
-
-    has_key = None
+    has_key = F.lit(True)
     for k in keys:
-        c = F.col(k).isNotNull()
-        has_key = c if has_key is None else has_key & c
-    keyless = probes.filter(~has_key).withColumn(out, F.lit(0).cast("bigint"))
-    p = probes.filter(has_key).withColumn("_iv_v", probe_time).withColumn("_iv_o", F.lit(1))
-    p = p.withColumn("_iv_bk", bucket(F.col("_iv_v")))
-    t = targets.filter(has_key).select(*keys, target_time.alias("_iv_t"))
-    a = t.select(*keys, (F.col("_iv_t") - F.lit(lo)).alias("_iv_v")).withColumn("_iv_o", F.lit(2))
-    a = a.withColumn("_iv_bk", bucket(F.col("_iv_v")))
-    b = t.select(*keys, (F.col("_iv_t") - F.lit(hi)).alias("_iv_v"), (F.col("_iv_t") - F.lit(lo)).alias("_iv_a"))
-    b = b.withColumn("_iv_o", F.lit(0)).withColumn(
-        "_iv_bk", F.explode(F.array_distinct(F.array(bucket(F.col("_iv_v")), bucket(F.col("_iv_a")))))
-    ).drop("_iv_a")
-    stacked = p.unionByName(a, allowMissingColumns=True).unionByName(b, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, "_iv_bk").orderBy("_iv_v", "_iv_o").rowsBetween(Window.unboundedPreceding, 0)
-    counted = stacked.withColumn(
-        out,
-        F.sum(F.when(F.col("_iv_o") == 0, 1).otherwise(0)).over(w)
-        - F.sum(F.when(F.col("_iv_o") == 2, 1).otherwise(0)).over(w),
+        has_key = has_key & F.col(k).isNotNull()
+    at = time_slice(F.col("_iv_v"), unit_per_day)
+    p = probes.withColumn("_iv_v", probe_time).withColumn("_iv_o", F.lit(1)).withColumn("_iv_n", F.lit(0).cast("bigint"))
+    # Rows without a key meet no target: their exact time spreads them.
+    p = p.withColumn("_iv_s", F.when(has_key, at).otherwise(F.col("_iv_v")))
+    edges = F.array(
+        F.struct((target_time - F.lit(hi)).cast("bigint").alias("v"), F.lit(0).alias("o"), F.lit(1).alias("n")),
+        F.struct((target_time - F.lit(lo)).cast("bigint").alias("v"), F.lit(2).alias("o"), F.lit(-1).alias("n")),
     )
-    found = counted.filter(F.col("_iv_o") == 1).drop("_iv_v", "_iv_o", "_iv_bk")
-    return found.withColumn(out, F.col(out).cast("bigint")).unionByName(keyless)
+    t = targets.filter(has_key).select(*keys, F.explode(edges).alias("_iv_e")).select(
+        *keys, F.col("_iv_e.v").alias("_iv_v"), F.col("_iv_e.o").alias("_iv_o"),
+        F.col("_iv_e.n").cast("bigint").alias("_iv_n"),
+    ).withColumn("_iv_s", at)
+    slice_cols = [*keys, "_iv_s", "_iv_o", "_iv_n"]
+    slices = p.filter(has_key).select(*slice_cols).unionByName(t.select(*slice_cols)).groupBy(*keys, "_iv_s").agg(
+        F.max(F.col("_iv_o") == 1).alias("_iv_p"), F.sum("_iv_n").alias("_iv_n")
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_iv_s").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.withColumn("_iv_n", F.sum("_iv_n").over(earlier)).filter(F.col("_iv_p") & (F.col("_iv_n") != 0))
+    carried = carried.select(*keys, "_iv_s", "_iv_n", F.lit(0).alias("_iv_o"))
+    stacked = p.unionByName(t, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    # A carried sum has no time of its own and sorts first in its slice.
+    w = Window.partitionBy(*keys, "_iv_s").orderBy(F.col("_iv_v").asc_nulls_first(), "_iv_o").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    counted = stacked.withColumn(out, F.sum("_iv_n").over(w)).filter(F.col("_iv_o") == 1)
+    return counted.drop("_iv_v", "_iv_o", "_iv_n", "_iv_s")
 
 
 def asof_latest(events: DataFrame, candidates: DataFrame, keys: list[str], event_ts: str,
@@ -122,14 +129,13 @@ def asof_latest(events: DataFrame, candidates: DataFrame, keys: list[str], event
     ``payload`` columns of the winning candidate are added to the event;
     events without one are dropped. Among candidates at the same instant
     the preference is ``tie_order``: ``(column, ascending)`` pairs, NULLs
-    last. Candidates are replicated into their own and the next bucket, so
-    each event sees every candidate of its window inside its own
-    (key, bucket) partition; a running ``last`` then picks the winner.
+    last. A running ``last`` per key and hour picks the winner; each hour
+    with events also gets the winner of the latest earlier hour.
     """
-    width = _width_days(lookback)
     look = as_micros(lookback)
+    at = time_slice(F.col("_iv_v"), MICROS_PER_DAY)
     ev = events.select(*events.columns, micros(F.col(event_ts)).alias("_iv_v"), F.lit(1).alias("_iv_o"))
-    ev = ev.withColumn("_iv_bk", F.floor(day_number(F.col(event_ts)) / F.lit(width)))
+    ev = ev.withColumn("_iv_s", at)
     cand_struct = F.struct(F.col(cand_ts).alias("_at"), *[F.col(c) for c in payload])
     tie_names = [f"_iv_t{i}" for i in range(len(tie_order))]
     cd = candidates.select(
@@ -138,14 +144,28 @@ def asof_latest(events: DataFrame, candidates: DataFrame, keys: list[str], event
         cand_struct.alias("_iv_c"),
         *[F.col(c).alias(n) for (c, _), n in zip(tie_order, tie_names)],
         F.lit(0).alias("_iv_o"),
+    ).withColumn("_iv_s", at)
+    best_first = [F.col("_iv_v").desc(), *[F.col(n).asc_nulls_last() if asc else F.col(n).desc_nulls_last()
+                                           for (_, asc), n in zip(tie_order, tie_names)]]
+    best = cd.withColumn("_iv_r", F.row_number().over(Window.partitionBy(*keys, "_iv_s").orderBy(*best_first)))
+    best = best.filter(F.col("_iv_r") == 1).select(*keys, "_iv_s", "_iv_v", "_iv_c")
+    hours = ev.select(*keys, "_iv_s").distinct().withColumn("_iv_e", F.lit(True))
+    earlier = Window.partitionBy(*keys).orderBy("_iv_s").rangeBetween(Window.unboundedPreceding, -1)
+    carried = best.unionByName(hours, allowMissingColumns=True).select(
+        *keys, "_iv_s", "_iv_e",
+        F.last("_iv_v", ignorenulls=True).over(earlier).alias("_iv_v"),
+        F.last("_iv_c", ignorenulls=True).over(earlier).alias("_iv_c"),
+    )
+    # An hour that starts a whole look-back after the candidate has no event for it.
+    starts = F.col("_iv_s") * F.lit(MICROS_PER_DAY // 24)
+    carried = carried.filter(F.col("_iv_e") & (starts - F.col("_iv_v") < F.lit(look))).drop("_iv_e")
+    stacked = ev.unionByName(cd, allowMissingColumns=True).unionByName(
+        carried.withColumn("_iv_o", F.lit(0)), allowMissingColumns=True
     )
-    own = F.floor(day_number(F.col("_iv_c._at")) / F.lit(width))
-    cd = cd.withColumn("_iv_bk", F.explode(F.array(own, own + 1)))
-    stacked = ev.unionByName(cd, allowMissingColumns=True)
     # The winner must sort last: reverse each preference and put NULLs first.
     ties = [F.col(n).desc_nulls_first() if asc else F.col(n).asc_nulls_first()
             for (_, asc), n in zip(tie_order, tie_names)]
-    w = Window.partitionBy(*keys, "_iv_bk").orderBy(F.col("_iv_v"), F.col("_iv_o"), *ties).rowsBetween(
+    w = Window.partitionBy(*keys, "_iv_s").orderBy(F.col("_iv_v"), F.col("_iv_o"), *ties).rowsBetween(
         Window.unboundedPreceding, 0
     )
     found = stacked.withColumn("_iv_w", F.last("_iv_c", ignorenulls=True).over(w)).filter(F.col("_iv_o") == 1)

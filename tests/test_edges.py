@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paylens.config import FREQUENCY_BUCKETS, RECENCY_BUCKETS, VALUE_BUCKETS, HealthRules
 from paylens.functions.columns import bucket_ordinal, campaign_id, recipient_id
 from paylens.functions.periods import mtd_periods
-from paylens.operators.intervals import asof_latest, count_in_range, interval_pairs, micros
+from paylens.operators.intervals import MICROS_PER_DAY, asof_latest, count_in_range, interval_pairs, micros, time_slice
 from paylens.plans import attribution, health, scorecard
 from paylens.sources.reports import month_partition_upsert, report_json_scan
 from paylens.sources.tables import SCHEMAS, Tables
@@ -198,6 +198,20 @@ def test_count_in_range_matches_brute_force(spark, probes, targets, lo, width):
     assert got == want
 
 
+def test_a_busy_day_of_one_user_spreads_over_its_hours(spark):
+    # One user with a message every two minutes of a day and an advance every hour and a half.
+    minute = MICROS_PER_DAY // 1440
+    day = 20_000 * MICROS_PER_DAY
+    sent = [day + i * 2 * minute for i in range(720)]
+    paid = [day + i * 90 * minute for i in range(30)]
+    p = spark.createDataFrame([(7, v) for v in sent], "k int, v bigint")
+    t = spark.createDataFrame([(7, v) for v in paid], "k int, v bigint")
+    per_group = p.groupBy("k", time_slice(F.col("v"), MICROS_PER_DAY).alias("s")).count().collect()
+    assert len(per_group) == 24 and max(r["count"] for r in per_group) == 30
+    rows = count_in_range(p, t, ["k"], F.col("v"), F.col("v"), 1, MICROS_PER_DAY, MICROS_PER_DAY, "n").collect()
+    assert {r.v: r.n for r in rows} == {v: sum(v < a <= v + MICROS_PER_DAY for a in paid) for v in sent}
+
+
 def test_asof_and_pairs_agree_with_brute_force_on_a_hot_user(spark):
     # One heavy recipient with many messages around each advance, plus one light one.
     msgs = [touch(i, "7", T0 - timedelta(hours=i * 5), "PUSH" if i % 2 else "EMAIL") for i in range(1, 60)]
