@@ -1,29 +1,25 @@
 """Structured Streaming versions of the month-to-date measures and 24-hour conversions.
 
 Both read Parquet files landing in a folder (one or more files per load)
-with the declared schemas. Event times are wall-clock ``TIMESTAMP_NTZ``;
-watermarks need ``TIMESTAMP``, so each stream carries a cast copy of its
-event time for the watermark and for state cleanup, while results are
-decided on the original wall-clock columns.
+with the declared schemas, and count every row however late it lands.
 
-* Month-to-date: repeated rows are dropped within the watermark, the
+* Month-to-date: repeated advances of the two periods are dropped, the
   static employer dimension is joined (broadcast), and two stateful
   aggregates keep advances/volume and distinct users per segment and
   period. Each is written whole per micro-batch to its result table, so a
   replayed batch rewrites the same rows; the checkpoint restores state
   after a stop, so nothing is counted twice.
-* Conversions: a watermarked stream-stream inner join of campaign messages
-  and paid advances on the user and day, with the 24-hour range on event time for
-  state cleanup, appends pairs to a Parquet sink whose commit log makes
-  the output exactly-once across restarts.
-
-``allowed_lateness`` bounds how far behind the newest event time a row may
-arrive and still count; state is kept for that long.
+* Conversions: each micro-batch stores its messages and advances by week,
+  then pairs its new rows with the stored rows of the weeks around them.
+  What must be kept for late rows lies in a table, not in executor state,
+  and a batch reads only the weeks that it touches. Rows and pairs are
+  partitioned by batch, so a replayed batch replaces its own.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +28,13 @@ from paylens.functions.columns import day_number, in_campaign_scope, recipient_i
 from paylens.functions.periods import mtd_periods, period_tag
 from paylens.operators.dimensions import with_segment
 from paylens.operators.filters import PAID_STATUS
+from paylens.operators.intervals import interval_pairs
 from paylens.sources.reports import current_version, publish_table
 from paylens.sources.tables import SCHEMAS, Tables
 
 
-def _interval(td: timedelta) -> str:
-    return f"{int(td.total_seconds())} seconds"
+EVENTS = "kind string, id bigint, user_id bigint, at timestamp_ntz, week bigint, batch bigint"
+PAIRS = "touch_id bigint, txn_id bigint, user_id bigint, sent_at timestamp_ntz, created_at timestamp_ntz, batch bigint"
 
 
 def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
@@ -103,62 +100,76 @@ def mtd_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def _write_batch(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write the rows of one batch; a replay of the batch replaces them."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch", *partitions).parquet(path)
+
+
+def _pair_batch(events: str, pairs: str, window: timedelta):
+    """A micro-batch writer that stores new events and the pairs they complete."""
+    reach = ceil(window / timedelta(days=7))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.withColumn("week", F.floor(day_number("at") / F.lit(7)))
+        # Calendar weeks: a few values, however many rows a batch has.
+        weeks = {r["week"] for r in rows.select("week").distinct().collect()}
+        around = sorted({w + d for w in weeks for d in range(-reach, reach + 1)})
+        before = spark.read.schema(EVENTS).parquet(events).filter(
+            (F.col("batch") < batch_id) & F.col("week").isin(around)
+        )
+        new = rows.dropDuplicates(["kind", "id"]).join(before, ["kind", "id", "week"], "left_anti")
+        _write_batch(new.withColumn("batch", F.lit(batch_id).cast("bigint")).repartition("week", "user_id"), events, "week")
+
+        stored = spark.read.schema(EVENTS).parquet(events).filter(F.col("week").isin(around))
+        new, upto = stored.filter(F.col("batch") == batch_id), stored.filter(F.col("batch") <= batch_id)
+
+        def touches(of: DataFrame) -> DataFrame:
+            return of.filter(F.col("kind") == "touch").select(
+                F.col("id").alias("touch_id"), "user_id", F.col("at").alias("sent_at"))
+
+        def advances(of: DataFrame) -> DataFrame:
+            return of.filter(F.col("kind") == "advance").select(
+                F.col("id").alias("txn_id"), "user_id", F.col("at").alias("created_at"))
+
+        def matched(left: DataFrame, right: DataFrame) -> DataFrame:
+            return interval_pairs(touches(left), advances(right), "user_id", "sent_at", "created_at",
+                                  timedelta(0), window)
+
+        found = matched(new, upto).unionByName(matched(before, new))
+        _write_batch(found.withColumn("batch", F.lit(batch_id).cast("bigint")), pairs)
+
+    return write
+
+
 def stream_touch_conversions(t: Tables, touch_landing: str, advance_landing: str, out_path: str,
-                             checkpoint: str, files_per_batch: int = 1,
-                             allowed_lateness: timedelta = timedelta(days=60)) -> DataFrame:
-    """Append every (campaign message, paid advance within 24 hours) pair of one user to ``out_path``.
+                             checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Maintain every (campaign message, paid advance within 24 hours) pair of one user under ``out_path``.
 
     Runs until every landed file is processed and returns the pair table;
     a later run continues from the checkpoint without repeating pairs.
+    However late a message or an advance lands, its pairs are found.
     """
     spark = t.spark
     rules = t.settings.campaign
-    window = rules.conversion_window
-    lateness = _interval(allowed_lateness)
-    touches = (
-        read_landing(spark, touch_landing, "touches", files_per_batch)
-        .filter(in_campaign_scope("journey_name", rules))
-        .withColumn("recipient", recipient_id("user_id"))
-        .filter(F.col("recipient").isNotNull())
-        .withColumn("_sent", F.col("sent_at").cast("timestamp"))
-        .withWatermark("_sent", lateness)
-        .dropDuplicatesWithinWatermark(["touch_id"])
-        .select("touch_id", "recipient", "sent_at", "_sent")
-        # An advance within 24 hours falls on the send day or the next one.
-        .withColumn("_day", F.explode(F.array(day_number("sent_at"), day_number("sent_at") + 1)))
-    )
-    advances = (
-        read_landing(spark, advance_landing, "advances", files_per_batch)
-        .filter((F.col("status") == F.lit(PAID_STATUS)) & F.col("user_id").isNotNull())
-        .withColumn("_created", F.col("created_at").cast("timestamp"))
-        .withWatermark("_created", lateness)
-        .dropDuplicatesWithinWatermark(["txn_id"])
-        .select("txn_id", "user_id", "created_at", "_created")
-        .withColumn("_adv_day", day_number("created_at"))
-    )
-    # The day joins the user in the key, so a heavily messaged account's
-    # state spreads over one partition key per day. The cast event times
-    # bound the join state (widened for clock changes); the wall-clock
-    # columns decide the match exactly.
-    slack = timedelta(hours=2)
-    cond = (
-        (F.col("recipient") == F.col("user_id"))
-        & (F.col("_day") == F.col("_adv_day"))
-        & (F.col("_created") > F.col("_sent") - F.expr(f"INTERVAL {_interval(slack)}"))
-        & (F.col("_created") <= F.col("_sent") + F.expr(f"INTERVAL {_interval(window + slack)}"))
-        & (F.col("created_at") > F.col("sent_at"))
-        & (F.col("created_at") <= F.col("sent_at") + F.expr(f"INTERVAL {_interval(window)}"))
-    )
-    pairs = touches.join(advances, cond, "inner").select("touch_id", "txn_id", "user_id", "sent_at", "created_at")
+    events, pairs = f"{out_path}/events", f"{out_path}/pairs"
+    touches = read_landing(spark, touch_landing, "touches", files_per_batch).filter(
+        in_campaign_scope("journey_name", rules)
+    ).select(F.lit("touch").alias("kind"), F.col("touch_id").alias("id"),
+             recipient_id("user_id").alias("user_id"), F.col("sent_at").alias("at"))
+    advances = read_landing(spark, advance_landing, "advances", files_per_batch).filter(
+        F.col("status") == F.lit(PAID_STATUS)
+    ).select(F.lit("advance").alias("kind"), F.col("txn_id").alias("id"), "user_id", F.col("created_at").alias("at"))
+    landed = touches.unionByName(advances).filter(F.col("user_id").isNotNull() & F.col("at").isNotNull())
+    # Both tables exist, if empty, before the first batch reads them.
+    spark.createDataFrame([], EVENTS).write.mode("append").partitionBy("batch", "week").parquet(events)
+    spark.createDataFrame([], PAIRS).write.mode("append").partitionBy("batch").parquet(pairs)
     q = (
-        pairs.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
+        landed.writeStream.foreachBatch(_pair_batch(events, pairs, rules.conversion_window))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(
-        "touch_id bigint, txn_id bigint, user_id bigint, sent_at timestamp_ntz, created_at timestamp_ntz"
-    ).parquet(out_path)
+    return spark.read.schema(PAIRS).parquet(pairs).drop("batch")

@@ -37,9 +37,11 @@ def test_conversion_pairs_continue_from_the_checkpoint(spark, tmp_path):
     land(spark, first_advances, "advances", advances)
     stream_touch_conversions(t, touches, advances, out, ckpt)
     # The second load repeats a message and brings an advance for the second message, late.
-    second_touches = [touch(2, " 7 ", T0 + timedelta(hours=30))]
+    second_touches = [touch(2, " 7 ", T0 + timedelta(hours=30)), touch(4, "9", T0 - timedelta(days=90, hours=2))]
     second_advances = [advance(12, 7, T0 + timedelta(hours=40), loaded=T0 + timedelta(days=3)),
-                       advance(13, 7, T0 - timedelta(hours=1))]
+                       advance(13, 7, T0 - timedelta(hours=1)),
+                       # A backfill: 90 days older than what has landed, with its message in the same load.
+                       advance(14, 9, T0 - timedelta(days=90), loaded=T0 + timedelta(days=3))]
     land(spark, second_touches, "touches", touches)
     land(spark, second_advances, "advances", advances)
     pairs = stream_touch_conversions(t, touches, advances, out, ckpt).collect()
@@ -55,7 +57,19 @@ def test_conversion_pairs_continue_from_the_checkpoint(spark, tmp_path):
     }
     got = [(r.touch_id, r.txn_id) for r in pairs]
     assert len(got) == len(set(got))
-    assert set(got) == want == {(1, 10), (2, 12)}
+    assert set(got) == want == {(1, 10), (2, 12), (4, 14)}
+
+
+def test_a_late_message_meets_an_advance_of_an_earlier_run(spark, tmp_path):
+    touches, advances = str(tmp_path / "touches"), str(tmp_path / "advances")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    t = empty_tables(spark)
+    land(spark, [touch(1, "7", T0 + timedelta(days=120))], "touches", touches)
+    land(spark, [advance(10, 7, T0), advance(11, 7, T0 + timedelta(days=121))], "advances", advances)
+    stream_touch_conversions(t, touches, advances, out, ckpt)
+    land(spark, [touch(2, "7", T0 - timedelta(hours=3), loaded=T0 + timedelta(days=121))], "touches", touches)
+    pairs = stream_touch_conversions(t, touches, advances, out, ckpt).collect()
+    assert sorted((r.touch_id, r.txn_id) for r in pairs) == [(1, 11), (2, 10)]
 
 
 def test_month_to_date_stream_matches_the_batch_report(spark, tmp_path):
