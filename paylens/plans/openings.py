@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,7 +21,7 @@ from paylens.functions.columns import direction, percent_change, round_half_up,
 from paylens.functions.periods import add_months, month_start, time_range
 from paylens.operators.dimensions import company_segments, with_segment
 from paylens.operators.filters import first_paid_time
-from paylens.sources.reports import publish_table, report_location
+from paylens.sources.reports import publish_table, report_location, stage_table
 from paylens.sources.tables import Tables, open_tables
 
 CUBE_KEYS = ["month", "day", "segment", "employer", "region"]
@@ -133,15 +133,20 @@ def openings_facets(cube: DataFrame) -> DataFrame:
     )
 
 
-def openings_kpis(cube: DataFrame, segment: str | None = None, employer: str | None = None) -> DataFrame:
-    """Filtered totals, per segment, latest and previous month of the unfiltered cube, change."""
-    latest, previous, _ = cube_calendar(cube)
+def in_view(segment: str | None, employer: str | None) -> Column:
+    """The page's filters; None keeps all."""
     cond = F.lit(True)
     if segment is not None:
         cond = cond & (F.col("segment") == segment)
     if employer is not None:
         cond = cond & (F.col("employer") == employer)
-    f = cube.filter(cond)
+    return cond
+
+
+def openings_kpis(cube: DataFrame, segment: str | None = None, employer: str | None = None) -> DataFrame:
+    """Filtered totals, per segment, latest and previous month of the unfiltered cube, change."""
+    latest, previous, _ = cube_calendar(cube)
+    f = cube.filter(in_view(segment, employer))
 
     def total(c=None):
         v = F.col("openings") if c is None else F.when(c, F.col("openings"))
@@ -156,15 +161,16 @@ def openings_kpis(cube: DataFrame, segment: str | None = None, employer: str | N
     return out.withColumn("change_pct", percent_change("latest", "previous"))
 
 
-def openings_monthly(cube: DataFrame, segment: str | None = None) -> DataFrame:
-    """Openings per month of the unfiltered cube for one segment filter, 0 where none."""
-    v = F.col("openings") if segment is None else F.when(F.col("segment") == segment, F.col("openings"))
+def openings_monthly(cube: DataFrame, segment: str | None = None, employer: str | None = None) -> DataFrame:
+    """Filtered openings per month of the unfiltered cube, 0 where none."""
+    v = F.when(in_view(segment, employer), F.col("openings"))
     return cube.groupBy("month").agg(F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias("openings"))
 
 
-def openings_segment_share(cube: DataFrame, segments: tuple[str, ...]) -> DataFrame:
-    """Count and percent share (1 place) of each known segment; 0 % when there are none."""
-    per = cube.groupBy("segment").agg(F.sum("openings").alias("n"))
+def openings_segment_share(cube: DataFrame, segments: tuple[str, ...], segment: str | None = None,
+                           employer: str | None = None) -> DataFrame:
+    """Filtered count and percent share (1 place) of each known segment; 0 % when there are none."""
+    per = cube.filter(in_view(segment, employer)).groupBy("segment").agg(F.sum("openings").alias("n"))
     spine = cube.sparkSession.createDataFrame([(s,) for s in segments], "segment string")
     rows = spine.join(per, "segment", "left").withColumn("openings", F.coalesce("n", F.lit(0)).cast("bigint"))
     # One window over the known segments (a handful of rows).
@@ -174,10 +180,14 @@ def openings_segment_share(cube: DataFrame, segments: tuple[str, ...]) -> DataFr
     )
 
 
-def openings_daily(cube: DataFrame, month: str | None = None) -> DataFrame:
-    """Daily openings of one month (default the latest) and their mean over days with data."""
+def openings_daily(cube: DataFrame, month: str | None = None, segment: str | None = None,
+                   employer: str | None = None) -> DataFrame:
+    """Filtered daily openings of one month and their mean over days with data.
+
+    The default month is the latest of the unfiltered cube.
+    """
     month = month or cube_calendar(cube)[0]
-    days = cube.filter(F.col("month") == F.lit(month)).groupBy("day").agg(
+    days = cube.filter((F.col("month") == F.lit(month)) & in_view(segment, employer)).groupBy("day").agg(
         F.sum("openings").cast("bigint").alias("openings")
     )
     # One window over the days of one month (at most 31 rows).
@@ -194,9 +204,13 @@ def _current_and_previous(cube: DataFrame) -> DataFrame:
     ).filter(F.col("period").isNotNull())
 
 
-def openings_mtd(cube: DataFrame, segments: tuple[str, ...]) -> DataFrame:
-    """Per known segment: latest two months cut at the latest day with data, and direction."""
-    rows = _current_and_previous(cube)
+def openings_mtd(cube: DataFrame, segments: tuple[str, ...], segment: str | None = None,
+                 employer: str | None = None) -> DataFrame:
+    """Per known segment: filtered openings of the latest two months up to the latest day with data, and direction.
+
+    The months and the day are those of the unfiltered cube.
+    """
+    rows = _current_and_previous(cube).filter(in_view(segment, employer))
     per = rows.groupBy("segment").agg(
         F.sum(F.when(F.col("period") == "cur", F.col("openings"))).alias("c"),
         F.sum(F.when(F.col("period") == "prev", F.col("openings"))).alias("p"),
@@ -210,9 +224,10 @@ def openings_mtd(cube: DataFrame, segments: tuple[str, ...]) -> DataFrame:
     return out.withColumn("change_pct", percent_change("cur", "prev")).withColumn("direction", direction("cur", "prev"))
 
 
-def openings_top_employers(cube: DataFrame, k: int) -> DataFrame:
+def openings_top_employers(cube: DataFrame, k: int, segment: str | None = None,
+                           employer: str | None = None) -> DataFrame:
     """Per segment, the ``k`` employers with most openings this month to date, with % of the leader."""
-    cur = _current_and_previous(cube).filter(F.col("period") == "cur")
+    cur = _current_and_previous(cube).filter((F.col("period") == "cur") & in_view(segment, employer))
     per = cur.groupBy("segment", "employer").agg(F.sum("openings").cast("bigint").alias("openings"))
     w = Window.partitionBy("segment").orderBy(F.col("openings").desc(), F.col("employer"))
     ranked = per.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
@@ -226,8 +241,10 @@ def openings_top_employers(cube: DataFrame, k: int) -> DataFrame:
 # Jobs over a folder of source tables, on the standard report date.
 
 def _cube(spark: SparkSession, path: str) -> tuple[Tables, DataFrame]:
+    """The cube, written once: the views read it several times."""
     t = open_tables(spark, path)
-    return t, openings_cube(t, t.settings.dates.as_of, t.settings.dates.openings_days)
+    cube = openings_cube(t, t.settings.dates.as_of, t.settings.dates.openings_days)
+    return t, stage_table(cube, report_location(spark, path, "openings_views"))
 
 
 def company_segments_job(spark: SparkSession, path: str) -> DataFrame:
@@ -251,7 +268,8 @@ def activation_status_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def openings_cube_job(spark: SparkSession, path: str) -> DataFrame:
-    return _cube(spark, path)[1]
+    t = open_tables(spark, path)
+    return openings_cube(t, t.settings.dates.as_of, t.settings.dates.openings_days)
 
 
 def openings_cube_refresh_job(spark: SparkSession, path: str) -> DataFrame:

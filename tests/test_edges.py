@@ -15,7 +15,7 @@ from paylens.config import FREQUENCY_BUCKETS, RECENCY_BUCKETS, VALUE_BUCKETS, He
 from paylens.functions.columns import bucket_ordinal, campaign_id, recipient_id
 from paylens.functions.periods import mtd_periods
 from paylens.operators.intervals import MICROS_PER_DAY, asof_latest, count_in_range, interval_pairs, micros, time_slice
-from paylens.plans import attribution, health, scorecard
+from paylens.plans import attribution, funnel, health, openings, scorecard
 from paylens.sources.reports import month_partition_upsert, report_json_scan
 from paylens.sources.tables import SCHEMAS, Tables
 
@@ -362,3 +362,38 @@ def test_broadcast_only_within_the_row_bound(spark):
 
     assert hinted(bounded_broadcast(df, 3))
     assert not hinted(bounded_broadcast(df, 2))
+
+
+def test_search_leads_to_a_funnel_for_a_period(spark):
+    t = frames(spark, touches=[touch(1, "7", T0), touch(2, "8", T0 + timedelta(days=3))],
+               advances=[advance(10, 7, T0 + timedelta(hours=2))])
+
+    def totals(df):
+        rows = df.collect()
+        return sum(r.sent for r in rows), sum(r.converted_users for r in rows)
+
+    assert totals(funnel.campaign_search_funnel(t, JOURNEY)) == (2, 1)
+    # Not a journey's name, but it carries the campaign's id.
+    typed = JOURNEY.replace("-br-", "-na-").replace("welcome", "hello")
+    assert totals(funnel.campaign_search_funnel(t, typed, end=T0.date())) == (1, 1)
+    assert totals(funnel.campaign_search_funnel(t, "nothing")) == (0, 0)
+    later = T0.date() + timedelta(days=1)
+    assert totals(funnel.campaign_funnel(t, JOURNEY, start=later)) == (1, 0)
+    month = funnel.campaign_funnel_30d(t, JOURNEY + "-step1", end=T0.date()).first()
+    assert (month.sent, month.converted) == (1, 1)
+
+
+def test_openings_views_keep_the_calendar_of_the_whole_cube(spark):
+    cube = spark.createDataFrame(
+        [("2026-05", 3, "public", "A", "SP", 4), ("2026-05", 9, "public", "A", "SP", 2),
+         ("2026-06", 5, "private", "B", "SP", 1)],
+        "month string, day int, segment string, employer string, region string, openings bigint")
+    assert {r.month: r.openings for r in openings.openings_monthly(cube, employer="A").collect()} == {
+        "2026-05": 6, "2026-06": 0}
+    assert openings.openings_daily(cube, employer="A").count() == 0
+    mtd = {r.segment: (r.cur, r.prev) for r in openings.openings_mtd(cube, ("public", "private"), employer="A").collect()}
+    assert mtd == {"public": (0, 4), "private": (0, 0)}
+    assert openings.openings_top_employers(cube, 4, employer="A").count() == 0
+    share = {r.segment: r.openings for r in
+             openings.openings_segment_share(cube, ("public", "private"), segment="private").collect()}
+    assert share == {"public": 0, "private": 1}
