@@ -12,64 +12,78 @@ from pyspark.sql import functions as F
 
 from paylens.llm.texts import staged
 
-#: Short statements by which files name common licences.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License. Permission is hereby granted, free of charge",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, BSD 3-Clause License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0, Creative Commons Attribution",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0, Creative Commons Attribution ShareAlike",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0, Creative Commons Attribution NonCommercial",
-    "CC0-1.0": "CC0 1.0 Universal public domain dedication",
+#: Names and identifiers by which texts call common licences. A GNU licence named without a version may be any.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "MIT": ["MIT License", "MIT"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL version 3", "GNU GPL v3", "GPLv3", "GPL-3.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL version 2", "GNU GPL v2", "GPLv2", "GPL-2.0"],
+    "GPL-1.0-or-later": ["GNU General Public License", "GNU GPL", "GPL"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL version 3", "GNU LGPL v3", "LGPLv3", "LGPL-3.0"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL version 2.1", "GNU LGPL v2.1", "LGPLv2.1", "LGPL-2.1"],
+    "LGPL-2.0-or-later": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "GNU AGPL v3", "AGPLv3", "AGPL-3.0"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal public domain dedication", "CC0"],
 }
-STATEMENT = r"(?i)\b(licen[cs]ed?|copyright|spdx|cc0|redistribution|public domain)\b"
+FORMS = ("{}", "Licensed under {}", "Licensed under the {}", "License: {}", "SPDX-License-Identifier: {}")
+#: Statements by which files name each licence.
+TEMPLATES = {licence: [form.format(name) for name in names for form in FORMS] for licence, names in NAMES.items()}
+STATEMENT = r"(?i)\b(licen[cs]ed?|copyright|spdx|cc0|cc[ -]by|creative commons|[al]?gpl(v?\d.*)?|redistribution|public domain)\b"
 #: Every statement has one of these; texts without any needn't be cut into lines.
-STATEMENT_WORDS = ("licen", "copyright", "spdx", "cc0", "redistribution", "public domain")
+STATEMENT_WORDS = ("licen", "copyright", "spdx", "cc0", "cc by", "cc-by", "creative commons", "gpl", "redistribution", "public domain")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.\w+)?$"
 MIN_SIMILARITY = 0.5
 
 
 def _terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), lambda w: w != "")
+    """Pairs of neighbouring words: "MIT" in "MIT License" is a licence, in "licensed to MIT" it isn't.
+
+    The word "version" is left out, so that a number stands next to the name that it belongs to.
+    """
+    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), lambda w: ~w.isin("", "version", "v"))
+    pairs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
+    return F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
 
 
-def _vectors(texts: DataFrame, key: str, idf: DataFrame, unseen: float) -> DataFrame:
+def _vectors(texts: DataFrame, key: str, idf: DataFrame) -> DataFrame:
     """Sparse TF-IDF vectors of length one: ``key``, ``term``, ``weight``."""
-    terms = texts.select(key, F.explode(_terms(F.col(key if key == "statement" else "text"))).alias("term"))
-    terms = terms.groupBy(key, "term").agg(F.count("*").alias("n")).join(idf, "term", "left")
-    terms = terms.withColumn("weight", (1 + F.log("n")) * F.coalesce("idf", F.lit(unseen)))
+    terms = texts.select(key, F.explode("terms").alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
+    # A term that no template has counts as a common one: names and years say little.
+    terms = terms.join(idf, "term", "left").withColumn("weight", (1 + F.log("n")) * F.coalesce("idf", F.lit(0.5)))
     norms = terms.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     return terms.join(norms, key).select(key, "term", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def match_statements(statements: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def match_statements(statements: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """The most similar licence of each distinct ``statement``, by cosine of TF-IDF vectors.
 
-    Terms are weighed by their rarity among the templates. Statements less
-    similar than ``MIN_SIMILARITY`` to all of them are left out; of equally
-    similar licences the first by name counts.
+    A licence is as similar as the best of its templates. Terms are weighed
+    by their rarity among the licences. Statements less similar than
+    ``MIN_SIMILARITY`` to all of them are left out; of equally similar
+    licences the first by name counts.
     """
     spark = statements.sparkSession
-    known = spark.createDataFrame(sorted(templates.items()), "licence string, text string")
+    rows = [(i, licence, text) for i, (licence, text) in enumerate((k, t) for k in sorted(templates) for t in templates[k])]
+    known = spark.createDataFrame(rows, "template int, licence string, text string").withColumn("terms", _terms(F.col("text")))
     size = float(len(templates))
-    found = known.select("licence", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    found = known.select("licence", F.explode("terms").alias("term")).distinct()
     idf = found.groupBy("term").agg((F.log((size + 1) / (F.count("*") + 0.5))).alias("idf"))
-    ours = _vectors(known, "licence", idf, 0.0).withColumnRenamed("weight", "own")
-    # A term that no template has counts as a common one: names and years say little.
-    theirs = _vectors(statements.select("statement").distinct(), "statement", idf, 0.5)
-    cosine = theirs.join(ours, "term").groupBy("statement", "licence").agg(F.sum(F.col("weight") * F.col("own")).alias("sim"))
-    best = cosine.filter(F.col("sim") >= MIN_SIMILARITY).groupBy("statement")
-    return best.agg(F.min(F.struct(-F.col("sim"), F.col("licence"))).alias("b")).select(
+    ours = _vectors(known, "template", idf).withColumnRenamed("weight", "own")
+    theirs = _vectors(statements.select("statement").distinct().withColumn("terms", _terms(F.col("statement"))), "statement", idf)
+    cosine = theirs.join(F.broadcast(ours), "term").groupBy("statement", "template")
+    cosine = cosine.agg(F.sum(F.col("weight") * F.col("own")).alias("sim")).filter(F.col("sim") >= MIN_SIMILARITY)
+    best = cosine.join(F.broadcast(known.select("template", "licence")), "template").groupBy("statement")
+    return best.agg(F.min(F.struct(-F.round("sim", 9), F.col("licence"))).alias("b")).select(
         "statement", F.col("b.licence").alias("licence"), (-F.col("b.col1")).alias("similarity")
     )
 
 
-def scan_licences(files: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
+def scan_licences(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """Each file's ``licences`` and their ``origin``: ``own``, ``inherited`` or null without any.
 
     ``files`` has ``path`` (with / between directories) and ``text``. A file

@@ -387,6 +387,37 @@ def test_licences_are_stated_or_inherited(spark):
     }
 
 
+@pytest.fixture(scope="session")
+def licence_of(spark):
+    def match(statements):
+        rows = license_scan.match_statements(spark.createDataFrame([(s,) for s in statements], "statement string"))
+        return {r.statement: r.licence for r in rows.collect()}
+
+    return match
+
+
+def test_common_licence_statements(licence_of):
+    stated = {
+        "Licensed under the MIT License": "MIT",
+        "MIT License": "MIT",
+        "The MIT License (MIT)": "MIT",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "This project is licensed under the terms of the MIT license - see LICENSE for details": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "BSD 3-Clause License": "BSD-3-Clause",
+        "Mozilla Public License Version 2.0": "MPL-2.0",
+        "Licensed under the Apache License, Version 2.0 (the \"License\");": "Apache-2.0",
+        "GNU GENERAL PUBLIC LICENSE": "GPL-1.0-or-later",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "GPL-3.0",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007": "AGPL-3.0",
+        "Distributed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Creative Commons Attribution 4.0 International Public License": "CC-BY-4.0",
+        "Licensed under the GPLv3": "GPL-3.0",
+    }
+    others = ["Copyright MIT 2020", "The software was licensed to MIT", "Show your licence, version 2 of the form, on page 3"]
+    assert licence_of([*stated, *others]) == stated
+
+
 JOBS = [
     lm_scoring.text_likelihoods_job,
     substring_dedup.repeated_passages_job,
