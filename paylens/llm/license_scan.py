@@ -1,4 +1,4 @@
-"""Licences of files: from statements in their own text, else from the nearest licence file above them.
+"""Licences of files: from licence texts, headers and statements of their own, else from the nearest licence file above.
 
 Everything here is built from DataFrame functions.
 """
@@ -6,6 +6,7 @@ Everything here is built from DataFrame functions.
 from __future__ import annotations
 
 import functools
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,34 @@ NAMES = {
 FORMS = ("{}", "Licensed under {}", "Licensed under the {}", "License: {}", "SPDX-License-Identifier: {}")
 #: Statements by which files name each licence.
 TEMPLATES = {licence: [form.format(name) for name in names for form in FORMS] for licence, names in NAMES.items()}
+
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {0} as published by
+the Free Software Foundation, either version {1} of the License, or (at your option) any later version. This program is
+distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY
+or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details. You should have received a copy of the {0} along with this
+program. If not, see <https://www.gnu.org/licenses/>."""
+#: Notices that stand at the head of source files.
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
+WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
+permissions and limitations under the License.""",
+    "GPL-3.0": GNU_NOTICE.format("GNU General Public License", 3),
+    "GPL-2.0": GNU_NOTICE.format("GNU General Public License", 2),
+    "LGPL-3.0": GNU_NOTICE.format("GNU Lesser General Public License", 3),
+    "LGPL-2.1": GNU_NOTICE.format("GNU Lesser General Public License", 2.1),
+    "AGPL-3.0": GNU_NOTICE.format("GNU Affero General Public License", 3),
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
+#: Full licence texts, a file each.
+TEXTS = Path(__file__).with_name("licence_texts")
+#: Lines that hold a licence's title only: one file may hold several licences.
+TITLE = (
+    r"(?im)^(?=[ \t#*/]*(?:the )?(?:mit|apache|mozilla public|bsd 3-clause|gnu (?:lesser |affero )?general public) license"
+    r"(?:,? *(?:version|v\.?)? *[\d.]+| *\(mit\))?[ \t\r]*$)"
+)
 STATEMENT = r"(?i)\b(licen[cs]ed?|copyright|spdx|cc0|cc[ -]by|creative commons|[al]?gpl(v?\d.*)?|redistribution|public domain)\b"
 #: Every statement has one of these; texts without any needn't be cut into lines.
 STATEMENT_WORDS = ("licen", "copyright", "spdx", "cc0", "cc by", "cc-by", "creative commons", "gpl", "redistribution", "public domain")
@@ -46,8 +75,8 @@ def _terms(text: Column) -> Column:
     The word "version" is left out, so that a number stands next to the name that it belongs to.
     """
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?!\d)"), lambda w: ~w.isin("", "version", "v"))
-    pairs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
-    return F.slice(pairs, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
+    before_last = F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
+    return F.zip_with(before_last, F.slice(words, 2, 1 << 30), lambda w, after: F.concat_ws(" ", w, after))
 
 
 def _vectors(texts: DataFrame, key: str, idf: DataFrame) -> DataFrame:
@@ -59,27 +88,72 @@ def _vectors(texts: DataFrame, key: str, idf: DataFrame) -> DataFrame:
     return terms.join(norms, key).select(key, "term", (F.col("weight") / F.col("norm")).alias("weight"))
 
 
-def match_statements(statements: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
-    """The most similar licence of each distinct ``statement``, by cosine of TF-IDF vectors.
+def most_similar(texts: DataFrame, key: str, templates: dict[str, list[str]]) -> DataFrame:
+    """The most similar licence of each ``text``, by cosine of TF-IDF vectors; ``key`` tells the texts apart.
 
     A licence is as similar as the best of its templates. Terms are weighed
-    by their rarity among the licences. Statements less similar than
+    by their rarity among the licences. Texts less similar than
     ``MIN_SIMILARITY`` to all of them are left out; of equally similar
     licences the first by name counts.
     """
-    spark = statements.sparkSession
+    spark = texts.sparkSession
     rows = [(i, licence, text) for i, (licence, text) in enumerate((k, t) for k in sorted(templates) for t in templates[k])]
     known = spark.createDataFrame(rows, "template int, licence string, text string").withColumn("terms", _terms(F.col("text")))
     size = float(len(templates))
     found = known.select("licence", F.explode("terms").alias("term")).distinct()
     idf = found.groupBy("term").agg((F.log((size + 1) / (F.count("*") + 0.5))).alias("idf"))
     ours = _vectors(known, "template", idf).withColumnRenamed("weight", "own")
-    theirs = _vectors(statements.select("statement").distinct().withColumn("terms", _terms(F.col("statement"))), "statement", idf)
-    cosine = theirs.join(F.broadcast(ours), "term").groupBy("statement", "template")
+    theirs = _vectors(texts.select(key, _terms(F.col("text")).alias("terms")), key, idf)
+    cosine = theirs.join(F.broadcast(ours), "term").groupBy(key, "template")
     cosine = cosine.agg(F.sum(F.col("weight") * F.col("own")).alias("sim")).filter(F.col("sim") >= MIN_SIMILARITY)
-    best = cosine.join(F.broadcast(known.select("template", "licence")), "template").groupBy("statement")
+    best = cosine.join(F.broadcast(known.select("template", "licence")), "template").groupBy(key)
     return best.agg(F.min(F.struct(-F.round("sim", 9), F.col("licence"))).alias("b")).select(
-        "statement", F.col("b.licence").alias("licence"), (-F.col("b.col1")).alias("similarity")
+        key, F.col("b.licence").alias("licence"), (-F.col("b.col1")).alias("similarity")
+    )
+
+
+def match_statements(statements: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
+    """The licence that each distinct ``statement`` names, and its ``similarity``."""
+    return most_similar(statements.select("statement", F.col("statement").alias("text")).distinct(), "statement", templates)
+
+
+def full_templates() -> dict[str, list[str]]:
+    """The full text of each licence and the notice that files under it carry."""
+    full = {licence: [notice] for licence, notice in NOTICES.items()}
+    for path in sorted(TEXTS.glob("*.txt")):
+        full.setdefault(path.stem, []).append(path.read_text("utf-8"))
+    return full
+
+
+def match_notices(notices: DataFrame) -> DataFrame:
+    """``path`` and ``licence`` of each ``notice`` that is a licence's text or usual header.
+
+    Some licences share most of their text, so a title that names a licence
+    and its version decides between them.
+    """
+    parts = notices.select("path", F.explode(F.split("notice", TITLE)).alias("text")).withColumn("id", F.sha2("text", 256))
+    texts = parts.select("id", "text").distinct()
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[\p{L}\p{N}]"))
+    title = F.array_join(F.slice(lines, 1, 2), " ")
+    bodies = most_similar(texts, "id", full_templates()).select("id", F.col("licence").alias("body"))
+    titles = most_similar(texts.join(bodies, "id").select("id", title.alias("text")), "id", TEMPLATES)
+    titles = titles.filter(~F.col("licence").endswith("-or-later")).select("id", F.col("licence").alias("title"))
+    found = parts.select("path", "id").join(bodies, "id").join(titles, "id", "left")
+    return found.select("path", F.coalesce("title", "body").alias("licence")).distinct()
+
+
+def _header(text: Column) -> Column:
+    """The comment at the head of a file, or its first paragraph."""
+    text = F.regexp_replace(text, r"^\s+", "")
+    lines = F.split(text, "\n")
+    code = F.array_position(F.transform(lines, lambda line: line.rlike(r"^\s*(#|//|--|;|%|$)")), False).cast("int")
+    comment = F.when(code == 0, text).otherwise(F.array_join(F.slice(lines, F.lit(1), F.greatest(code - 1, F.lit(0))), "\n"))
+    return (
+        F.when(text.startswith("/*"), F.substring_index(text, "*/", 1))
+        .when(text.startswith("<!--"), F.substring_index(text, "-->", 1))
+        .when(text.startswith('"""'), F.substring_index(text, '"""', 2))
+        .when(text.rlike("^(#|//|--|;|%)"), comment)
+        .otherwise(F.substring_index(text, "\n\n", 1))
     )
 
 
@@ -87,18 +161,25 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES)
     """Each file's ``licences`` and their ``origin``: ``own``, ``inherited`` or null without any.
 
     ``files`` has ``path`` (with / between directories) and ``text``. A file
-    takes the licences that its own lines state. A file without one inherits
+    takes the licences whose text or usual notice it holds (a licence file
+    anywhere, others at their head) and those that its other lines state. A file without one inherits
     from the licence files (LICENSE, COPYING, ...) of the nearest directory
     at or above its own that has any. Files without a path inherit nothing;
     rows that repeat a path share its licences.
     """
     may_state = functools.reduce(Column.__or__, [F.lower("text").contains(word) for word in STATEMENT_WORDS])
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(STATEMENT))
-    stated = files.filter(may_state).select("path", F.explode(F.array_distinct(F.transform(lines, F.trim))).alias("statement"))
-    stated = staged(stated.filter("path IS NOT NULL"), "licence-statements")
+    notice = F.when(F.col("path").rlike(LICENCE_FILE), F.col("text")).otherwise(_header(F.col("text")))
+    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(STATEMENT)), F.trim))
+    stated = files.filter(may_state).filter("path IS NOT NULL").select("path", notice.alias("notice"), lines.alias("lines"))
+    stated = staged(stated, "licence-statements")
     files = staged(files.drop("text"), "licence-files")  # no later step reads the texts
-    matches = match_statements(stated, templates)
-    own = stated.join(matches, "statement").groupBy("path").agg(F.array_sort(F.collect_set("licence")).alias("licences"))
+    noticed = staged(match_notices(stated), "licence-notices")
+    # The lines of a notice that was recognised may name other licences in passing.
+    known = noticed.select("path", F.lit(True).alias("known")).distinct()
+    outside = F.filter("lines", lambda line: F.col("known").isNull() | ~F.contains("notice", line))
+    other = stated.join(known, "path", "left").select("path", F.explode(outside).alias("statement"))
+    own = other.join(match_statements(other, templates), "statement").select("path", "licence").union(noticed)
+    own = own.groupBy("path").agg(F.array_sort(F.collect_set("licence")).alias("licences"))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
 
     granted = own.filter(F.col("path").rlike(LICENCE_FILE)).select(folder.alias("above"), F.explode("licences").alias("l"))

@@ -418,6 +418,21 @@ def test_common_licence_statements(licence_of):
     assert licence_of([*stated, *others]) == stated
 
 
+def test_licence_texts_and_headers(spark):
+    # Made-up files around real licence texts.
+    text = {path.stem: path.read_text() for path in license_scan.TEXTS.glob("*.txt")}
+    commented = "\n".join(f"# {line}" for line in license_scan.NOTICES["GPL-3.0"].split("\n"))
+    affero = text["GPL-3.0"].replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)
+    untitled = text["MIT"].split("\n", 1)[1]
+    rows = [(f"{name}/LICENSE", body) for name, body in text.items()]
+    rows += [("AGPL-3.0/COPYING", affero), ("MIT/a/LICENSE.txt", untitled), ("GPL-3.0/x/y.py", f"#!/bin/sh\n{commented}\n\nrun()")]
+    rows += [("Apache-2.0/a.c", f"/*\n * {license_scan.NOTICES['Apache-2.0']}\n */\nint main() {{}}"), ("GPL-3.0/z.py", "run()")]
+    both = ("both/LICENSE", f"{text['MIT']}\n\n{text['Apache-2.0']}")
+    files = spark.createDataFrame([*rows, both], "path string, text string")
+    found = {r.path: r.licences for r in license_scan.scan_licences(files).collect()}
+    assert found == {path: [path.split("/")[0]] for path, _ in rows} | {"both/LICENSE": ["Apache-2.0", "MIT"]}
+
+
 JOBS = [
     lm_scoring.text_likelihoods_job,
     substring_dedup.repeated_passages_job,
