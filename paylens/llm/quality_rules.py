@@ -14,6 +14,23 @@ SPACES = "[ \\t\\n\\x0B\\f\\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 SEPARATORS = r"[|>]"
 SHOUTING = r"[\p{Lu}!]"
+#: Legal and cookie notices (English, French, German, Spanish) wherever they stand in a line of notice length.
+NOTICE = r"(?iu)\b(?:" + "|".join([
+    r"all rights reserved|tous droits réservés|alle rechte vorbehalten|todos los derechos reservados",
+    r"(?:we|(?:this|our) (?:web)?site) uses? cookies|(?:accept|reject|manage) (?:all )?cookies|cookie (?:policy|settings|preferences)",
+    r"(?:nous utilisons|ce site utilise) des cookies|(?:accepter|refuser|gérer) (?:tous )?les cookies|politique (?:de|relative aux) cookies",
+    r"(?:wir verwenden|diese (?:website|webseite|seite) verwendet) cookies|(?:alle )?cookies (?:akzeptieren|ablehnen)|cookie-(?:richtlinie|einstellungen)",
+    r"(?:utilizamos|usamos|este sitio (?:web )?(?:utiliza|usa)) cookies|(?:aceptar|rechazar) (?:todas )?las cookies|política de cookies",
+]) + r")\b"
+#: Lines that only ask to subscribe or lead to another page.
+PROMPT = r"(?iu)^[^\p{L}]*(?:" + "|".join([
+    r"(?:subscribe|sign up)(?: now| today| here| (?:to|for) (?:our|the|my) [^.!?]*)?|read (?:more|on)|continue reading|learn more|click here[^.!?]*",
+    r"(?:abonnez|inscrivez)-vous(?: à (?:notre|la) [^.!?]*)?|lire (?:la suite|plus)|en savoir plus|cliquez ici[^.!?]*",
+    r"(?:(?:jetzt )?(?:unseren |den )?newsletter (?:abonnieren|bestellen))|jetzt abonnieren|weiterlesen|mehr (?:lesen|erfahren)|hier klicken[^.!?]*",
+    r"suscríbete(?: a (?:nuestro|nuestra|la|el) [^.!?]*)?|suscribirse|leer más|seguir leyendo|más información|haz clic aquí[^.!?]*",
+    r"privacy policy|terms (?:of (?:use|service)|and conditions)|mentions légales|politique de confidentialité|impressum|datenschutz(?:erklärung)?",
+    r"aviso legal|política de privacidad|términos y condiciones",
+]) + r")[^\p{L}]*$"
 
 MIN_WORDS = 50
 #: Percent of a document's words that may stand in repeated three-word windows.
@@ -22,7 +39,9 @@ MAX_REPEATED = 50
 MAX_SYMBOLS = 0.1
 #: Navigation rule: a line fails with more menu separators than this share of its characters.
 MAX_SEPARATORS = 0.04
-#: Boilerplate rule: a line fails if more than this share of its characters are capitals or exclamation marks.
+#: Boilerplate rule: longer lines are running text, even where they hold a notice's words.
+MAX_NOTICE = 300
+#: Capitals rule: a line fails if more than this share of its characters are capitals or exclamation marks.
 MAX_SHOUTED = 0.5
 #: A document is rejected if it loses more than this share of its characters with its lines.
 MAX_LOST = 0.4
@@ -38,6 +57,7 @@ def _is_clean(line: Column) -> Column:
         (F.regexp_count(line, F.lit(SYMBOLS)) <= size * MAX_SYMBOLS)
         & (F.regexp_count(line, F.lit(SEPARATORS)) <= size * MAX_SEPARATORS)
         & (F.regexp_count(line, F.lit(SHOUTING)) <= size * MAX_SHOUTED)
+        & ~((size <= MAX_NOTICE) & (line.rlike(PROMPT) | line.rlike(NOTICE)))
     )
 
 
@@ -45,7 +65,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` as ``doc`` with its measures, its ``cleaned`` text and the verdict ``kept``.
 
     A line that repeats an earlier line of its document, or fails the
-    punctuation, navigation or boilerplate rule, is removed. A document is
+    punctuation, navigation, capitals or boilerplate rule, is removed. A document is
     rejected if it loses too much text that way, has too few words, or
     mostly repeats itself. Null and empty texts have no words and are
     rejected. Repeated three-word windows are found by their 64-bit hashes,

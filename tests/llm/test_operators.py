@@ -146,6 +146,18 @@ def test_lines_that_fail_are_removed(spark):
     assert [tuple(r) for r in quality_rules.clean_documents(docs).collect()] == [(1, good, 5)]
 
 
+def test_boilerplate_lines_are_removed(spark):
+    prose = [" ".join(f"new{i}x{k}" for k in range(12)) + "." for i in range(10)]
+    prose += ["She wanted to read more books.", "Cookies and tea were served, and nobody had to subscribe to that view."]
+    # Made-up notices.
+    notices = [
+        "All rights reserved.", "© 2020 Example. Tous droits réservés.", "We use cookies to improve this site.",
+        "Diese Website verwendet Cookies.", "Subscribe to our newsletter!", "Read more »", "Weiterlesen ...", "Leer más", "Mentions légales",
+    ]
+    docs = spark.createDataFrame([(1, "\n".join(prose[:5] + notices + prose[5:]))], "doc_id long, text string")
+    assert quality_rules.clean_documents(docs).first().text.split("\n") == prose
+
+
 def test_contamination_matches_brute_force(spark, folder):
     split = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = {r.item_id: split.findall((r.text or "").translate(LOWER)) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()}
