@@ -5,9 +5,11 @@ probabilities of its own. Baum-Welch training adds up expected counts in
 every partition and sums them over the cluster. The likelihood of a text is
 computed exactly over its whole length by the scaled forward recursion.
 
-Frequent words are symbols of the chain. All other words, unseen ones
-included, share one symbol; which of them it is has the add-one probability
-of the word among them. So the probabilities of all texts sum to at most one.
+Frequent words are symbols of the chain. While it is trained, all other
+words share one symbol. Then each of them gets emissions of its own: its
+expected count in each state, summed over the cluster into a table by word
+that is joined to the texts. Add-one smoothing in each state leaves a share
+for unseen words, so the probabilities of all texts sum to at most one.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from paylens.llm.texts import LOWER, read_table, slices, staged, texts_of, word_
 
 STATES = 8
 ROUNDS = 8
-#: Words that are symbols of their own, by frequency; bounds the model's size.
+#: Words whose emissions every task holds, by frequency; those of all others are joined.
 SYMBOLS = 16_384
 #: Words whose counts every task holds; the counts of all others are joined.
 COMMON_WORDS = 262_144
@@ -90,14 +93,19 @@ class Vocabulary:
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row of ``doc_id`` and ``text`` as symbols, with sums over its common words and a list of the others."""
+    """Each row of ``doc_id`` and ``text`` as symbols, with sums over its common words and lists of the others.
+
+    ``others`` are the words without a symbol of their own. Rows of one
+    ``block`` have a bounded amount of text.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ["doc_id", "symbols", "n_tokens", "n_common", "logs", "other_logs", "n_other", "rare"]
+    names = ["doc_id", "block", "symbols", "others", "n_tokens", "n_common", "logs", "n_other", "rare"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = sent.value
         last = len(v.frequencies) - 1
-        for batch in slices(batches):
+        first = TaskContext.get().partitionId() << 32
+        for block, batch in enumerate(slices(batches), first):
             tokens, starts = _tokens(texts_of(batch.column("text")))
             symbols, counts = v.look_up(tokens)
             common, other = counts >= 0, symbols == last
@@ -106,19 +114,23 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             def sums(values: np.ndarray) -> pa.Array:
                 return pa.array(np.add.reduceat(values, starts[:-1]))
 
-            rare_starts = np.concatenate([[0], np.cumsum(~common)])[starts]
+            def chosen(which: np.ndarray) -> pa.Array:
+                at = np.concatenate([[0], np.cumsum(which)])[starts]
+                return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(tokens[which]))
+
             columns = [
+                pa.array(np.full(len(starts) - 1, block)),
                 pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(symbols, pa.int32())),
+                chosen(other),
                 pa.array(np.diff(starts)),
                 sums(common.astype(np.int64)),
                 sums(logs),
-                sums(logs * other),
                 sums(other.astype(np.int64)),
-                pa.ListArray.from_arrays(pa.array(rare_starts, pa.int32()), pa.array(tokens[~common])),
+                chosen(~common),
             ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
-    kinds = "array<int>", "long", "long", "double", "double", "long", "array<long>"
+    kinds = "long", "array<int>", "array<long>", "long", "long", "double", "long", "array<long>"
     schema = docs.select("doc_id", *[F.lit(None).cast(k).alias(n) for n, k in zip(names[1:], kinds)]).schema
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
@@ -141,6 +153,10 @@ class HiddenMarkovModel:
         """The same in single precision, which is enough for expected counts; they are summed in double."""
         return tuple(part.astype(np.float32) for part in self.by_state)
 
+    def with_words(self, ratios: np.ndarray) -> HiddenMarkovModel:
+        """The model with further symbols, whose emissions are so many times those of the last one."""
+        return HiddenMarkovModel(self.start, self.moves, np.vstack([self.emits, self.emits[-1] * ratios]))
+
     def expected_counts(self, pieces: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Baum-Welch counts of starts, moves and emissions; ``pieces`` has a column a piece, the longest first."""
         (steps, width), states = pieces.shape, len(self.start)
@@ -234,6 +250,38 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, roun
     return model
 
 
+def _with_own_symbols(symbols: np.ndarray, numbers: np.ndarray, last: int) -> np.ndarray:
+    """``symbols`` with the shared last one replaced by those that follow it, by the words' ``numbers``."""
+    own = symbols.astype(np.int64)
+    own[symbols == last] = last + 1 + numbers
+    return own
+
+
+def learn_other_words(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame:
+    """``word`` and ``ratios``: how many times likelier than an unseen word it is in each state.
+
+    Each state's expected counts of the words are smoothed by one more
+    occurrence of every word, spread over the states like all of them.
+    """
+    sent, last, states = encoded.sparkSession.sparkContext.broadcast(model), len(model.emits) - 1, len(model.start)
+    names = [f"s{k}" for k in range(states)]
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (symbols, offsets), (others, _) = _flat(batch.column(0)), _flat(batch.column(1))
+            words, numbers = np.unique(others, return_inverse=True)
+            own, sums = sent.value.with_words(np.ones((len(words), states))), np.zeros((len(words), states))
+            for pieces, lengths in _pieces(_with_own_symbols(symbols, numbers, last), offsets):
+                sums += own.expected_counts(pieces, lengths)[2][last + 1 :]
+            yield pa.RecordBatch.from_arrays([pa.array(words), *(pa.array(sums[:, k]) for k in range(states))], ["word", *names])
+
+    parts = encoded.select("symbols", "others").mapInArrow(expect, "word long, " + ", ".join(f"{n} double" for n in names))
+    counts = staged(parts.groupBy("word").agg(*[F.sum(n).alias(n) for n in names]), "word-states")
+    totals = np.array([x or 0.0 for x in counts.agg(*[F.sum(n) for n in names]).first()])
+    shares = np.maximum(totals / max(totals.sum(), 1.0), 1e-12).tolist()
+    return counts.select("word", F.array(*[(F.col(n) / share + 1).cast("float") for n, share in zip(names, shares)]).alias("ratios"))
+
+
 def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
     """Every row's ``doc_id``, token counts, unigram ``base_score`` and model ``score`` (log10 probabilities).
 
@@ -244,21 +292,31 @@ def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
     counts = staged(count_tokens_of(docs.filter(may_learn)), "word-counts")
     v = Vocabulary.of(counts)
     encoded = staged(_encode(docs, v).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
-    model = docs.sparkSession.sparkContext.broadcast(train(encoded.filter(may_learn), v))
-
-    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            likelihoods = pa.array(model.value.log10_likelihoods(*_flat(batch.column("symbols"))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], likelihoods], [*batch.schema.names[1:], "chain"])
-
-    columns = ["doc_id", "row", "n_tokens", "n_common", "logs", "other_logs", "n_other"]
+    trained = train(encoded.filter(may_learn), v)
+    model, last = docs.sparkSession.sparkContext.broadcast(trained), len(trained.emits) - 1
+    learned = learn_other_words(encoded.filter(may_learn), trained)
+    needed = encoded.select(F.col("block").alias("place"), F.explode("others").alias("word")).distinct().join(learned, "word")
+
+    def forward(texts: pa.Table, known: pa.Table) -> pa.Table:
+        (symbols, offsets), (others, _) = (_flat(texts.column(c).combine_chunks()) for c in ("symbols", "others"))
+        words, numbers = np.unique(others, return_inverse=True)
+        ratios = np.ones((len(words), len(model.value.start)))
+        if known.num_rows:
+            values = known.column("ratios").combine_chunks().flatten().to_numpy()
+            ratios[np.searchsorted(words, known.column("word").to_numpy())] = values.reshape(known.num_rows, -1)
+        own = model.value.with_words(ratios)
+        likelihoods = own.log10_likelihoods(_with_own_symbols(symbols, numbers, last), offsets)
+        return texts.select(columns).append_column("chain", pa.array(likelihoods))
+
+    columns = ["doc_id", "row", "n_tokens", "n_common", "logs", "n_other"]
     schema = encoded.select(*columns, F.lit(0.0).alias("chain")).schema
-    chained = encoded.select("symbols", *columns).mapInArrow(forward, schema)
+    texts = encoded.select("block", "symbols", "others", *columns).groupBy("block")
+    chained = texts.cogroup(needed.groupBy("place")).applyInArrow(forward, schema)
     rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count("*").alias("n_rare"))
     rare_logs, n_rare = F.coalesce("rare_logs", F.lit(0.0)), F.coalesce("n_rare", F.lit(0))
     base = F.col("logs") + rare_logs - F.col("n_tokens") * float(np.log10(v.total + v.distinct + 1))
-    score = F.col("chain") + F.col("other_logs") + rare_logs - F.col("n_other") * float(np.log10(v.other_mass))
+    score = F.col("chain") - F.col("n_other") * float(np.log10(v.other_mass))
     return chained.join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",

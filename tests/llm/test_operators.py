@@ -314,6 +314,22 @@ def test_likelihoods(spark, folder):
         assert math.isfinite(row.score) and row.score < 0
 
 
+def test_words_without_a_symbol_have_emissions_of_their_own(spark, monkeypatch):
+    # Two topics. Their rare words are equally frequent, so only the topic tells which of them fits a text.
+    monkeypatch.setattr(lm_scoring, "SYMBOLS", 9)
+    rng = random.Random(4)
+
+    def text(topic, rare):
+        return " ".join(rng.choice([f"{topic}{rng.randrange(4)}"] * 3 + [f"{rare}x{rng.randrange(20)}"]) for _ in range(80))
+
+    rows = [(i, text("ab"[i % 2], "ab"[i % 2])) for i in range(400)]
+    common = [f"{'ab'[i % 2]}{i % 4}" for i in range(0, 60, 2)]
+    rows += [(1000, " ".join(f"{w} ax{i % 20}" for i, w in enumerate(common))), (1001, " ".join(f"{w} bx{i % 20}" for i, w in enumerate(common)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert scores[1000] > scores[1001] + 5
+
+
 def test_forward_recursion_is_exact():
     import numpy as np
 
