@@ -30,8 +30,6 @@ STATES = 8
 ROUNDS = 8
 #: Words whose emissions every task holds, by frequency; those of all others are joined.
 SYMBOLS = 16_384
-#: Words whose counts every task holds; the counts of all others are joined.
-COMMON_WORDS = 262_144
 #: Training reads texts in pieces of so many words, scoring reads them whole.
 PIECE = 128
 #: Weight, in words, of the overall frequencies in each state's emissions.
@@ -72,7 +70,7 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+        top = counts.orderBy(F.desc("n"), "word").limit(SYMBOLS).toPandas()
         words, n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
         size = min(SYMBOLS, len(words))
         symbols = np.minimum(np.arange(len(words)), size)
@@ -93,13 +91,13 @@ class Vocabulary:
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row of ``doc_id`` and ``text`` as symbols, with sums over its common words and lists of the others.
+    """Each row of ``doc_id`` and ``text`` as symbols, with sums over its common words and a list of the others.
 
     ``others`` are the words without a symbol of their own. Rows of one
     ``block`` have a bounded amount of text.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ["doc_id", "block", "symbols", "others", "n_tokens", "n_common", "logs", "n_other", "rare"]
+    names = ["doc_id", "block", "symbols", "others", "n_tokens", "n_common", "logs"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = sent.value
@@ -114,23 +112,18 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             def sums(values: np.ndarray) -> pa.Array:
                 return pa.array(np.add.reduceat(values, starts[:-1]))
 
-            def chosen(which: np.ndarray) -> pa.Array:
-                at = np.concatenate([[0], np.cumsum(which)])[starts]
-                return pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(tokens[which]))
-
+            other_starts = np.concatenate([[0], np.cumsum(other)])[starts]
             columns = [
                 pa.array(np.full(len(starts) - 1, block)),
                 pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(symbols, pa.int32())),
-                chosen(other),
+                pa.ListArray.from_arrays(pa.array(other_starts, pa.int32()), pa.array(tokens[other])),
                 pa.array(np.diff(starts)),
                 sums(common.astype(np.int64)),
                 sums(logs),
-                sums(other.astype(np.int64)),
-                chosen(~common),
             ]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
-    kinds = "long", "array<int>", "array<long>", "long", "long", "double", "long", "array<long>"
+    kinds = "long", "array<int>", "array<long>", "long", "long", "double"
     schema = docs.select("doc_id", *[F.lit(None).cast(k).alias(n) for n, k in zip(names[1:], kinds)]).schema
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
@@ -258,7 +251,7 @@ def _with_own_symbols(symbols: np.ndarray, numbers: np.ndarray, last: int) -> np
 
 
 def learn_other_words(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame:
-    """``word`` and ``ratios``: how many times likelier than an unseen word it is in each state.
+    """``word``, its count ``n`` and ``ratios``: how many times likelier than an unseen word it is in each state.
 
     Each state's expected counts of the words are smoothed by one more
     occurrence of every word, spread over the states like all of them.
@@ -269,17 +262,19 @@ def learn_other_words(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (symbols, offsets), (others, _) = _flat(batch.column(0)), _flat(batch.column(1))
-            words, numbers = np.unique(others, return_inverse=True)
+            words, numbers, n = np.unique(others, return_inverse=True, return_counts=True)
             own, sums = sent.value.with_words(np.ones((len(words), states))), np.zeros((len(words), states))
             for pieces, lengths in _pieces(_with_own_symbols(symbols, numbers, last), offsets):
                 sums += own.expected_counts(pieces, lengths)[2][last + 1 :]
-            yield pa.RecordBatch.from_arrays([pa.array(words), *(pa.array(sums[:, k]) for k in range(states))], ["word", *names])
+            columns = [pa.array(words), pa.array(n), *(pa.array(sums[:, k].astype(np.float32)) for k in range(states))]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n", *names])
 
-    parts = encoded.select("symbols", "others").mapInArrow(expect, "word long, " + ", ".join(f"{n} double" for n in names))
-    counts = staged(parts.groupBy("word").agg(*[F.sum(n).alias(n) for n in names]), "word-states")
+    parts = encoded.select("symbols", "others").mapInArrow(expect, "word long, n long, " + ", ".join(f"{n} float" for n in names))
+    counts = staged(parts.groupBy("word").agg(F.sum("n").alias("n"), *[F.sum(n).cast("float").alias(n) for n in names]), "word-states")
     totals = np.array([x or 0.0 for x in counts.agg(*[F.sum(n) for n in names]).first()])
     shares = np.maximum(totals / max(totals.sum(), 1.0), 1e-12).tolist()
-    return counts.select("word", F.array(*[(F.col(n) / share + 1).cast("float") for n, share in zip(names, shares)]).alias("ratios"))
+    ratios = [(F.col(n) / share + 1).cast("float") for n, share in zip(names, shares)]
+    return counts.select("word", "n", F.array(*ratios).alias("ratios"))
 
 
 def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
@@ -291,36 +286,37 @@ def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
     """
     counts = staged(count_tokens_of(docs.filter(may_learn)), "word-counts")
     v = Vocabulary.of(counts)
-    encoded = staged(_encode(docs, v).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+    encoded = staged(_encode(docs, v), "encoded-texts")
     trained = train(encoded.filter(may_learn), v)
     model, last = docs.sparkSession.sparkContext.broadcast(trained), len(trained.emits) - 1
     learned = learn_other_words(encoded.filter(may_learn), trained)
     needed = encoded.select(F.col("block").alias("place"), F.explode("others").alias("word")).distinct().join(learned, "word")
 
     def forward(texts: pa.Table, known: pa.Table) -> pa.Table:
-        (symbols, offsets), (others, _) = (_flat(texts.column(c).combine_chunks()) for c in ("symbols", "others"))
+        (symbols, offsets), (others, ends) = (_flat(texts.column(c).combine_chunks()) for c in ("symbols", "others"))
         words, numbers = np.unique(others, return_inverse=True)
-        ratios = np.ones((len(words), len(model.value.start)))
+        ratios, counts = np.ones((len(words), len(model.value.start))), np.zeros(len(words))
         if known.num_rows:
             values = known.column("ratios").combine_chunks().flatten().to_numpy()
-            ratios[np.searchsorted(words, known.column("word").to_numpy())] = values.reshape(known.num_rows, -1)
+            at = np.searchsorted(words, known.column("word").to_numpy())
+            ratios[at], counts[at] = values.reshape(known.num_rows, -1), known.column("n").to_numpy()
         own = model.value.with_words(ratios)
         likelihoods = own.log10_likelihoods(_with_own_symbols(symbols, numbers, last), offsets)
-        return texts.select(columns).append_column("chain", pa.array(likelihoods))
+        text, n = np.repeat(np.arange(texts.num_rows), np.diff(ends)), counts[numbers]
+        logs, seen = (np.bincount(text, values, texts.num_rows) for values in (np.log10(n + 1), n > 0))
+        more = [pa.array(likelihoods), pa.array(logs.astype(float)), pa.array(seen.astype(np.int64))]
+        return pa.Table.from_arrays([*texts.select(columns).columns, *more], [*columns, "chain", "other_logs", "n_seen"])
 
-    columns = ["doc_id", "row", "n_tokens", "n_common", "logs", "n_other"]
-    schema = encoded.select(*columns, F.lit(0.0).alias("chain")).schema
+    columns = ["doc_id", "n_tokens", "n_common", "logs"]
+    schema = encoded.select(*columns, F.lit(0.0).alias("chain"), F.lit(0.0).alias("other_logs"), F.lit(0).cast("long").alias("n_seen")).schema
     texts = encoded.select("block", "symbols", "others", *columns).groupBy("block")
     chained = texts.cogroup(needed.groupBy("place")).applyInArrow(forward, schema)
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word")
-    rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"), F.count("*").alias("n_rare"))
-    rare_logs, n_rare = F.coalesce("rare_logs", F.lit(0.0)), F.coalesce("n_rare", F.lit(0))
-    base = F.col("logs") + rare_logs - F.col("n_tokens") * float(np.log10(v.total + v.distinct + 1))
-    score = F.col("chain") - F.col("n_other") * float(np.log10(v.other_mass))
-    return chained.join(rare, "row", "left").select(
+    base = F.col("logs") + F.col("other_logs") - F.col("n_tokens") * float(np.log10(v.total + v.distinct + 1))
+    score = F.col("chain") - (F.col("n_tokens") - F.col("n_common")) * float(np.log10(v.other_mass))
+    return chained.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + n_rare).alias("n_known"),
+        (F.col("n_common") + F.col("n_seen")).alias("n_known"),
         F.lit(v.total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
         score.alias("score"),
