@@ -26,7 +26,7 @@ WORD_BYTES = bytes(
 )
 #: UTF-8 bytes of benchmark text that are searched for at once; as much is sent to each task.
 BLOCK_BYTES = 8_000_000
-#: Suffixes are sorted by so many words; longer matches are read on in the texts.
+#: Suffixes are sorted by so many words, or a window if it is longer; longer matches are read on in the texts.
 SORTED_WORDS = 32
 
 MATCH = "item_id string, item_start int, doc_start int, n_words int"
@@ -52,6 +52,7 @@ class BenchmarkBlock:
             size = min(window, len(words))
             for start in range(len(words) - size + 1 if size else 0):
                 self.suffixes[_packed(words[start : start + size])].append((len(self.items) - 1, start))
+        self.sorted_words = max(SORTED_WORDS, window)
         self.shortest = min((len(key) // 4 for key in self.suffixes), default=0)
         self.first_words = np.zeros(len(self.numbers) + 1, bool)
         self.first_words[[struct.unpack_from(">I", key)[0] for key in self.suffixes]] = True
@@ -82,7 +83,7 @@ class BenchmarkBlock:
         stops = np.append(np.flatnonzero(~known), len(shard))
         may = np.flatnonzero(known & self.first_words[shard])
         may = may[stops[np.searchsorted(stops, may)] - may >= self.shortest]
-        data, width = shard.astype(">u4").tobytes(), 4 * SORTED_WORDS
+        data, width = shard.astype(">u4").tobytes(), 4 * self.sorted_words
         suffixes = sorted((data[4 * i : 4 * i + width], i) for i in may.tolist())
         return [key for key, _ in suffixes], [i for _, i in suffixes]
 

@@ -188,6 +188,13 @@ def test_benchmark_in_many_blocks(spark, folder, monkeypatch):
     assert {r.doc_id: r for r in decontamination.contamination_job(spark, folder).collect()} == whole
 
 
+def test_windows_longer_than_the_sorted_words(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(["a", *words[:45], "b"])), (2, " ".join(words[:39]))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, window=40).collect()] == [2]
+
+
 def brute_fingerprint(text):
     words = WORD.findall(text.translate(LOWER))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
