@@ -32,10 +32,12 @@ def segment_expressions(account_id, sector, known_account, rules: SegmentRules)
       the default sector); used for advances and openings.
     * ``segment_member``: pension, group, then only an exact ``public``
       sector is public and everything else private; used for employees.
-    * ``segment_own``: like ``segment_txn`` but pension companies have no
-      segment (NULL), so they drop out of the conversion report.
+    * ``segment_own``: like ``segment_txn``, but by the company's own group
+      alone, whether that is a known account or not; pension companies
+      have no segment (NULL), so they drop out of the conversion report.
     """
-    pension = account_id.isNull() | (account_id == F.lit(rules.pension_account)) | known_account.isNull()
+    own_pension = account_id.isNull() | (account_id == F.lit(rules.pension_account))
+    pension = own_pension | known_account.isNull()
     group = account_id.isin(*rules.group_accounts)
     sector_or_default = F.coalesce(sector, F.lit(rules.default_sector))
     return {
@@ -44,7 +46,7 @@ def segment_expressions(account_id, sector, known_account, rules: SegmentRules)
         .when(group, "group")
         .when(sector == F.lit(rules.public_sector), rules.public_sector)
         .otherwise(rules.default_sector),
-        "segment_own": F.when(pension, F.lit(None).cast("string"))
+        "segment_own": F.when(own_pension, F.lit(None).cast("string"))
         .when(group, "group")
         .otherwise(sector_or_default),
     }

@@ -8,10 +8,10 @@ WITH st AS (
   WHERE status = 'FINISH' AND created_at >= TIMESTAMP '2026-06-01' AND created_at < TIMESTAMP '2026-06-20'
 ), seg AS (
   SELECT c.company_id,
-         CASE WHEN c.account_id IS NULL OR c.account_id = 1 OR a.account_id IS NULL THEN NULL
+         CASE WHEN c.account_id IS NULL OR c.account_id = 1 THEN NULL
               WHEN c.account_id BETWEEN 2 AND 8 THEN 'group'
               ELSE COALESCE(c.sector, 'private') END AS segment
-  FROM companies c LEFT JOIN (SELECT DISTINCT account_id FROM accounts) a ON a.account_id = c.account_id
+  FROM companies c
 ), us AS (
   SELECT DISTINCT m.user_id, s.segment FROM members m JOIN seg s ON s.company_id = m.company_id
   WHERE m.resigned_on IS NULL AND m.user_id IS NOT NULL AND s.segment IS NOT NULL

@@ -122,6 +122,19 @@ def month_partition_upsert(df: DataFrame, path: str, month_col: str = "month") -
     return publish_table(df, path, partition_by=month_col)
 
 
+def publish_document(document: DataFrame, store: str) -> None:
+    """Write the one text of ``document`` (column ``value``) as the new version of a stored document."""
+    version = new_version(store)
+    document.select("value").coalesce(1).write.text(version)
+    publish_version(document.sparkSession, store, version)
+
+
+def stored_document(spark: SparkSession, store: str) -> DataFrame | None:
+    """The document published last under ``store`` as one ``value``, or None."""
+    version = current_version(spark, store)
+    return spark.read.text(version, wholetext=True) if version else None
+
+
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder under ``path`` and return the written table.
 

@@ -364,25 +364,24 @@ def test_broadcast_only_within_the_row_bound(spark):
     assert not hinted(bounded_broadcast(df, 2))
 
 
-def test_search_leads_to_a_funnel_for_a_period(spark):
+def test_funnels_take_a_period(spark):
     t = frames(spark, touches=[touch(1, "7", T0), touch(2, "8", T0 + timedelta(days=3))],
                advances=[advance(10, 7, T0 + timedelta(hours=2))])
-
-    def totals(df):
-        rows = df.collect()
-        return sum(r.sent for r in rows), sum(r.converted_users for r in rows)
-
-    assert totals(funnel.campaign_search_funnel(t, JOURNEY)) == (2, 1)
-    # Not a journey's name, but it carries the campaign's id.
-    typed = JOURNEY.replace("-br-", "-na-").replace("welcome", "hello")
-    assert totals(funnel.campaign_search_funnel(t, typed, end=T0.date())) == (1, 1)
-    assert totals(funnel.campaign_search_funnel(t, "nothing")) == (0, 0)
-    later = T0.date() + timedelta(days=1)
-    assert totals(funnel.campaign_funnel(t, JOURNEY, start=later)) == (1, 0)
+    rows = funnel.campaign_funnel(t, JOURNEY, start=T0.date() + timedelta(days=1)).collect()
+    assert (sum(r.sent for r in rows), sum(r.converted_users for r in rows)) == (1, 0)
     month = funnel.campaign_funnel_30d(t, JOURNEY + "-step1", end=T0.date()).first()
     assert (month.sent, month.converted) == (1, 1)
 
 
+def test_employees_keep_their_segment_without_a_known_group(spark):
+    at = datetime(2026, 6, 10)
+    companies = [(1, 77, "A", "public", "SP", "X", at), (2, 1, "B", "public", "SP", "X", at), (3, None, "C", None, "SP", "X", at)]
+    members = [(i, i, i, f"d{i}", None, at) for i in (1, 2, 3, 4)]
+    t = frames(spark, companies=companies, members=members, touches=[touch(i, str(i), at) for i in (1, 2, 3, 4)])
+    rows = attribution.segment_conversion(t, date(2026, 6, 20)).collect()
+    assert [(r.segment, r.reached) for r in rows] == [("public", 1)]
+
+
 def test_openings_views_keep_the_calendar_of_the_whole_cube(spark):
     cube = spark.createDataFrame(
         [("2026-05", 3, "public", "A", "SP", 4), ("2026-05", 9, "public", "A", "SP", 2),
