@@ -92,7 +92,7 @@ def with_text_column(df: DataFrame, name: str, kind: str, of_text: Callable[[byt
             kept = kept or pa.array([None], kind_of[kind]).type
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in rest] + [pa.array(values, kept)], [*rest, name])
 
-    kind_of = {"long": pa.int64(), "double": pa.float64(), "array<double>": pa.list_(pa.float64())}
+    kind_of = {"long": pa.int64(), "double": pa.float64(), "array<double>": pa.list_(pa.float64()), "array<long>": pa.list_(pa.int64())}
     return df.select(*rest, "text").mapInArrow(compute, out)
 
 

@@ -33,19 +33,23 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PIECES, mergeable_ranks=merges, special_tokens={})
 
 
-def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with ``text`` replaced by ``n_tokens``; null and empty texts have none.
+def count_tokens(docs: DataFrame, vocabularies: list[str]) -> DataFrame:
+    """``docs`` with ``text`` replaced by ``counts``: its tokens under each vocabulary; null and empty texts have none.
 
-    ``vocabulary`` is a file of byte-pair ranks on the driver (about a
-    megabyte); its content is sent to the executors, which need no copy.
+    ``vocabularies`` are files of byte-pair ranks on the driver (about a
+    megabyte each); their content is sent to the executors, which need no copy.
     """
-    with open(vocabulary, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    files = []
+    for vocabulary in vocabularies:
+        with open(vocabulary, "rb") as file:
+            files.append(file.read())
+    sent = docs.sparkSession.sparkContext.broadcast(files)
 
-    def count(text: bytes) -> int:
-        return len(_encoding(ranks.value).encode_ordinary(text.decode("utf-8", "replace")))
+    def count(text: bytes) -> list[int]:
+        words = text.decode("utf-8", "replace")
+        return [len(_encoding(ranks).encode_ordinary(words)) for ranks in sent.value]
 
-    return with_text_column(docs, "n_tokens", "long", count)
+    return with_text_column(docs, "counts", "array<long>", count)
 
 
 def signed_changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
@@ -66,8 +70,9 @@ class TokenLedger:
     """Committed batches under one folder; the totals are the sum over all of them.
 
     A batch's changes are written to a folder of their own. Then a small
-    file under the batch's id names that folder, which is the commit: it can
-    be made only once, and changes without one are never read.
+    file names that folder. It is written in full under another name before
+    it gets the batch's id, which is the commit: that can be done only once,
+    and changes without one are never read.
     """
 
     SCHEMA = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
@@ -89,14 +94,18 @@ class TokenLedger:
         data = f"{batch}-{uuid.uuid4().hex}"
         net = changes.groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
         net.filter("n_docs != 0 OR n_tokens != 0").write.parquet(f"{self.folder}/changes/{data}")
+        _, draft = self._path(f"drafts/{data}")
+        out = files.create(draft, False)
+        out.write(bytearray(data.encode()))
+        out.close()
+        files.mkdirs(marker.getParent())
+        context = self.spark._jvm.org.apache.hadoop.fs.FileContext.getFileContext(marker.toUri(), self.spark._jsc.hadoopConfiguration())
         try:
-            out = files.create(marker, False)
+            context.rename(draft, marker, self.spark.sparkContext._gateway.new_array(self.spark._jvm.org.apache.hadoop.fs.Options.Rename, 0))
         except Py4JJavaError:
             if files.exists(marker):  # another writer committed the batch meanwhile
                 return False
             raise
-        out.write(bytearray(data.encode()))
-        out.close()
         return True
 
     def totals(self) -> DataFrame:
@@ -115,15 +124,19 @@ def token_totals(
 ) -> DataFrame:
     """Loads ``docs``, withdraws the toxic ones and recounts those of poor quality with another vocabulary."""
     first, second = (os.path.basename(v).split(".")[0] for v in (vocabulary, second_vocabulary))
-    columns = docs.select("doc_id", "source", "lang", "text")
-    counted = staged(count_tokens(columns, vocabulary).withColumn("tokenizer", F.lit(first)), "token-counts")
+    counts = staged(count_tokens(docs.select("doc_id", "source", "lang", "text"), [vocabulary, second_vocabulary]), "token-counts")
+
+    def under(number: int, name: str) -> DataFrame:
+        return counts.withColumn("n_tokens", F.col("counts")[number]).withColumn("tokenizer", F.lit(name))
+
+    counted, recounted = under(0, first), under(1, second)
     ledger.commit("load", signed_changes(None, counted))
     toxic = labels.filter("toxic = 1").select("doc_id").distinct()
     ledger.commit("withdraw", signed_changes(counted.join(toxic, "doc_id", "left_semi"), None))
     poor = labels.filter("quality = 0 AND coalesce(toxic, 0) != 1").select("doc_id").distinct()
-    recounted = count_tokens(columns.join(poor, "doc_id", "left_semi"), second_vocabulary)
-    old = counted.join(poor, "doc_id", "left_semi")
-    ledger.commit("recount", signed_changes(old, recounted.withColumn("tokenizer", F.lit(second))))
+    poor = poor.join(toxic, "doc_id", "left_anti")  # repeated labels may say both
+    before, after = (rows.join(poor, "doc_id", "left_semi") for rows in (counted, recounted))
+    ledger.commit("recount", signed_changes(before, after))
     return ledger.totals()
 
 

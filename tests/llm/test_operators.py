@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import os
 import random
 import re
 import zlib
@@ -392,6 +393,42 @@ def test_ledger_commits_each_batch_once(spark, tmp_path):
     assert sorted(map(tuple, ledger.totals().collect())) == [("a", "en", "v1", 1, 7), ("a", "en", "v2", 1, 6)]
 
 
+def test_a_commit_that_was_cut_off_is_made_again(spark, tmp_path, monkeypatch):
+    ledger = token_rollups.TokenLedger(spark, str(tmp_path / "ledger"))
+    docs = spark.createDataFrame([("a", "en", "v1", 5)], "source string, lang string, tokenizer string, n_tokens long")
+    path, calls = ledger._path, []
+
+    def cut_off(name):
+        calls.append(name)
+        if name.startswith("drafts/"):
+            raise KeyboardInterrupt
+        return path(name)
+
+    monkeypatch.setattr(ledger, "_path", cut_off)
+    with pytest.raises(KeyboardInterrupt):
+        ledger.commit("load", token_rollups.signed_changes(None, docs))
+    monkeypatch.undo()
+    assert ledger.totals().count() == 0
+    assert ledger.commit("load", token_rollups.signed_changes(None, docs))
+    assert [tuple(r) for r in ledger.totals().collect()] == [("a", "en", "v1", 1, 5)]
+
+
+def test_tokens_are_counted_per_group(spark, folder):
+    """Every text counted by itself with each vocabulary."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")]
+    first, second = (token_rollups._encoding(open(f, "rb").read()) for f in files)
+    labels = {i: (i % 2, 0 if i % 5 else 1) for i, _, _ in DOCUMENTS[::2]}
+    expected = defaultdict(lambda: [0, 0])
+    for i, text, source in DOCUMENTS:
+        quality, toxic = labels.get(i, (1, 0))
+        if not toxic:
+            name, encoding = ("byte_bpe_50k", first) if quality else ("byte_bpe_multi_50k", second)
+            expected[source, "en", name][0] += 1
+            expected[source, "en", name][1] += len(encoding.encode_ordinary(text or ""))
+    rows = token_rollups.token_totals_job(spark, folder).collect()
+    assert {(r.source, r.lang, r.tokenizer): [r.n_docs, r.n_tokens] for r in rows} == expected
+
+
 def test_token_totals_add_up(spark, folder):
     assert sum(r.n_docs for r in token_rollups.token_totals_job(spark, folder).collect()) == len(TEXTS) - sum(
         1 for i, _, _ in DOCUMENTS[::2] if i % 5 == 0
