@@ -140,6 +140,14 @@ class ReportDates:
     multi_activities: int = 5
     top_employers: int = 4
     trend_months: int = 6
+    # People are counted for spans that end on each of these days.
+    counts_from: date = date(2025, 1, 1)
+    counts_to: date = date(2026, 6, 30)
+    count_spans: tuple[int, ...] = (1, 7, 30, 90)
+    # The month whose advances are predicted starts here.
+    propensity_as_of: date = date(2026, 6, 1)
+    # Rows landed from here on are late for the stored attribution.
+    late_from: datetime = datetime(2026, 6, 1)
 
 
 @dataclass(frozen=True)

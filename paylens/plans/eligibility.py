@@ -44,7 +44,7 @@ def _month_to_end(as_of: date) -> Column:
     return time_range("created_at", month_start(as_of), as_of + timedelta(days=1))
 
 
-def _employed_members(t: Tables) -> DataFrame:
+def employed_members(t: Tables) -> DataFrame:
     """Active employments whose company exists, with their limit flag."""
     companies = t.companies.select("company_id").distinct()
     active = active_members(t.members).join(companies, "company_id", "left_semi")
@@ -57,7 +57,7 @@ def eligibility_funnel(t: Tables, as_of: date) -> DataFrame:
     A user with two jobs can be both with and without a limit. Transacting
     counts every user with a paid advance this month, employee or not.
     """
-    base = _employed_members(t).filter(F.col("user_id").isNotNull())
+    base = employed_members(t).filter(F.col("user_id").isNotNull())
     per_user = base.groupBy("user_id").agg(
         F.max("has_limit").alias("lim"), F.max(~F.col("has_limit")).alias("nolim")
     ).withColumn("member", F.lit(True))
@@ -105,7 +105,7 @@ def latest_account_per_document(t: Tables) -> DataFrame:
 
 def eligibility_by_segment(t: Tables, as_of: date) -> DataFrame:
     """Per segment: employees, account holders, limit split, activity by limit, transacting."""
-    members = with_segment(_employed_members(t), t, "member")
+    members = with_segment(employed_members(t), t, "member")
     per_doc = members.groupBy("segment", "document").agg(F.max("has_limit").alias("lim"))
     per_doc = per_doc.join(latest_account_per_document(t), "document", "left")
     per_doc = per_doc.join(activity_snapshot(t, as_of).select("user_id", "mau_any"), "user_id", "left")
