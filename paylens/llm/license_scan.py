@@ -6,6 +6,7 @@ Everything here is built from DataFrame functions.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,9 @@ NAMES = {
     "LGPL-2.0-or-later": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License", "GNU AGPL v3", "AGPLv3", "AGPL-3.0"],
     "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", "BSD-3-Clause"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License", "BSD-2-Clause"],
+    "ISC": ["ISC License", "ISC"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -59,14 +63,18 @@ not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.
 TEXTS = Path(__file__).with_name("licence_texts")
 #: Lines that hold a licence's title only: one file may hold several licences.
 TITLE = (
-    r"(?im)^(?=[ \t#*/]*(?:the )?(?:mit|apache|mozilla public|bsd 3-clause|gnu (?:lesser |affero )?general public) license"
+    r"(?im)^(?=[ \t#*/]*(?:the )?(?:mit|apache|mozilla public|bsd [23]-clause|isc|gnu (?:lesser |affero )?general public) license"
     r"(?:,? *(?:version|v\.?)? *[\d.]+| *\(mit\))?[ \t\r]*$)"
 )
-STATEMENT = r"(?i)\b(licen[cs]ed?|copyright|spdx|cc0|cc[ -]by|creative commons|[al]?gpl(v?\d.*)?|redistribution|public domain)\b"
+STATEMENT = r"(?i)\b((?:un)?licen[cs]ed?|copyright|spdx|cc0|cc[ -]by|creative commons|[al]?gpl(v?\d.*)?|redistribution|public domain)\b"
 #: Every statement has one of these; texts without any needn't be cut into lines.
 STATEMENT_WORDS = ("licen", "copyright", "spdx", "cc0", "cc by", "cc-by", "creative commons", "gpl", "redistribution", "public domain")
+#: A line that names licences by their identifiers, several of them joined by AND or OR.
+SPDX = r"(?i)^.*spdx-license-identifier:"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.\w+)?$"
 MIN_SIMILARITY = 0.5
+#: Rarity of a term that no template has.
+COMMON_TERM = 0.5
 
 
 def _terms(text: Column) -> Column:
@@ -79,37 +87,82 @@ def _terms(text: Column) -> Column:
     return F.zip_with(before_last, F.slice(words, 2, 1 << 30), lambda w, after: F.concat_ws(" ", w, after))
 
 
-def _vectors(texts: DataFrame, key: str, idf: DataFrame) -> DataFrame:
-    """Sparse TF-IDF vectors of length one: ``key``, ``term``, ``weight``."""
-    terms = texts.select(key, F.explode("terms").alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
-    # A term that no template has counts as a common one: names and years say little.
-    terms = terms.join(idf, "term", "left").withColumn("weight", (1 + F.log("n")) * F.coalesce("idf", F.lit(0.5)))
-    norms = terms.groupBy(key).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    return terms.join(norms, key).select(key, "term", (F.col("weight") / F.col("norm")).alias("weight"))
+def _once(value: Column, of: Callable[[Column], Column]) -> Column:
+    """``of(value)``, with ``value`` computed once, however often ``of`` names it."""
+    return F.transform(F.array(value), of)[0]
+
+
+def _weighted(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``entries``: the different terms of ``text`` and their weights before rarity counts (``tf``)."""
+
+    def entries(terms: Column) -> Column:
+        # Among the sorted terms, each one's number is the distance from its first place to that of the next.
+        places = F.when(F.size(terms) > 0, F.sequence(F.lit(1), F.size(terms))).otherwise(F.expr("CAST(array() AS array<int>)"))
+        firsts = F.filter(places, lambda i: (i == 1) | (F.get(terms, i - 1) != F.get(terms, i - 2)))
+
+        def weigh(firsts: Column) -> Column:
+            after = F.concat(F.slice(firsts, 2, 1 << 30), F.array(F.size(terms) + 1))
+            tf = lambda i, end: F.struct(F.get(terms, i - 1).alias("term"), (1 + F.log((end - i).cast("double"))).alias("tf"))
+            return F.zip_with(firsts, F.slice(after, F.lit(1), F.size(firsts)), tf)
+
+        return _once(firsts, weigh)
+
+    return texts.withColumn("entries", _once(F.array_sort(_terms(F.col("text"))), entries)).drop("text")
 
 
 def most_similar(texts: DataFrame, key: str, templates: dict[str, list[str]]) -> DataFrame:
     """The most similar licence of each ``text``, by cosine of TF-IDF vectors; ``key`` tells the texts apart.
 
     A licence is as similar as the best of its templates. Terms are weighed
-    by their rarity among the licences. Texts less similar than
+    by their rarity among the licences; one that no template has counts as a
+    common one: names and years say little. Texts less similar than
     ``MIN_SIMILARITY`` to all of them are left out; of equally similar
     licences the first by name counts.
+
+    A text's own terms are weighed within its row. Only those that a
+    template has leave it, added up per template before they are shuffled.
     """
     spark = texts.sparkSession
     rows = [(i, licence, text) for i, (licence, text) in enumerate((k, t) for k in sorted(templates) for t in templates[k])]
-    known = spark.createDataFrame(rows, "template int, licence string, text string").withColumn("terms", _terms(F.col("text")))
+    known = _weighted(spark.createDataFrame(rows, "template int, licence string, text string"))
+    known = known.select("template", "licence", F.explode("entries").alias("e")).select("template", "licence", "e.term", "e.tf")
     size = float(len(templates))
-    found = known.select("licence", F.explode("terms").alias("term")).distinct()
-    idf = found.groupBy("term").agg((F.log((size + 1) / (F.count("*") + 0.5))).alias("idf"))
-    ours = _vectors(known, "template", idf).withColumnRenamed("weight", "own")
-    theirs = _vectors(texts.select(key, _terms(F.col("text")).alias("terms")), key, idf)
-    cosine = theirs.join(F.broadcast(ours), "term").groupBy(key, "template")
-    cosine = cosine.agg(F.sum(F.col("weight") * F.col("own")).alias("sim")).filter(F.col("sim") >= MIN_SIMILARITY)
-    best = cosine.join(F.broadcast(known.select("template", "licence")), "template").groupBy(key)
-    return best.agg(F.min(F.struct(-F.round("sim", 9), F.col("licence"))).alias("b")).select(
-        key, F.col("b.licence").alias("licence"), (-F.col("b.col1")).alias("similarity")
+    idf = known.groupBy("term").agg(F.log((size + 1) / (F.countDistinct("licence") + 0.5)).alias("idf"))
+    known = known.join(idf, "term").withColumn("weight", F.col("tf") * F.col("idf"))
+    norms = known.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    own = F.struct("template", "licence", (F.col("weight") / F.col("norm")).alias("own"))
+    known = known.join(norms, "template").groupBy("term").agg(F.first("idf").alias("idf"), F.collect_list(own).alias("templates"))
+
+    common = F.lit(COMMON_TERM * COMMON_TERM)
+    square = lambda total, e: total + common * e["tf"] * e["tf"]
+    found = _weighted(texts.select(key, "text")).withColumn("square", F.aggregate("entries", F.lit(0.0), square))
+    met = found.select(key, "square", F.explode("entries").alias("e")).select(key, "square", "e.term", "e.tf")
+    met = met.join(F.broadcast(known), "term")
+    # What the known terms add to the text's squared length goes along as a template without a licence.
+    length = F.struct(F.lit(-1).alias("template"), F.lit(None).cast("string").alias("licence"), F.lit(0.0).alias("own"))
+    met = met.select(key, "square", "tf", "idf", F.explode(F.concat("templates", F.array(length))).alias("t"))
+    part = F.when(F.col("t.template") < 0, F.col("tf") * F.col("tf") * (F.col("idf") * F.col("idf") - common)).otherwise(
+        F.col("tf") * F.col("idf") * F.col("t.own")
+    )
+    sums = met.groupBy(key, "square", "t.template", "t.licence").agg(F.sum(part).alias("sum"))
+    per_text = sums.groupBy(key).agg(
+        (F.max("square") + F.max(F.when(F.col("template") < 0, F.col("sum")))).alias("square"),
+        F.collect_list(F.when(F.col("template") >= 0, F.struct("sum", "licence"))).alias("sums"),
     )
+    near = F.transform("sums", lambda s: F.struct((-F.round(s["sum"] / F.sqrt("square"), 9)).alias("d"), s["licence"].alias("licence")))
+    best = per_text.select(key, F.array_min(near).alias("b")).filter(F.col("b.d") <= -MIN_SIMILARITY)
+    return best.select(key, F.col("b.licence").alias("licence"), (-F.col("b.d")).alias("similarity"))
+
+
+def _single(lines: Column) -> Column:
+    """``lines`` with an SPDX expression of several licences cut into a line for each of them."""
+
+    def cut(line: Column) -> Column:
+        names = F.split(F.regexp_replace(F.regexp_replace(line, SPDX, ""), r"[()]|(?i)\bWITH\s+\S+", " "), r"(?i)\s(?:AND|OR)\s")
+        each = F.transform(names, lambda name: F.concat(F.lit("SPDX-License-Identifier: "), F.trim(name)))
+        return F.when(line.rlike(SPDX), each).otherwise(F.array(line))
+
+    return F.flatten(F.transform(lines, cut))
 
 
 def match_statements(statements: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
@@ -177,7 +230,7 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES)
     # The lines of a notice that was recognised may name other licences in passing.
     known = noticed.select("path", F.lit(True).alias("known")).distinct()
     outside = F.filter("lines", lambda line: F.col("known").isNull() | ~F.contains("notice", line))
-    other = stated.join(known, "path", "left").select("path", F.explode(outside).alias("statement"))
+    other = stated.join(known, "path", "left").select("path", F.explode(_single(outside)).alias("statement"))
     own = other.join(match_statements(other, templates), "statement").select("path", "licence").union(noticed)
     own = own.groupBy("path").agg(F.array_sort(F.collect_set("licence")).alias("licences"))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")

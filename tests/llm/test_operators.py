@@ -485,11 +485,49 @@ def test_common_licence_statements(licence_of):
         "Distributed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
         "Creative Commons Attribution 4.0 International Public License": "CC-BY-4.0",
         "Licensed under the GPLv3": "GPL-3.0",
+        "BSD 2-Clause License": "BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+        "ISC License": "ISC",
+        "SPDX-License-Identifier: ISC": "ISC",
+        "This is free and unencumbered software under the Unlicense": "Unlicense",
     }
     others = ["Copyright MIT 2020", "The software was licensed to MIT", "Show your licence, version 2 of the form, on page 3"]
     assert licence_of([*stated, *others]) == stated
 
 
+def test_every_licence_of_an_expression_counts(spark):
+    # Made-up files.
+    rows = [("a.c", "// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;"), ("b.c", "/* c */\n# spdx-license-identifier: (BSD-2-Clause and ISC)"),
+            ("c.c", "// SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note"), ("d.c", ""), ("e.c", "word " * 300_000 + "\nMIT License")]
+    found = {r.path: r.licences for r in license_scan.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {"a.c": ["Apache-2.0", "MIT"], "b.c": ["BSD-2-Clause", "ISC"], "c.c": ["GPL-2.0"], "d.c": None, "e.c": ["MIT"]}
+    assert license_scan.scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_similarity_is_the_cosine_of_weighted_terms(spark):
+    templates = {"A": ["one two three", "two three four five"], "B": ["three four", "one two one two one"]}
+    texts = ["one two three", "one two one two six", "four five six seven three four", "one", ""]
+
+    def vector(text):
+        words = text.split()
+        counts = Counter(zip(words, words[1:]))
+        holding = {t: sum(any(t in zip(w, w[1:]) for w in map(str.split, ts)) for ts in templates.values()) for t in counts}
+        return {t: (1 + math.log(n)) * (math.log(3 / (holding[t] + 0.5)) if holding[t] else 0.5) for t, n in counts.items()}
+
+    def cosine(a, b):
+        return sum(w * b.get(t, 0) for t, w in a.items()) / math.sqrt(sum(w * w for w in a.values()) * sum(w * w for w in b.values()))
+
+    expected = {}
+    for text in texts:
+        if vector(text):
+            least, name = min((-round(cosine(vector(text), vector(t)), 9), name) for name, ts in templates.items() for t in ts)
+            if least <= -license_scan.MIN_SIMILARITY:
+                expected[text] = (name, pytest.approx(-least))
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").selectExpr("text", "text AS id")
+    assert {r.id: (r.licence, r.similarity) for r in license_scan.most_similar(frame, "id", templates).collect()} == expected
+    assert len(expected) == 2
+
+
 def test_licence_texts_and_headers(spark):
     # Made-up files around real licence texts.
     text = {path.stem: path.read_text() for path in license_scan.TEXTS.glob("*.txt")}
