@@ -67,6 +67,8 @@ RECENCY_BUCKETS = Buckets(
     (30, 60, 90, 180, 365), ("0-30", "31-60", "61-90", "91-180", "181-365", "366+"), True
 )
 
+#: Status of an advance that was paid out; case matters.
+PAID_STATUS = "FINISH"
 PAYOUT_DESTINATIONS: tuple[str, ...] = ("WALLETS", "PIX", "BENEFITS", "INSS_CARD")
 
 

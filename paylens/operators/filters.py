@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylens.config import PAID_STATUS
 from paylens.functions.columns import in_campaign_scope, recipient_id
+from paylens.sources.first_times import paid_minimums, stored_first_times
 from paylens.sources.tables import Tables
 
-PAID_STATUS = "FINISH"
 ADVANCE_COLUMNS = ("txn_id", "user_id", "company_id", "created_at", "amount", "destination")
 
 
@@ -35,17 +36,17 @@ def paid_advances(t: Tables, where: Column | None = None,
 def first_paid_time(t: Tables) -> DataFrame:
     """``(user_id, first_at)``: each user's first paid advance over all history.
 
-    Taken from the maintained table given to ``Tables.use_first_times``
-    when there is one; otherwise aggregated here. ``min`` is insensitive
-    to repeated rows, so no de-duplication is needed and the aggregate
-    combines map-side before the shuffle.
+    Taken from the table given to ``Tables.use_first_times``, else from the
+    maintained one where it holds exactly the folder's present files,
+    otherwise aggregated here. ``min`` is insensitive to repeated rows, so
+    no de-duplication is needed and the aggregate combines map-side.
     """
-    return t.memo(
-        "first_paid_time",
-        lambda: t.advances.filter((F.col("status") == F.lit(PAID_STATUS)) & F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.min("created_at").alias("first_at")),
-    )
+
+    def find() -> DataFrame:
+        stored = stored_first_times(t)
+        return paid_minimums(t.advances) if stored is None else stored
+
+    return t.memo("first_paid_time", find)
 
 
 def advance_events(advances: DataFrame) -> DataFrame:

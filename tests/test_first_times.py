@@ -6,7 +6,12 @@ from decimal import Decimal
 from table_rows import data_dir
 from paylens.operators.filters import first_paid_time
 from paylens.plans import scorecard
-from paylens.sources.first_times import current_first_times, first_paid_times_refresh
+from paylens.sources.first_times import (
+    current_first_times,
+    first_paid_times_refresh,
+    first_paid_times_refresh_job,
+    stored_first_times,
+)
 from paylens.sources.tables import SCHEMAS, Tables
 
 DAY1 = datetime(2026, 6, 1, 9, 0)
@@ -65,3 +70,26 @@ def test_reports_read_the_store_with_the_same_results(spark, tmp_path):
     direct = scorecard.mtd_scorecard_deltas(Tables(spark, folder), as_of)
     from_store = scorecard.mtd_scorecard_deltas(Tables(spark, folder).use_first_times(stored), as_of)
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, from_store.collect()))
+
+
+def test_reports_choose_the_store_while_its_files_are_the_folders(spark, tmp_path):
+    folder = str(tmp_path / "tables")
+
+    def check(used):
+        t = Tables(spark, folder)
+        assert (stored_first_times(t) is not None) == used
+        assert as_dict(first_paid_time(t)) == as_dict(first_paid_time(Tables(spark, frames={"advances": t.advances})))
+
+    spark.createDataFrame(FIRST_LOAD, SCHEMAS["advances"]).coalesce(1).write.parquet(f"{folder}/advances.parquet")
+    check(used=False)
+    first_paid_times_refresh_job(spark, folder)
+    check(used=True)
+    spark.createDataFrame(SECOND_LOAD, SCHEMAS["advances"]).coalesce(1).write.mode("append").parquet(f"{folder}/advances.parquet")
+    check(used=False)
+    assert as_dict(first_paid_times_refresh_job(spark, folder)) == {7: datetime(2026, 5, 2), 8: datetime(2026, 6, 4), 9: datetime(2026, 6, 3)}
+    check(used=True)
+    # The files are replaced by others without the late row: a time can only grow by building anew.
+    spark.createDataFrame(FIRST_LOAD, SCHEMAS["advances"]).coalesce(1).write.mode("overwrite").parquet(f"{folder}/advances.parquet")
+    check(used=False)
+    assert as_dict(first_paid_times_refresh_job(spark, folder)) == {7: datetime(2026, 5, 30)}
+    check(used=True)
