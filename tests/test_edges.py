@@ -15,7 +15,7 @@ from paylens.config import FREQUENCY_BUCKETS, RECENCY_BUCKETS, VALUE_BUCKETS, He
 from paylens.functions.columns import bucket_ordinal, campaign_id, recipient_id
 from paylens.functions.periods import mtd_periods
 from paylens.operators.intervals import MICROS_PER_DAY, asof_latest, count_in_range, interval_pairs, micros, time_slice
-from paylens.plans import attribution, funnel, health, openings, scorecard
+from paylens.plans import attribution, funnel, health, openings, returns, scorecard
 from paylens.sources.reports import month_partition_upsert, report_json_scan
 from paylens.sources.tables import SCHEMAS, Tables
 
@@ -382,6 +382,13 @@ def test_employees_keep_their_segment_without_a_known_group(spark):
     assert [(r.segment, r.reached) for r in rows] == [("public", 1)]
 
 
+def test_one_accounts_many_messages_are_banded_by_the_week_before(spark):
+    touches = [touch(i, "7", T0 + timedelta(hours=i)) for i in range(400)] + [touch(900, "7", T0), touch(901, "x", T0)]
+    bands = {r.band: r.messages for r in returns.contact_pressure(frames(spark, touches=touches)).collect()}
+    # Two messages share the first instant; neither counts for the other.
+    assert bands == {"0": 2, "2-3": 2, "4-6": 3, "7-12": 6, "13+": 388}
+
+
 def test_openings_views_keep_the_calendar_of_the_whole_cube(spark):
     cube = spark.createDataFrame(
         [("2026-05", 3, "public", "A", "SP", 4), ("2026-05", 9, "public", "A", "SP", 2),
