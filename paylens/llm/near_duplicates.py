@@ -128,15 +128,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the least ``doc_id``.
 
-    Rows that repeat a ``doc_id`` count as copies and leave one row. Rows
-    without a ``doc_id`` can't be told apart and all stay.
+    Rows are told apart by id and text: where an id is repeated, only rows
+    whose texts are near copies of each other leave one. Rows without a
+    ``doc_id`` can't be told apart and all stay.
     """
     named = docs.filter(F.col("doc_id").isNotNull())
-    groups = near_duplicate_groups(named, shingle_words, max_bits)
-    gone = groups.filter("doc_id > component_id").select("doc_id").distinct()
-    return named.join(gone, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"]).union(
-        docs.filter(F.col("doc_id").isNull())
-    )
+    own = "_" * (1 + max(map(len, docs.columns)))  # no other column's name
+    named = named.withColumn(own, F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text")))
+    groups = near_duplicate_groups(named.select(F.col(own).alias("doc_id"), "text"), shingle_words, max_bits)
+    gone = groups.filter("doc_id > component_id").select(F.col("doc_id").alias(own)).distinct()
+    kept = named.join(gone, own, "left_anti").dropDuplicates([own])
+    return kept.select(*docs.columns).union(docs.filter(F.col("doc_id").isNull()))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -100,8 +100,9 @@ def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     plan = mix_plan(docs, **settings).filter("copies > 0")
     plan = plan.select(F.struct("doc_id", "source").alias("_mixed"), F.sequence(F.lit(1), "copies").alias("_copies"))
     same = docs["doc_id"].eqNullSafe(plan["_mixed.doc_id"]) & docs["source"].eqNullSafe(plan["_mixed.source"])
-    rows = docs.join(plan, same)
-    return rows.select(*[docs[c] for c in docs.columns], F.explode("_copies").alias("_copy")).drop("_copy")
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    rows = docs.join(plan, same).select(doc, F.explode(plan["_copies"]))
+    return rows.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -247,10 +247,11 @@ def test_links_keep_every_group(spark, monkeypatch, crowded, max_bits):
 def test_one_document_of_a_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(60))
     rows = [(4, text, 1), (2, text, 2), (2, text, 2), (9, "something else entirely", 3), (None, text, 4), (None, None, 5)]
+    rows += [(2, "another text under the same id", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, print int")
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["print"] for r in kept.collect()) == [2, 3, 4, 5]
+    assert sorted(r["print"] for r in kept.collect()) == [2, 3, 4, 5, 6]
 
 
 def test_mix_meets_its_targets(spark, folder):
@@ -282,7 +283,7 @@ def test_mix_meets_its_targets(spark, folder):
 
 
 def test_mixed_rows_keep_their_columns(spark, folder):
-    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("copies", F.lit("own"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({name: F.lit("own") for name in ("copies", "_copies", "_copy", "_mixed", "doc")})
     mixed = source_mixing.mix_sources(docs)
     plan = {(r.doc_id): r.copies for r in source_mixing.mix_plan(docs).collect()}
     assert mixed.columns == docs.columns
