@@ -7,8 +7,8 @@ computed exactly over its whole length by the scaled forward recursion.
 
 Frequent words are symbols of the chain. While it is trained, all other
 words share one symbol. Then each of them gets emissions of its own: its
-expected count in each state, summed over the cluster into a table by word
-that is joined to the texts. Add-one smoothing in each state leaves a share
+expected count in each state, summed over the cluster into a table by word.
+Blocks of texts ask it for their words, packed in buckets. Add-one smoothing in each state leaves a share
 for unseen words, so the probabilities of all texts sum to at most one.
 """
 
@@ -34,6 +34,12 @@ SYMBOLS = 16_384
 PIECE = 128
 #: Weight, in words, of the overall frequencies in each state's emissions.
 PRIOR = 2_000.0
+#: Texts are scored in blocks of about so many bytes, which ask for each of their words once.
+BLOCK_BYTES = 24_000_000
+#: Words are summed and looked up in one bucket for every so many tokens.
+BUCKET_TOKENS = 4_000_000
+#: A task sends the state counts of its words at its end, or once it holds so many words.
+HELD_WORDS = 1_000_000
 #: Stands for the end of a text among the 64-bit hashes of words.
 END = 0
 
@@ -103,7 +109,7 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         v = sent.value
         last = len(v.frequencies) - 1
         first = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(slices(batches), first):
+        for block, batch in enumerate(slices(batches, BLOCK_BYTES), first):
             tokens, starts = _tokens(texts_of(batch.column("text")))
             symbols, counts = v.look_up(tokens)
             common, other = counts >= 0, symbols == last
@@ -250,31 +256,97 @@ def _with_own_symbols(symbols: np.ndarray, numbers: np.ndarray, last: int) -> np
     return own
 
 
-def learn_other_words(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame:
-    """``word``, its count ``n`` and ``ratios``: how many times likelier than an unseen word it is in each state.
+def _packed(words: np.ndarray, buckets: int, **values: np.ndarray) -> pa.RecordBatch:
+    """A row a ``bucket`` with the lists of its ``words`` and of their values (flat, where a word has several)."""
+    order = np.argsort(words % buckets, kind="stable")
+    used, starts = np.unique(words[order] % buckets, return_index=True)
+    offsets = np.append(starts, len(order))
 
-    Each state's expected counts of the words are smoothed by one more
-    occurrence of every word, spread over the states like all of them.
+    def lists(column: np.ndarray) -> pa.Array:
+        width = column.shape[1] if column.ndim > 1 else 1
+        return pa.ListArray.from_arrays(pa.array(offsets * width, pa.int32()), pa.array(column[order].reshape(-1)))
+
+    columns = [pa.array(used), *map(lists, (words, *values.values()))]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "words", *values])
+
+
+def _summed(words: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every word once, in order, with the sums of its values."""
+    order = np.argsort(words, kind="stable")
+    starts = np.flatnonzero(np.diff(words[order], prepend=-1))
+    return words[order][starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values)
+
+
+def learn_other_words(encoded: DataFrame, model: HiddenMarkovModel, buckets: int) -> tuple[DataFrame, np.ndarray]:
+    """The expected counts of the words without a symbol, and each state's share of them all.
+
+    The table has a row a ``bucket`` of word hashes: its ``words`` in order,
+    how often each occurs (``n``) and its count in every state (``states``).
     """
     sent, last, states = encoded.sparkSession.sparkContext.broadcast(model), len(model.emits) - 1, len(model.start)
-    names = [f"s{k}" for k in range(states)]
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, states))
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = none
         for batch in batches:
             (symbols, offsets), (others, _) = _flat(batch.column(0)), _flat(batch.column(1))
             words, numbers, n = np.unique(others, return_inverse=True, return_counts=True)
             own, sums = sent.value.with_words(np.ones((len(words), states))), np.zeros((len(words), states))
             for pieces, lengths in _pieces(_with_own_symbols(symbols, numbers, last), offsets):
                 sums += own.expected_counts(pieces, lengths)[2][last + 1 :]
-            columns = [pa.array(words), pa.array(n), *(pa.array(sums[:, k].astype(np.float32)) for k in range(states))]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", *names])
+            held = _summed(*(np.concatenate(pair) for pair in zip(held, (words, n, sums))))
+            if len(held[0]) >= HELD_WORDS:
+                yield _packed(held[0], buckets, n=held[1], states=held[2].astype(np.float32))
+                held = none
+        yield _packed(held[0], buckets, n=held[1], states=held[2].astype(np.float32))
+
+    def add(bucket: pa.Table) -> pa.Table:
+        words, n, sums = (_flat(bucket.column(c).combine_chunks())[0] for c in ("words", "n", "states"))
+        words, n, sums = _summed(words, n, sums.reshape(-1, states).astype(float))
+        row = _packed(words, buckets, n=n, states=sums.astype(np.float32))
+        return pa.Table.from_batches([row]).append_column("totals", pa.array([sums.sum(axis=0)]))
+
+    schema = "bucket long, words array<long>, n array<long>, states array<float>"
+    parts = encoded.select("symbols", "others").mapInArrow(expect, schema)
+    counts = staged(parts.groupBy("bucket").applyInArrow(add, f"{schema}, totals array<double>"), "word-states")
+    totals = np.array([x or 0.0 for x in counts.agg(*[F.sum(F.col("totals")[k]) for k in range(states)]).first()])
+    return counts.drop("totals"), np.maximum(totals / max(totals.sum(), 1.0), 1e-12)
+
+
+def look_up_words(encoded: DataFrame, counts: DataFrame, shares: np.ndarray, buckets: int) -> DataFrame:
+    """For the ``place`` of every block its learned ``words``, their counts ``n`` and ``ratios``.
+
+    A word's ratios say how many times likelier than an unseen word it is in
+    each state. The expected counts are smoothed by one more occurrence of
+    every word, spread over the states like all of them.
+    """
+    answers = pa.schema([("place", pa.int64()), *((c, pa.list_(k)) for c, k in zip(("words", "n", "ratios"), (pa.int64(), pa.int64(), pa.float32())))])
 
-    parts = encoded.select("symbols", "others").mapInArrow(expect, "word long, n long, " + ", ".join(f"{n} float" for n in names))
-    counts = staged(parts.groupBy("word").agg(F.sum("n").alias("n"), *[F.sum(n).cast("float").alias(n) for n in names]), "word-states")
-    totals = np.array([x or 0.0 for x in counts.agg(*[F.sum(n) for n in names]).first()])
-    shares = np.maximum(totals / max(totals.sum(), 1.0), 1e-12).tolist()
-    ratios = [(F.col(n) / share + 1).cast("float") for n, share in zip(names, shares)]
-    return counts.select("word", "n", F.array(*ratios).alias("ratios"))
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks, (others, ends) = batch.column(0).to_numpy(), _flat(batch.column(1))
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
+            for first, stop in zip(edges, edges[1:]):
+                if ends[first] < ends[stop]:
+                    asked = _packed(np.unique(others[ends[first] : ends[stop]]), buckets)
+                    yield asked.append_column("place", pa.array(np.full(asked.num_rows, blocks[first])))
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        if not asked.num_rows or not known.num_rows:
+            return answers.empty_table()
+        words, ends = _flat(asked.column("words").combine_chunks())
+        have, n, states = (_flat(known.column(c).combine_chunks())[0] for c in ("words", "n", "states"))
+        at = np.minimum(np.searchsorted(have, words), len(have) - 1)
+        found = have[at] == words
+        ends, at = np.concatenate([[0], np.cumsum(found)])[ends], at[found]
+        ratios = (states.reshape(len(have), -1)[at] / shares + 1).astype(np.float32)
+        lists = [(ends, have[at]), (ends, n[at]), (ends * len(shares), ratios.reshape(-1))]
+        columns = [pa.ListArray.from_arrays(pa.array(o, pa.int32()), pa.array(v)) for o, v in lists]
+        return pa.Table.from_arrays([asked.column("place"), *columns], schema=answers)
+
+    asked = encoded.select("block", "others").mapInArrow(ask, "bucket long, words array<long>, place long")
+    schema = "place long, words array<long>, n array<long>, ratios array<float>"
+    return asked.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(answer, schema)
 
 
 def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
@@ -289,17 +361,17 @@ def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
     encoded = staged(_encode(docs, v), "encoded-texts")
     trained = train(encoded.filter(may_learn), v)
     model, last = docs.sparkSession.sparkContext.broadcast(trained), len(trained.emits) - 1
-    learned = learn_other_words(encoded.filter(may_learn), trained)
-    needed = encoded.select(F.col("block").alias("place"), F.explode("others").alias("word")).distinct().join(learned, "word")
+    buckets = 1 + (encoded.agg(F.sum("n_tokens")).first()[0] or 0) // BUCKET_TOKENS
+    needed = look_up_words(encoded, *learn_other_words(encoded.filter(may_learn), trained, buckets), buckets)
 
     def forward(texts: pa.Table, known: pa.Table) -> pa.Table:
         (symbols, offsets), (others, ends) = (_flat(texts.column(c).combine_chunks()) for c in ("symbols", "others"))
         words, numbers = np.unique(others, return_inverse=True)
         ratios, counts = np.ones((len(words), len(model.value.start))), np.zeros(len(words))
         if known.num_rows:
-            values = known.column("ratios").combine_chunks().flatten().to_numpy()
-            at = np.searchsorted(words, known.column("word").to_numpy())
-            ratios[at], counts[at] = values.reshape(known.num_rows, -1), known.column("n").to_numpy()
+            found, n, values = (_flat(known.column(c).combine_chunks())[0] for c in ("words", "n", "ratios"))
+            at = np.searchsorted(words, found)
+            ratios[at], counts[at] = values.reshape(len(found), -1), n
         own = model.value.with_words(ratios)
         likelihoods = own.log10_likelihoods(_with_own_symbols(symbols, numbers, last), offsets)
         text, n = np.repeat(np.arange(texts.num_rows), np.diff(ends)), counts[numbers]
