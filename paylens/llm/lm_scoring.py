@@ -156,16 +156,26 @@ class HiddenMarkovModel:
         """The model with further symbols, whose emissions are so many times those of the last one."""
         return HiddenMarkovModel(self.start, self.moves, np.vstack([self.emits, self.emits[-1] * ratios]))
 
-    def expected_counts(self, pieces: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of starts, moves and emissions; ``pieces`` has a column a piece, the longest first."""
+    @cached_property
+    def usual(self) -> np.ndarray:
+        """The share of each state far from the start of a text."""
+        return np.linalg.matrix_power(self.moves, 1024)[0]
+
+    def expected_counts(self, pieces: np.ndarray, lengths: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Baum-Welch counts of starts, moves and emissions; ``pieces`` has a column a piece, the longest first.
+
+        Pieces that open a text begin with the start probabilities and are
+        the only ones to count as starts; the others begin in its middle.
+        """
         (steps, width), states = pieces.shape, len(self.start)
         emits, moves = self.for_training
+        begin = np.where(opens, self.start[:, None], self.usual[:, None])
         active = [int((lengths > t).sum()) for t in range(steps)]
         forward = np.zeros((steps, states, width), np.float32)
         scale = np.ones((steps, width), np.float32)
         for t, n in enumerate(active):
             now = np.take(emits, pieces[t, :n], axis=1)
-            now *= moves @ forward[t - 1, :, :n] if t else self.start[:, None]
+            now *= moves @ forward[t - 1, :, :n] if t else begin[:, :n]
             scale[t, :n] = now.sum(axis=0)
             np.divide(now, scale[t, :n], out=forward[t, :, :n])
         moved = np.zeros((states, states))
@@ -181,7 +191,7 @@ class HiddenMarkovModel:
                 back[:, :n] = moves.T @ ahead
         seen, size = pieces.reshape(-1), len(self.emits)
         emitted = [np.bincount(seen, forward[:, k].reshape(-1), size) for k in range(states)]
-        return forward[0].sum(axis=1, dtype=float), self.moves * moved, np.stack(emitted, axis=1)
+        return forward[0][:, opens].sum(axis=1, dtype=float), self.moves * moved, np.stack(emitted, axis=1)
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each text, all texts a word further at each step."""
@@ -202,8 +212,8 @@ class HiddenMarkovModel:
         return out
 
 
-def _pieces(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Texts cut into pieces of ``PIECE`` words, some thousand pieces at a time."""
+def _pieces(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts cut into pieces of ``PIECE`` words, some thousand at a time: words, lengths, and which open a text."""
     starts = np.concatenate([np.arange(a, b, PIECE) for a, b in zip(offsets, offsets[1:])] or [offsets[:0]])
     ends = np.repeat(offsets[1:], -(-np.diff(offsets) // PIECE))
     lengths = np.minimum(ends - starts, PIECE)
@@ -211,7 +221,7 @@ def _pieces(symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarr
     for i in range(0, len(order), 2000):
         some = order[i : i + 2000]
         at = np.minimum(starts[some] + np.arange(lengths[some[0]])[:, None], len(symbols) - 1)
-        yield symbols[at], lengths[some]
+        yield symbols[at], lengths[some], np.isin(starts[some], offsets)
 
 
 def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -231,8 +241,8 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, roun
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((size + states + 1, states))
             for batch in batches:
-                for pieces, lengths in _pieces(*_flat(batch.column(0))):
-                    start, moved, emitted = sent.value.expected_counts(pieces, lengths)
+                for pieces in _pieces(*_flat(batch.column(0))):
+                    start, moved, emitted = sent.value.expected_counts(*pieces)
                     sums += np.vstack([emitted, moved, start])
             seen = np.flatnonzero(sums.any(axis=1))
             columns = [pa.array(seen), *(pa.array(sums[seen, k]) for k in range(states))]
@@ -292,8 +302,8 @@ def learn_other_words(encoded: DataFrame, model: HiddenMarkovModel, buckets: int
             (symbols, offsets), (others, _) = _flat(batch.column(0)), _flat(batch.column(1))
             words, numbers, n = np.unique(others, return_inverse=True, return_counts=True)
             own, sums = sent.value.with_words(np.ones((len(words), states))), np.zeros((len(words), states))
-            for pieces, lengths in _pieces(_with_own_symbols(symbols, numbers, last), offsets):
-                sums += own.expected_counts(pieces, lengths)[2][last + 1 :]
+            for pieces in _pieces(_with_own_symbols(symbols, numbers, last), offsets):
+                sums += own.expected_counts(*pieces)[2][last + 1 :]
             held = _summed(*(np.concatenate(pair) for pair in zip(held, (words, n, sums))))
             if len(held[0]) >= HELD_WORDS:
                 yield _packed(held[0], buckets, n=held[1], states=held[2].astype(np.float32))

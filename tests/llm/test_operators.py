@@ -355,13 +355,24 @@ def test_forward_recursion_is_exact():
 
     symbols, offsets = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
     assert np.allclose(model.log10_likelihoods(symbols, offsets), [likelihood(t) for t in texts])
-    # Expected counts: one start a piece, one emission a word, one move between neighbours.
-    pieces, lengths = next(lm_scoring._pieces(symbols, offsets))
-    start, moves, emitted = model.expected_counts(pieces, lengths)
+    # Expected counts: one start a text, one emission a word, one move between neighbours.
+    start, moves, emitted = model.expected_counts(*next(lm_scoring._pieces(symbols, offsets)))
     assert np.allclose([start.sum(), emitted.sum(), moves.sum()], [4, 11, 7])
     assert np.allclose(emitted.sum(axis=1), np.bincount(symbols, minlength=5))
 
 
+def test_only_the_first_piece_of_a_text_counts_as_a_start(monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(lm_scoring, "PIECE", 4)
+    model = lm_scoring.HiddenMarkovModel(np.array([1.0, 0.0]), np.full((2, 2), 0.5), np.array([[0.9, 0.1], [0.1, 0.9]]))
+    symbols, offsets = np.array([0, 1, 1, 1, 1, 1, 1, 1, 1, 0]), np.array([0, 9, 10])
+    start, moves, emitted = model.expected_counts(*next(lm_scoring._pieces(symbols, offsets)))
+    assert np.allclose(start, [2, 0]) and np.isclose(emitted.sum(), 10)
+    # The second and third piece begin with symbol 1, which state 1 is likelier to emit.
+    assert emitted[1, 1] > emitted[1, 0]
+
+
 def test_classifier_ranks_held_out_texts(spark, save):
     rng = random.Random(5)
     good = [" ".join(rng.choices(["plain", "words", "of", "some", "story", "here."], k=60)) for _ in range(300)]
