@@ -28,14 +28,16 @@ from paylens.llm.texts import LOWER, read_table, slices, staged, texts_of, word_
 
 STATES = 8
 ROUNDS = 8
-#: Words whose emissions every task holds, by frequency; those of all others are joined.
+#: Words whose emissions every task holds, by frequency (below 65,536); those of all others are looked up.
 SYMBOLS = 16_384
 #: Training reads texts in pieces of so many words, scoring reads them whole.
 PIECE = 128
 #: Weight, in words, of the overall frequencies in each state's emissions.
 PRIOR = 2_000.0
-#: Texts are scored in blocks of about so many bytes, which ask for each of their words once.
+#: Texts are kept in blocks of about so many bytes, which ask for each of their words once.
 BLOCK_BYTES = 24_000_000
+#: Training tasks send counts of the model's size each, so they are few, but read at most about so many tokens.
+TASK_TOKENS = 100_000_000
 #: Words are summed and looked up in one bucket for every so many tokens.
 BUCKET_TOKENS = 4_000_000
 #: A task sends the state counts of its words at its end, or once it holds so many words.
@@ -96,14 +98,27 @@ class Vocabulary:
         return np.where(found, self.symbols[at], len(self.frequencies) - 1), np.where(found, self.counts[at], -1)
 
 
-def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each row of ``doc_id`` and ``text`` as symbols, with sums over its common words and a list of the others.
+def _compressed(texts: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(texts)
+    return sink.getvalue().to_pybytes()
 
-    ``others`` are the words without a symbol of their own. Rows of one
-    ``block`` have a bounded amount of text.
+
+def _texts(packed: pa.Scalar, to_learn: bool = False) -> pa.RecordBatch:
+    """The texts of a block; only those to learn from, if asked."""
+    texts = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+    return texts.filter(texts.column("learns")) if to_learn else texts
+
+
+def _encode(docs: DataFrame, vocabulary: Vocabulary, may_learn: Column) -> DataFrame:
+    """The texts in blocks of a bounded size: ``block``, ``n_tokens``, ``words`` and the packed ``texts``.
+
+    A text has its ``doc_id``, whether the model ``learns`` from it, its
+    ``symbols``, its ``others`` (the words without a symbol of their own, as
+    places in the block's ``words``) and sums over its common words.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    names = ["doc_id", "block", "symbols", "others", "n_tokens", "n_common", "logs"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = sent.value
@@ -113,25 +128,23 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             tokens, starts = _tokens(texts_of(batch.column("text")))
             symbols, counts = v.look_up(tokens)
             common, other = counts >= 0, symbols == last
-            logs = np.log10(np.maximum(counts, 0) + 1.0)
-
-            def sums(values: np.ndarray) -> pa.Array:
-                return pa.array(np.add.reduceat(values, starts[:-1]))
-
+            words, numbers = np.unique(tokens[other], return_inverse=True)
             other_starts = np.concatenate([[0], np.cumsum(other)])[starts]
-            columns = [
-                pa.array(np.full(len(starts) - 1, block)),
-                pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(symbols, pa.int32())),
-                pa.ListArray.from_arrays(pa.array(other_starts, pa.int32()), pa.array(tokens[other])),
-                pa.array(np.diff(starts)),
-                sums(common.astype(np.int64)),
-                sums(logs),
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
-
-    kinds = "long", "array<int>", "array<long>", "long", "long", "double"
-    schema = docs.select("doc_id", *[F.lit(None).cast(k).alias(n) for n, k in zip(names[1:], kinds)]).schema
-    return docs.select("doc_id", "text").mapInArrow(encode, schema)
+            columns = {
+                "doc_id": batch.column("doc_id"),
+                "learns": batch.column("learns"),
+                "symbols": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(symbols.astype(np.uint16))),
+                "others": pa.ListArray.from_arrays(pa.array(other_starts, pa.int32()), pa.array(numbers.astype(np.int32))),
+                "n_tokens": pa.array(np.diff(starts)),
+                "n_common": pa.array(np.add.reduceat(common.astype(np.int64), starts[:-1])),
+                "logs": pa.array(np.add.reduceat(np.log10(np.maximum(counts, 0) + 1.0), starts[:-1])),
+            }
+            texts = _compressed(pa.RecordBatch.from_pydict(columns))
+            row = {"block": [block], "n_tokens": [len(tokens)], "words": pa.array([words], pa.list_(pa.int64())), "texts": [texts]}
+            yield pa.RecordBatch.from_pydict(row)
+
+    learns = F.coalesce(may_learn, F.lit(False)).alias("learns")
+    return docs.select("doc_id", "text", learns).mapInArrow(encode, "block long, n_tokens long, words array<long>, texts binary")
 
 
 @dataclass
@@ -161,11 +174,11 @@ class HiddenMarkovModel:
         """The share of each state far from the start of a text."""
         return np.linalg.matrix_power(self.moves, 1024)[0]
 
-    def expected_counts(self, pieces: np.ndarray, lengths: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Baum-Welch counts of starts, moves and emissions; ``pieces`` has a column a piece, the longest first.
+    def state_probabilities(self, pieces: np.ndarray, lengths: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How likely each state is at each word (word, state, piece; 0 after a piece's end), and sums for the moves.
 
-        Pieces that open a text begin with the start probabilities and are
-        the only ones to count as starts; the others begin in its middle.
+        ``pieces`` has a column a piece, the longest first. Those that open a
+        text begin with the start probabilities, the others in its middle.
         """
         (steps, width), states = pieces.shape, len(self.start)
         emits, moves = self.for_training
@@ -189,9 +202,14 @@ class HiddenMarkovModel:
             forward[t, :, :n] *= back[:, :n]  # now the probability of each state at this word
             if t:
                 back[:, :n] = moves.T @ ahead
+        return forward, moved
+
+    def expected_counts(self, pieces: np.ndarray, lengths: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Baum-Welch counts of starts (of texts, not of pieces), moves and emissions."""
+        likely, moved = self.state_probabilities(pieces, lengths, opens)
         seen, size = pieces.reshape(-1), len(self.emits)
-        emitted = [np.bincount(seen, forward[:, k].reshape(-1), size) for k in range(states)]
-        return forward[0][:, opens].sum(axis=1, dtype=float), self.moves * moved, np.stack(emitted, axis=1)
+        emitted = [np.bincount(seen, likely[:, k].reshape(-1), size) for k in range(len(self.start))]
+        return likely[0][:, opens].sum(axis=1, dtype=float), self.moves * moved, np.stack(emitted, axis=1)
 
     def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each text, all texts a word further at each step."""
@@ -230,7 +248,7 @@ def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkovModel:
-    """Baum-Welch over all rows of ``encoded``; every partition sends its summed counts, one row a symbol."""
+    """Baum-Welch over all texts of ``encoded`` to learn from; every partition sends its summed counts, one row a symbol."""
     random, size = np.random.default_rng(11), len(vocabulary.frequencies)
     emits = vocabulary.frequencies[:, None] * random.gamma(1.0, 1.0, (size, states)) + 1e-12
     moves = np.full((states, states), 0.2 / states) + 0.8 * np.eye(states)
@@ -240,8 +258,8 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, roun
 
         def expect(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((size + states + 1, states))
-            for batch in batches:
-                for pieces in _pieces(*_flat(batch.column(0))):
+            for packed in (packed for batch in batches for packed in batch.column(0)):
+                for pieces in _pieces(*_flat(_texts(packed, to_learn=True).column("symbols"))):
                     start, moved, emitted = sent.value.expected_counts(*pieces)
                     sums += np.vstack([emitted, moved, start])
             seen = np.flatnonzero(sums.any(axis=1))
@@ -249,7 +267,7 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, roun
             yield pa.RecordBatch.from_arrays(columns, ["row", *(f"s{k}" for k in range(states))])
 
         schema = "row long, " + ", ".join(f"s{k} double" for k in range(states))
-        parts = encoded.select("symbols").mapInArrow(expect, schema)
+        parts = encoded.select("texts").mapInArrow(expect, schema)
         summed = parts.groupBy("row").agg(*[F.sum(f"s{k}").alias(f"s{k}") for k in range(states)]).toPandas().to_numpy()
         sums = np.zeros((size + states + 1, states))
         sums[summed[:, 0].astype(int)] = summed[:, 1:]
@@ -287,75 +305,86 @@ def _summed(words: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return words[order][starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values)
 
 
+def _as_shares(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """State counts of words that occur ``n`` times as shares in half precision, which Spark carries as short integers."""
+    return (counts / n[:, None]).astype(np.float16).view(np.int16)
+
+
+def _as_counts(shares: np.ndarray, n: np.ndarray) -> np.ndarray:
+    return shares.view(np.float16).reshape(len(n), -1).astype(float) * n[:, None]
+
+
 def learn_other_words(encoded: DataFrame, model: HiddenMarkovModel, buckets: int) -> tuple[DataFrame, np.ndarray]:
     """The expected counts of the words without a symbol, and each state's share of them all.
 
     The table has a row a ``bucket`` of word hashes: its ``words`` in order,
-    how often each occurs (``n``) and its count in every state (``states``).
+    how often each occurs (``n``) and the ``shares`` of its states.
     """
     sent, last, states = encoded.sparkSession.sparkContext.broadcast(model), len(model.emits) - 1, len(model.start)
     none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, states))
 
+    def count(words: np.ndarray, packed: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        texts = _texts(packed, to_learn=True)
+        (symbols, offsets), (numbers, _) = _flat(texts.column("symbols")), _flat(texts.column("others"))
+        places, likely = [numbers[:0]], [np.zeros((states, 0), np.float32)]
+        for pieces, lengths, opens in _pieces(_with_own_symbols(symbols, numbers, last), offsets):
+            at = np.flatnonzero(pieces > last)
+            found, _ = sent.value.state_probabilities(np.minimum(pieces, last), lengths, opens)
+            likely.append(np.stack([found[:, k].reshape(-1)[at] for k in range(states)]))
+            places.append(pieces.reshape(-1)[at] - last - 1)
+        which = np.concatenate(places)
+        sums = np.stack([np.bincount(which, row, len(words)) for row in np.concatenate(likely, axis=1)], axis=1)
+        n = np.bincount(numbers, minlength=len(words))
+        return words[n > 0], n[n > 0], sums[n > 0]
+
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = none
-        for batch in batches:
-            (symbols, offsets), (others, _) = _flat(batch.column(0)), _flat(batch.column(1))
-            words, numbers, n = np.unique(others, return_inverse=True, return_counts=True)
-            own, sums = sent.value.with_words(np.ones((len(words), states))), np.zeros((len(words), states))
-            for pieces in _pieces(_with_own_symbols(symbols, numbers, last), offsets):
-                sums += own.expected_counts(*pieces)[2][last + 1 :]
-            held = _summed(*(np.concatenate(pair) for pair in zip(held, (words, n, sums))))
+        for words, packed in (row for batch in batches for row in zip(*batch.columns)):
+            counted = count(words.values.to_numpy(), packed)
+            held = _summed(*(np.concatenate(pair) for pair in zip(held, counted)))
             if len(held[0]) >= HELD_WORDS:
-                yield _packed(held[0], buckets, n=held[1], states=held[2].astype(np.float32))
+                yield _packed(held[0], buckets, n=held[1], shares=_as_shares(held[2], held[1]))
                 held = none
-        yield _packed(held[0], buckets, n=held[1], states=held[2].astype(np.float32))
+        yield _packed(held[0], buckets, n=held[1], shares=_as_shares(held[2], held[1]))
 
     def add(bucket: pa.Table) -> pa.Table:
-        words, n, sums = (_flat(bucket.column(c).combine_chunks())[0] for c in ("words", "n", "states"))
-        words, n, sums = _summed(words, n, sums.reshape(-1, states).astype(float))
-        row = _packed(words, buckets, n=n, states=sums.astype(np.float32))
+        words, n, shares = (_flat(bucket.column(c).combine_chunks())[0] for c in ("words", "n", "shares"))
+        words, n, sums = _summed(words, n, _as_counts(shares, n))
+        row = _packed(words, buckets, n=n, shares=_as_shares(sums, n))
         return pa.Table.from_batches([row]).append_column("totals", pa.array([sums.sum(axis=0)]))
 
-    schema = "bucket long, words array<long>, n array<long>, states array<float>"
-    parts = encoded.select("symbols", "others").mapInArrow(expect, schema)
+    schema = "bucket long, words array<long>, n array<long>, shares array<short>"
+    parts = encoded.select("words", "texts").mapInArrow(expect, schema)
     counts = staged(parts.groupBy("bucket").applyInArrow(add, f"{schema}, totals array<double>"), "word-states")
     totals = np.array([x or 0.0 for x in counts.agg(*[F.sum(F.col("totals")[k]) for k in range(states)]).first()])
     return counts.drop("totals"), np.maximum(totals / max(totals.sum(), 1.0), 1e-12)
 
 
-def look_up_words(encoded: DataFrame, counts: DataFrame, shares: np.ndarray, buckets: int) -> DataFrame:
-    """For the ``place`` of every block its learned ``words``, their counts ``n`` and ``ratios``.
+def look_up_words(encoded: DataFrame, counts: DataFrame, buckets: int) -> DataFrame:
+    """For each ``place`` (a block) and ``bucket``: ``n`` and ``shares`` of the block's words there, in their order.
 
-    A word's ratios say how many times likelier than an unseen word it is in
-    each state. The expected counts are smoothed by one more occurrence of
-    every word, spread over the states like all of them.
+    Words that weren't learned have 0 in both.
     """
-    answers = pa.schema([("place", pa.int64()), *((c, pa.list_(k)) for c, k in zip(("words", "n", "ratios"), (pa.int64(), pa.int64(), pa.float32())))])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks, (others, ends) = batch.column(0).to_numpy(), _flat(batch.column(1))
-            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-            for first, stop in zip(edges, edges[1:]):
-                if ends[first] < ends[stop]:
-                    asked = _packed(np.unique(others[ends[first] : ends[stop]]), buckets)
-                    yield asked.append_column("place", pa.array(np.full(asked.num_rows, blocks[first])))
+        for block, words in (row for batch in batches for row in zip(*batch.columns)):
+            asked = _packed(words.values.to_numpy(), buckets)
+            yield asked.append_column("place", pa.array([block.as_py()] * asked.num_rows, pa.int64()))
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        if not asked.num_rows or not known.num_rows:
-            return answers.empty_table()
-        words, ends = _flat(asked.column("words").combine_chunks())
-        have, n, states = (_flat(known.column(c).combine_chunks())[0] for c in ("words", "n", "states"))
-        at = np.minimum(np.searchsorted(have, words), len(have) - 1)
-        found = have[at] == words
-        ends, at = np.concatenate([[0], np.cumsum(found)])[ends], at[found]
-        ratios = (states.reshape(len(have), -1)[at] / shares + 1).astype(np.float32)
-        lists = [(ends, have[at]), (ends, n[at]), (ends * len(shares), ratios.reshape(-1))]
+        words, ends = _flat(asked.column("words").combine_chunks()) if asked.num_rows else (np.zeros(0, np.int64), np.zeros(1, int))
+        n, shares = np.zeros(len(words), np.int64), np.zeros((len(words), STATES), np.int16)
+        if known.num_rows:
+            have, counted, parts = (_flat(known.column(c).combine_chunks())[0] for c in ("words", "n", "shares"))
+            at = np.minimum(np.searchsorted(have, words), len(have) - 1)
+            found = have[at] == words
+            n[found], shares[found] = counted[at[found]], parts.reshape(len(have), -1)[at[found]]
+        lists = [(ends, n), (ends * STATES, shares.reshape(-1))]
         columns = [pa.ListArray.from_arrays(pa.array(o, pa.int32()), pa.array(v)) for o, v in lists]
-        return pa.Table.from_arrays([asked.column("place"), *columns], schema=answers)
+        return pa.Table.from_arrays([asked.column("place"), asked.column("bucket"), *columns], ["place", "bucket", "n", "shares"])
 
-    asked = encoded.select("block", "others").mapInArrow(ask, "bucket long, words array<long>, place long")
-    schema = "place long, words array<long>, n array<long>, ratios array<float>"
+    asked = encoded.select("block", "words").mapInArrow(ask, "bucket long, words array<long>, place long")
+    schema = "place long, bucket long, n array<long>, shares array<short>"
     return asked.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(answer, schema)
 
 
@@ -364,24 +393,31 @@ def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
 
     Model and counts come from all rows for which ``may_learn``, a condition
     on ``doc_id``, holds. Null texts are empty ones: their only token is the
-    end. Words are compared by 63-bit hashes.
+    end. Words are compared by 63-bit hashes. Rows that repeat an id are
+    scored, and learned from, each on its own.
+
+    A word without a symbol is so many times likelier than an unseen word in
+    a state as its expected count there, smoothed by one more occurrence of
+    every word, which is spread over the states like all of them.
     """
-    counts = staged(count_tokens_of(docs.filter(may_learn)), "word-counts")
-    v = Vocabulary.of(counts)
-    encoded = staged(_encode(docs, v), "encoded-texts")
-    trained = train(encoded.filter(may_learn), v)
-    model, last = docs.sparkSession.sparkContext.broadcast(trained), len(trained.emits) - 1
-    buckets = 1 + (encoded.agg(F.sum("n_tokens")).first()[0] or 0) // BUCKET_TOKENS
-    needed = look_up_words(encoded, *learn_other_words(encoded.filter(may_learn), trained, buckets), buckets)
-
-    def forward(texts: pa.Table, known: pa.Table) -> pa.Table:
-        (symbols, offsets), (others, ends) = (_flat(texts.column(c).combine_chunks()) for c in ("symbols", "others"))
-        words, numbers = np.unique(others, return_inverse=True)
-        ratios, counts = np.ones((len(words), len(model.value.start))), np.zeros(len(words))
-        if known.num_rows:
-            found, n, values = (_flat(known.column(c).combine_chunks())[0] for c in ("words", "n", "ratios"))
-            at = np.searchsorted(words, found)
-            ratios[at], counts[at] = values.reshape(len(found), -1), n
+    context = docs.sparkSession.sparkContext
+    v = Vocabulary.of(staged(count_tokens_of(docs.filter(may_learn)), "word-counts"))
+    encoded = staged(_encode(docs, v, may_learn), "encoded-texts")
+    tokens = encoded.agg(F.sum("n_tokens")).first()[0] or 0
+    to_learn = encoded.coalesce(max(2 * context.defaultParallelism, tokens // TASK_TOKENS))
+    trained = train(to_learn, v)
+    buckets = 1 + tokens // BUCKET_TOKENS
+    learned, state_shares = learn_other_words(to_learn, trained, buckets)
+    model, last = context.broadcast(trained), len(trained.emits) - 1
+
+    def forward(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, words = _texts(blocks.column("texts")[0]), blocks.column("words")[0].values.to_numpy()
+        (symbols, offsets), (numbers, ends) = _flat(texts.column("symbols")), _flat(texts.column("others"))
+        ratios, counts = np.ones((len(words), len(state_shares))), np.zeros(len(words), np.int64)
+        if len(words):
+            n, shares = (_flat(answers.sort_by("bucket").column(c).combine_chunks())[0] for c in ("n", "shares"))
+            order = np.argsort(words % buckets, kind="stable")
+            counts[order], ratios[order] = n, _as_counts(shares, n) / state_shares + 1
         own = model.value.with_words(ratios)
         likelihoods = own.log10_likelihoods(_with_own_symbols(symbols, numbers, last), offsets)
         text, n = np.repeat(np.arange(texts.num_rows), np.diff(ends)), counts[numbers]
@@ -390,9 +426,10 @@ def score_texts(docs: DataFrame, may_learn: Column) -> DataFrame:
         return pa.Table.from_arrays([*texts.select(columns).columns, *more], [*columns, "chain", "other_logs", "n_seen"])
 
     columns = ["doc_id", "n_tokens", "n_common", "logs"]
-    schema = encoded.select(*columns, F.lit(0.0).alias("chain"), F.lit(0.0).alias("other_logs"), F.lit(0).cast("long").alias("n_seen")).schema
-    texts = encoded.select("block", "symbols", "others", *columns).groupBy("block")
-    chained = texts.cogroup(needed.groupBy("place")).applyInArrow(forward, schema)
+    kinds = {"n_tokens": "long", "n_common": "long", "logs": "double", "chain": "double", "other_logs": "double", "n_seen": "long"}
+    schema = docs.select("doc_id", *[F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()]).schema
+    answers = look_up_words(encoded, learned, buckets).groupBy("place")
+    chained = encoded.select("block", "words", "texts").groupBy("block").cogroup(answers).applyInArrow(forward, schema)
     base = F.col("logs") + F.col("other_logs") - F.col("n_tokens") * float(np.log10(v.total + v.distinct + 1))
     score = F.col("chain") - (F.col("n_tokens") - F.col("n_common")) * float(np.log10(v.other_mass))
     return chained.select(
