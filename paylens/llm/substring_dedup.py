@@ -175,15 +175,35 @@ def _copies(docs: DataFrame) -> DataFrame:
     return later.select("doc_id", F.lit(True).alias("copied")).distinct()
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a number of its own for each ``row``, in the order of ids and then texts (no id: none)."""
+    # Equal rows are told apart by chance, so that one range needn't hold them all.
+    ordered = docs.select("doc_id", "text").orderBy("doc_id", F.md5("text"), F.rand(5))
+    number = F.when(F.col("doc_id").isNotNull(), F.monotonically_increasing_id())
+    return staged(ordered.withColumn("row", number), "numbered-texts")
+
+
 def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document, the words that stand in a ``window`` that a document with a smaller ``doc_id`` has.
 
     Returns ``doc_id``, ``n_words``, ``removed`` (array of word ranges
     ``start``, ``end``, without the end), ``n_removed`` and ``kept_sha256``, the
     checksum of the other words joined by spaces. Windows are judged on the
-    texts as given. Null texts have no words. Rows that repeat a ``doc_id``
-    should be dropped first: they count as one document.
+    texts as given. Null texts have no words. Rows without an id are neither
+    searched nor found. Rows that share an id are documents of their own, one
+    after the other: the second of two equal rows loses what the first keeps.
     """
+    ids = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count()
+    if ids.filter("count > 1").isEmpty():
+        return _passages_by_id(docs, window)
+    rows = _numbered(docs)
+    found = _passages_by_id(rows.select(F.col("row").alias("doc_id"), "text"), window)
+    names = rows.filter("row IS NOT NULL").select("row", F.col("doc_id").alias("id"))
+    return found.join(names, F.col("doc_id") == F.col("row"), "left").select(F.col("id").alias("doc_id"), *found.columns[1:])
+
+
+def _passages_by_id(docs: DataFrame, window: int) -> DataFrame:
+    """``repeated_passages`` of documents with different ids."""
     levels = levels_to(window)
     copies = _copies(docs)
     texts = docs.select("doc_id", "text")

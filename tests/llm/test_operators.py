@@ -125,6 +125,14 @@ def test_passages_with_text_ids_and_without_id(spark):
         assert removed == {"a": 0, "b": 20, "c": 20, None: 0, "d": 0}
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    shared = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, shared), (1, shared), (2, "four words of text"), (2, f"{shared} more"), (None, shared), (None, shared), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = [(r.doc_id or 0, r.n_words, r.n_removed) for r in substring_dedup.repeated_passages(docs).collect()]
+    assert sorted(found) == [(0, 20, 0), (0, 20, 0), (1, 20, 0), (1, 20, 20), (2, 4, 0), (2, 21, 20), (3, 0, 0), (3, 0, 0)]
+
+
 def test_quality_measures_match_brute_force(spark, folder):
     for i, row in by_id(quality_rules.quality_rules_job(spark, folder)).items():
         text, words = TEXTS[i], WORD.findall(TEXTS[i])
