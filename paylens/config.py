@@ -148,6 +148,8 @@ class ReportDates:
     count_spans: tuple[int, ...] = (1, 7, 30, 90)
     # The month whose advances are predicted starts here.
     propensity_as_of: date = date(2026, 6, 1)
+    # Each employer's month is projected from what is known when this day begins.
+    projection_as_of: date = date(2026, 5, 21)
     # Debts are judged after the payroll of this month.
     last_payroll: date = date(2026, 6, 1)
     # Rows landed from here on are late for the stored attribution.
