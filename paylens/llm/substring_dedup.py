@@ -28,6 +28,8 @@ SHORTEST = 6
 #: Windows are matched in this many buckets, and one more for every so many bytes of text.
 BUCKETS = 64
 BUCKET_BYTES = 20_000_000
+#: Compressed texts that are read at once.
+PACKED_BYTES = 3_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -149,10 +151,10 @@ def _short_windows(docs: DataFrame, level: int, levels: list[int]) -> DataFrame:
     schema = docs.select("doc_id", F.lit(None).cast("array<long>").alias("hashes")).schema
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, PACKED_BYTES):
             chosen = []
             before = batch.column("found") if marked else None
-            hashed, starts = word_hashes(texts_of(batch.column("text")))
+            hashed, starts = word_hashes(_unpacked(batch.column("text")))
             for i in range(batch.num_rows):
                 words = hashed[starts[i] : starts[i + 1]]
                 own = _windows(words, levels[level])
@@ -167,6 +169,24 @@ def _short_windows(docs: DataFrame, level: int, levels: list[int]) -> DataFrame:
     return docs.mapInArrow(sample, schema)
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed ``text`` (null where it is empty), for texts that have to travel."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = [zstandard.compress(text, 1) if text else None for text in texts_of(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, docs.select("doc_id", F.lit(None).cast("binary").alias("text")).schema)
+
+
+def _unpacked(column: pa.Array) -> list[bytes]:
+    """The bytes of plain or compressed texts; null counts as an empty text."""
+    if not pa.types.is_binary(column.type):
+        return texts_of(column)
+    return [zstandard.decompress(text) if text else b"" for text in column.to_pylist()]
+
+
 def _copies(docs: DataFrame) -> DataFrame:
     """Documents whose text an earlier one has word for word: ``doc_id`` and a true ``copied``."""
     texts = docs.filter("text IS NOT NULL").select("doc_id", F.unhex(F.md5("text")).alias("digest"))
@@ -206,52 +226,63 @@ def _passages_by_id(docs: DataFrame, window: int) -> DataFrame:
     """``repeated_passages`` of documents with different ids."""
     levels = levels_to(window)
     copies = _copies(docs)
-    texts = docs.select("doc_id", "text")
+    texts, packed = docs.select("doc_id", "text"), _packed(docs)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = BUCKETS + size // BUCKET_BYTES
     for level in range(len(levels) - 1):
         marks = _shared(_short_windows(texts, level, levels), buckets, later_only=False)
-        texts = docs.select("doc_id", "text").join(marks, "doc_id", "left")
-    # A copy of a whole text needs no search: its first occurrence has every window.
-    texts = texts.join(copies, "doc_id", "left")
+        texts = packed.join(marks, "doc_id", "left")
     marked = len(levels) > 1
+    # A copy of a whole text needs no search: its first occurrence has every window.
+    texts = (texts if marked else packed).join(copies, "doc_id", "left")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, PACKED_BYTES):
             before = batch.column("found") if marked else None
-            columns: list[list] = [[], [], [], [], [], []]
-            texts = texts_of(batch.column("text"))
+            columns: list[list] = [[], [], [], [], []]
+            texts = _unpacked(batch.column("text"))
             hashed, begins = word_hashes(texts)
             for i, text in enumerate(texts):
                 words = text.split()
-                starts = windows = np.zeros(0, np.int64)
+                starts = np.zeros(0, np.int64)
                 copied = batch.column("copied")[i].is_valid and len(words) >= window
                 if not copied and (not marked or before[i].is_valid):
                     known = np.array(before[i].as_py(), np.int64) if marked else None
-                    own = hashed[begins[i] : begins[i + 1]]
-                    starts = _candidates(own, len(levels) - 1, levels, known)
-                    windows = _windows(own, window)[starts]
+                    starts = _candidates(hashed[begins[i] : begins[i + 1]], len(levels) - 1, levels, known)
                 whole = hashlib.sha256(b"" if copied else b" ".join(words)).hexdigest()
-                packed = zstandard.compress(text, 1) if len(starts) else None
-                values = len(words), copied, whole, packed, starts, windows
+                searched = batch.column("text")[i].as_py() if len(starts) else None
+                values = len(words), copied, whole, searched, starts
                 for column, value in zip(columns, values):
                     column.append(value)
-            kinds = pa.int64(), pa.bool_(), pa.string(), pa.binary(), pa.list_(pa.int32()), pa.list_(pa.int64())
+            kinds = pa.int64(), pa.bool_(), pa.string(), pa.binary(), pa.list_(pa.int32())
             arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], names)
 
-    names = ["doc_id", "n_words", "copied", "whole", "text", "starts", "hashes"]
-    kinds = "long", "boolean", "string", "binary", "array<int>", "array<long>"
+    names = ["doc_id", "n_words", "copied", "whole", "text", "starts"]
+    kinds = "long", "boolean", "string", "binary", "array<int>"
     schema = docs.select("doc_id", *[F.lit(None).cast(k).alias(n) for n, k in zip(names[1:], kinds)]).schema
     looked = staged(texts.mapInArrow(look, schema), "repeat-candidates")
 
-    later = _shared(looked.select("doc_id", "hashes", "starts"), buckets, later_only=True)
+    def hash_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Hashes don't compress: making them anew is cheaper than keeping them in the written table.
+        for batch in slices(batches, PACKED_BYTES):
+            hashed, begins = word_hashes(_unpacked(batch.column("text")))
+            hashes = [
+                _windows(hashed[begins[i] : begins[i + 1]], window)[starts.values.to_numpy()]
+                for i, starts in enumerate(batch.column("starts"))
+            ]
+            columns = [batch.column("doc_id"), pa.array(hashes, pa.list_(pa.int64())), batch.column("starts")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "hashes", "starts"])
+
+    searched = looked.filter("text IS NOT NULL").select("doc_id", "text", "starts")
+    schema = looked.select("doc_id", F.lit(None).cast("array<long>").alias("hashes"), "starts").schema
+    later = _shared(searched.mapInArrow(hash_again, schema), buckets, later_only=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, PACKED_BYTES):
             removed, digests = [], []
-            for text, found in zip(texts_of(batch.column("text")), batch.column("found")):
-                words, starts = zstandard.decompress(text).split(), np.unique(found.values.to_numpy())
+            for text, found in zip(_unpacked(batch.column("text")), batch.column("found")):
+                words, starts = text.split(), np.unique(found.values.to_numpy())
                 breaks = np.flatnonzero(np.diff(starts) > window) + 1
                 ranges = [(int(run[0]), int(run[-1]) + window) for run in np.split(starts, breaks)]
                 ends = [0, *(place for pair in ranges for place in pair), len(words)]
