@@ -28,6 +28,8 @@ SHORTEST = 6
 #: Windows are matched in this many buckets, and one more for every so many bytes of text.
 BUCKETS = 64
 BUCKET_BYTES = 20_000_000
+#: Window hashes that a task compares with each other at once; doing so takes about ten times the room.
+DEALT_BYTES = 15_000_000
 #: Compressed texts that are read at once.
 PACKED_BYTES = 3_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -93,7 +95,7 @@ def _shared(windows: DataFrame, buckets: int, later_only: bool) -> DataFrame:
     schema = windows.select(F.lit(0).alias("bucket"), F.lit(True).alias("settled"), F.array("doc_id").alias("ids"), *lists).schema
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 30_000_000):
+        for batch in slices(batches, DEALT_BYTES):
             batch = batch.sort_by("doc_id")
             ids = batch.column("doc_id").dictionary_encode()
             lengths = batch.column("hashes").value_lengths().to_numpy()
