@@ -12,14 +12,14 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Links every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.union(edges.select("b", "a"))
     least = both.groupBy("a").agg(F.min("b").alias("low"))
-    moved = both.join(least, "a").filter("b > a")
+    moved = both.join(least.hint("merge"), "a").filter("b > a")
     return moved.select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Links a node and its smaller neighbours to the smallest of them; edges run from larger to smaller."""
     least = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = edges.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(least).filter("a > b").distinct()
 
 
@@ -31,6 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for every node with a link to another one. Stars are contracted in
     turns until nothing moves, which takes about the logarithm of the
     longest chain; each turn's links are written to the shared folder.
+    Joins sort and merge: nothing that grows with the links is broadcast.
     """
     a, b = edges.columns
     now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter("a > b").distinct()

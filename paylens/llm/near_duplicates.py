@@ -87,21 +87,26 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     square. There, two fingerprints within two bits are found by a common
     neighbour one bit from both, and each is linked to the least one around
     that neighbour only (within one bit: to the neighbours that exist).
+
+    Each fingerprint has 64 keys, which Spark's size estimates don't know
+    of. All joins are therefore told to sort and merge, or else a table that
+    looks small would be gathered in the driver to be broadcast.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     keys = _keyed(prints.select("print").distinct(), _blanked_halves)
     sizes = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = staged(keys.join(sizes, "key"), "shared-halves")
+    shared = staged(keys.join(sizes.hint("merge"), "key"), "shared-halves")
     few = shared.filter(F.col("n") <= CROWDED_KEY)
-    pairs = few.select("key", F.col("print").alias("low")).join(few.select("key", F.col("print").alias("high")), "key")
+    highs = few.select("key", F.col("print").alias("high"))
+    pairs = few.select("key", F.col("print").alias("low")).join(highs.hint("merge"), "key")
     crowded = shared.filter(F.col("n") > CROWDED_KEY).select("print").distinct()
     around = _keyed(crowded, _one_bit_neighbours).withColumnRenamed("print", "high")
     if max_bits == 2:
         centres = around.groupBy("key").agg(F.min("high").alias("low"))
     else:
         centres = crowded.select(F.col("print").alias("key"), F.col("print").alias("low"))
-    near = pairs.union(around.join(centres, "key").select("key", "low", "high")).filter("low < high")
+    near = pairs.union(around.join(centres.hint("merge"), "key").select("key", "low", "high")).filter("low < high")
     return near.filter(F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_bits).select("low", "high").distinct()
 
 
@@ -116,13 +121,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     prints = staged(fingerprints(docs, shingle_words), "fingerprints")
     roots = connected_components(link_fingerprints(prints, max_bits))
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    rooted = firsts.join(roots, firsts.print == roots.node, "left").select(
+    rooted = firsts.join(roots.hint("merge"), firsts.print == roots.node, "left").select(
         "print", "first", F.coalesce("root", "print").alias("root")
     )
     ids = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(ids, "root").select("print", "component_id"), "print").select(
-        "doc_id", "print", "component_id"
-    )
+    found = rooted.join(ids.hint("merge"), "root").select("print", "component_id")
+    return prints.join(found.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
