@@ -142,7 +142,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     both = F.struct(F.col("doc_id").alias("id"), F.col(own).alias("text")).alias("doc_id")
     groups = near_duplicate_groups(named.select(both, "text"), shingle_words, max_bits)
     gone = groups.filter("doc_id > component_id").select(F.col("doc_id.id").alias("doc_id"), F.col("doc_id.text").alias(own))
-    kept = named.join(gone.distinct(), ["doc_id", own], "left_anti").dropDuplicates(["doc_id", own])
+    kept = named.join(gone.distinct().hint("merge"), ["doc_id", own], "left_anti").dropDuplicates(["doc_id", own])
     return kept.select(*docs.columns).union(docs.filter(F.col("doc_id").isNull()))
 
 

@@ -35,3 +35,11 @@ def test_groups_are_found_without_broadcasts(spark, monkeypatch):
     plans.append(_plan(groups))
     assert len(plans) > 3 and not [p for p in plans if "Broadcast" in p]
     assert {r.doc_id: r.component_id for r in groups.collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5}
+
+
+def test_copies_are_dropped_without_broadcasts(spark, monkeypatch):
+    plans = _watch(monkeypatch)
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(ROWS, "doc_id long, text string"))
+    plans.append(_plan(kept))
+    assert not [p for p in plans if "Broadcast" in p]
+    assert {r.doc_id for r in kept.collect()} == {1, 3, 4, 5}
