@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from paylens.config import Buckets
-from paylens.functions.columns import bucket_ordinal, day_number
+from paylens.functions.columns import bucket_ordinal, day_number, spread
 from paylens.operators.filters import paid_advances, scope_touches
 from paylens.sources.reports import report_location, stage_table
 from paylens.sources.tables import Tables, open_tables
@@ -53,7 +53,7 @@ def standings(advances: DataFrame, messages: DataFrame, accounts: DataFrame) ->
     )
     changes = changes.unionByName(_steps(messages, (-OUTCOME_DAYS, "messages", one), (0, None, none), (1, "messages", -one)))
     changes = changes.unionByName(_steps(accounts, (1, "accounts", one)))
-    days = changes.groupBy("user_id", "day").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    days = spread(changes, "user_id").groupBy("user_id", "day").agg(*[F.sum(c).alias(c) for c in COUNTS])
     person = Window.partitionBy("user_id").orderBy("day")
     so_far = person.rowsBetween(Window.unboundedPreceding, 0)
     days = days.select("user_id", "day", F.lead("day").over(person).alias("next_day"), *[F.sum(c).over(so_far).alias(c) for c in COUNTS])
@@ -97,7 +97,8 @@ def campaign_lift(t: Tables, work_dir: str) -> DataFrame:
     accounts = accounts.groupBy("user_id").agg(day_number(F.min("opened_at")).alias("day"))
     people = stage_table(standings(advances, touches.select("user_id", "day").distinct(), accounts), work_dir)
     recipients = touches.groupBy("journey_name", "user_id").agg(F.min("day").alias("day"))
-    reached = recipients.join(people.filter("known").select("user_id", "day", "level", "success"), ["user_id", "day"])
+    known = spread(people.filter("known").select("user_id", "day", "level", "success"), "user_id", "day")
+    reached = spread(recipients, "user_id", "day").join(known, ["user_id", "day"])
     reached = reached.groupBy("journey_name", "day", "level").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("success"), 1)).alias("won")
     )
