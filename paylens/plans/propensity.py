@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import flag, recipient_id
+from paylens.functions.columns import flag, recipient_id, spread
 from paylens.functions.periods import add_months
 from paylens.operators.filters import paid_advances
 from paylens.sources.reports import new_version, publish_version, report_json_export, report_location, stage_table
@@ -39,7 +39,7 @@ def monthly_behaviour(t: Tables, before: date) -> DataFrame:
         F.count(F.lit(1)).alias("advances"), F.min("created_at").alias("first"), F.max("created_at").alias("last")
     )
     messages = t.touches.filter(F.col("sent_at") < end).select("touch_id", "sent_at", "is_opened", recipient_id("user_id").alias("user_id"))
-    messages = messages.filter("user_id IS NOT NULL").distinct().groupBy("user_id", F.trunc("sent_at", "month").alias("month")).agg(
+    messages = spread(messages.filter("user_id IS NOT NULL"), "touch_id").distinct().groupBy("user_id", F.trunc("sent_at", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("messages"), F.count(F.when(flag("is_opened"), 1)).alias("opened")
     )
     return advances.unionByName(messages, allowMissingColumns=True)
@@ -51,7 +51,7 @@ def known_at(t: Tables, behaviour: DataFrame, months: list[date]) -> DataFrame:
     Only rows of earlier months count for the features.
     """
     starts = F.array(*[F.lit(m) for m in months])
-    rows = behaviour.withColumn("at", F.explode(F.filter(starts, lambda m: m >= F.col("month"))))
+    rows = spread(behaviour, "user_id").withColumn("at", F.explode(F.filter(starts, lambda m: m >= F.col("month"))))
     age = F.months_between("at", "month")
     past = age > 0
 
