@@ -133,11 +133,12 @@ def _pair_batch(events: str, pairs: str, window: timedelta):
             return of.filter(F.col("kind") == "advance").select(
                 F.col("id").alias("txn_id"), "user_id", F.col("at").alias("created_at"))
 
-        def matched(left: DataFrame, right: DataFrame) -> DataFrame:
-            return interval_pairs(touches(left), advances(right), "user_id", "sent_at", "created_at",
-                                  timedelta(0), window)
+        def matched(sent: DataFrame, paid: DataFrame) -> DataFrame:
+            return interval_pairs(advances(paid), touches(sent), "user_id", "created_at", "sent_at", -window,
+                                  timedelta(0), include_start=True, include_end=False)
 
         found = matched(new, upto).unionByName(matched(before, new))
+        found = found.select("touch_id", "txn_id", "user_id", "sent_at", "created_at")
         _write_batch(found.withColumn("batch", F.lit(batch_id).cast("bigint")), pairs)
 
     return write

@@ -62,6 +62,15 @@ def test_lookback_bounds_and_tie(spark):
     assert [(r.touch_id, r.channel) for r in last] == [(2, "EMAIL")]
 
 
+def test_pairs_of_one_busy_day_spread_over_tasks(spark):
+    times = [datetime(2026, 6, 10) + timedelta(minutes=20 * i) for i in range(60)]
+    t = frames(spark, advances=[advance(i, 7, at) for i, at in enumerate(times)],
+               touches=[touch(i, "7", at) for i, at in enumerate(times)])
+    pairs = attribution.touch_conversion_pairs(t).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.touch_id, r.txn_id) for r in pairs) == [(i, j) for i in range(60) for j in range(i + 1, 60)]
+    assert len({r.task for r in pairs}) > 1
+
+
 def test_calendar_window_counts_same_day(spark):
     probes = spark.createDataFrame([(1, datetime(2026, 6, 1, 18, 0))], "user bigint, sent_at timestamp_ntz")
     targets = spark.createDataFrame(
