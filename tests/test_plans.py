@@ -1,4 +1,4 @@
-"""Physical plans: no report pairs rows without a key (no cartesian product or nested-loop join)."""
+"""Physical plans: no report pairs rows without a key, and ranked pairs stay where the join makes them."""
 
 import contextlib
 import io
@@ -11,12 +11,23 @@ from test_oracles import CASES
 UNKEYED = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+def physical_plan(df, mode):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode)
+    return out.getvalue()
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_every_join_has_an_equality_key(spark, name):
     df = CASES[name](spark, data_dir("0.01"))
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain("formatted")
-    plan = out.getvalue()
+    plan = physical_plan(df, "formatted")
     assert "== Physical Plan ==" in plan
     assert not [op for op in UNKEYED if op in plan], name
+
+
+def test_ranked_pairs_are_neither_moved_nor_sorted(spark):
+    plan = physical_plan(CASES["lookback_touch_pairs"](spark, data_dir("0.01")), "simple")
+    above_join = plan[:plan.index("Join")].rsplit("\n", 1)[0]
+    assert "Project" in above_join
+    assert not [op for op in ("Exchange", "Sort", "Window") if op in above_join]
