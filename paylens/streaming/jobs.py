@@ -3,17 +3,17 @@
 Both read Parquet files landing in a folder (one or more files per load)
 with the declared schemas, and count every row however late it lands.
 
-* Month-to-date: repeated advances of the two periods are dropped, the
-  static employer dimension is joined (broadcast), and two stateful
-  aggregates keep advances/volume and distinct users per segment and
-  period. Each is written whole per micro-batch to its result table, so a
-  replayed batch rewrites the same rows; the checkpoint restores state
-  after a stop, so nothing is counted twice.
+* Month-to-date: each micro-batch stores its paid advances of the two
+  periods that no earlier batch has stored, with the segment from the static
+  employer dimension (broadcast), and then publishes the totals of all
+  stored ones.
 * Conversions: each micro-batch stores its messages and advances by week,
   then pairs its new rows with the stored rows of the weeks around them.
-  What must be kept for late rows lies in a table, not in executor state,
-  and a batch reads only the weeks that it touches. Rows and pairs are
-  partitioned by batch, so a replayed batch replaces its own.
+  A batch reads only the weeks that it touches.
+
+What must be kept for repeated and late rows lies in tables, not in executor
+state, so it may outgrow memory. These tables are partitioned by batch, so a
+batch replayed after a stop replaces its own rows and nothing counts twice.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from paylens.sources.reports import current_version, publish_table
 from paylens.sources.tables import SCHEMAS, Tables
 
 
+PAID = "txn_id bigint, user_id bigint, amount decimal(18,2), period string, segment string, batch bigint"
 EVENTS = "kind string, id bigint, user_id bigint, at timestamp_ntz, week bigint, batch bigint"
 PAIRS = "touch_id bigint, txn_id bigint, user_id bigint, sent_at timestamp_ntz, created_at timestamp_ntz, batch bigint"
 
@@ -41,9 +42,25 @@ def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: in
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _publish(path: str):
+def _write_batch(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write the rows of one batch; a replay of the batch replaces them."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch", *partitions).parquet(path)
+
+
+def _total_batch(t: Tables, paid: str, totals: str):
+    """A micro-batch writer that stores new advances and publishes the totals of all stored ones."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish_table(batch, path)
+        before = batch.sparkSession.read.schema(PAID).parquet(paid).filter(F.col("batch") < batch_id).select("txn_id")
+        new = with_segment(batch.dropDuplicates(["txn_id"]).join(before, "txn_id", "left_anti"), t, "txn")
+        new = new.select("txn_id", "user_id", "amount", "period", "segment", F.lit(batch_id).cast("bigint").alias("batch"))
+        _write_batch(new, paid)
+        upto = batch.sparkSession.read.schema(PAID).parquet(paid).filter(F.col("batch") <= batch_id)
+        publish_table(upto.groupBy("segment", "period").agg(
+            F.countDistinct("user_id").alias("users"), F.count(F.lit(1)).alias("txns"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("volume"),
+        ), totals)
 
     return write
 
@@ -60,52 +77,28 @@ def stream_mtd_transactions(t: Tables, landing: str, as_of: date, out_dir: str,
     spark = t.spark
     tag, keep = period_tag("created_at", mtd_periods(as_of))
     raw = read_landing(spark, landing, "advances", files_per_batch)
-    paid = raw.filter(keep & (F.col("status") == F.lit(PAID_STATUS))).dropDuplicates(["txn_id"]).withColumn("period", tag)
-    rows = with_segment(paid.select("txn_id", "user_id", "company_id", "amount", "period"), t, "txn")
-
-    measures = rows.groupBy("segment", "period").agg(
-        F.count(F.lit(1)).alias("txns"), F.coalesce(F.sum("amount"), F.lit(0)).alias("volume")
-    )
-    users = (
-        rows.filter(F.col("user_id").isNotNull())
-        .dropDuplicates(["segment", "period", "user_id"])
-        .groupBy("segment", "period")
-        .agg(F.count(F.lit(1)).alias("users"))
+    landed = raw.filter(keep & (F.col("status") == F.lit(PAID_STATUS))).withColumn("period", tag)
+    paid = f"{out_dir}/paid"
+    # The table exists, if empty, before the first batch reads it.
+    spark.createDataFrame([], PAID).write.mode("append").partitionBy("batch").parquet(paid)
+    q = (
+        landed.select("txn_id", "user_id", "company_id", "amount", "period")
+        .writeStream.foreachBatch(_total_batch(t, paid, f"{out_dir}/totals"))
+        .option("checkpointLocation", f"{checkpoints}/paid")
+        .trigger(availableNow=True)
+        .start()
     )
-    queries = []
-    for name, df in (("measures", measures), ("users", users)):
-        q = (
-            df.writeStream.outputMode("complete")
-            .foreachBatch(_publish(f"{out_dir}/{name}"))
-            .option("checkpointLocation", f"{checkpoints}/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        queries.append(q)
-    for q in queries:
-        q.awaitTermination()
+    q.awaitTermination()
     return mtd_stream_result(spark, out_dir)
 
 
 def mtd_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current month-to-date table written by ``stream_mtd_transactions``."""
-    m = spark.read.parquet(current_version(spark, f"{out_dir}/measures"))
-    u = spark.read.parquet(current_version(spark, f"{out_dir}/users"))
-    rows = m.join(u, ["segment", "period"], "full")
-    return rows.select(
-        "segment", "period",
-        F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
-        F.coalesce("txns", F.lit(0)).cast("bigint").alias("txns"),
-        F.coalesce("volume", F.lit(0)).cast("decimal(28,2)").alias("volume"),
+    return spark.read.parquet(current_version(spark, f"{out_dir}/totals")).select(
+        "segment", "period", "users", "txns", "volume"
     )
 
 
-def _write_batch(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Write the rows of one batch; a replay of the batch replaces them."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("batch", *partitions).parquet(path)
-
-
 def _pair_batch(events: str, pairs: str, window: timedelta):
     """A micro-batch writer that stores new events and the pairs they complete."""
     reach = ceil(window / timedelta(days=7))

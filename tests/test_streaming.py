@@ -92,3 +92,18 @@ def test_month_to_date_stream_matches_the_batch_report(spark, tmp_path):
     assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(
         tuple(r) for r in batch.select(*cols).collect()
     )
+
+
+def test_month_to_date_rows_are_kept_in_a_table_and_count_once(spark, tmp_path):
+    landing, out, ckpt = str(tmp_path / "advances"), str(tmp_path / "out"), tmp_path / "ckpt"
+    t = empty_tables(spark)
+    as_of = date(2026, 6, 20)
+    land(spark, [advance(1, 7, datetime(2026, 6, 3)), advance(2, 8, datetime(2026, 5, 4))], "advances", landing)
+    stream_mtd_transactions(t, landing, as_of, out, str(ckpt))
+    # The second load repeats an advance and brings another one of the same user.
+    land(spark, [advance(1, 7, datetime(2026, 6, 3)), advance(3, 7, datetime(2026, 6, 4))], "advances", landing)
+    totals = stream_mtd_transactions(t, landing, as_of, out, str(ckpt))
+    assert sorted((r.segment, r.period, r.users, r.txns, r.volume) for r in totals.collect()) == [
+        ("pension", "cur", 1, 2, Decimal("200.00")), ("pension", "prev", 1, 1, Decimal("100.00")),
+    ]
+    assert not list(ckpt.rglob("state"))
