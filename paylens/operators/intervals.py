stream_touch_conversions: hold fewer rows in each task

Symptom: With little memory, the step that pairs messages with advances spills, and the tasks that drop repeated events hold whole input splits.
Evidence: Spark's event log shows the pairs of a batch sorted by the batch number, which is the same for all, and advances copied and moved with both ends of their time window. 40 times sf0.1, 32 partitions: 235 MB in one task while dropping repeats, 2003 MB shuffled. 10 times sf0.1, 8 partitions, 900 MB heap: 105 MB spilled by the pair step, 84 MB in one of its tasks.
Fix: Write each batch straight into its own partition, which needs no sort; deal out events before repeats are dropped; work out window bounds after rows have moved.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1290 -> 1434 s, shuffle 6.18 -> 5.22 GB, spill 0.19 -> 0.19 GB, read 4.52 -> 4.52 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 7351 -> 6546 s, shuffle 37.22 -> 31.22 GB, spill 30.41 -> 12.21 GB, read 31.60 -> 29.84 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1476 -> 1391 s, shuffle 6.12 -> 5.13 GB, spill 0.19 -> 0.19 GB, read 4.38 -> 4.38 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -39,6 +39,11 @@ def as_micros(td: timedelta) -> int:
     return (td.days * 86_400 + td.seconds) * 1_000_000 + td.microseconds
 
 
+def window_bucket(v: Column, span: timedelta) -> Column:
+    """The quarter of a window of length ``span`` that a time in microseconds falls in."""
+    return F.floor(v / F.lit(max(1, as_micros(span) // BUCKETS_PER_WINDOW)))
+
+
 def interval_pairs(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, after: timedelta,
                    until: timedelta, include_start: bool = False, include_end: bool = True) -> DataFrame:
     """Pairs with the same ``key`` and ``left_ts + after <(=) right_ts <(=) left_ts + until``.
@@ -51,23 +56,23 @@ def interval_pairs(left: DataFrame, right: DataFrame, key: str, left_ts: str, ri
     several tasks; each left row is copied to the (at most five) buckets
     that its window overlaps, so ``left`` should be the smaller side.
     """
-    width = F.lit(max(1, as_micros(until - after) // BUCKETS_PER_WINDOW))
-    lo = micros(F.col(left_ts)) + F.lit(as_micros(after))
-    hi = micros(F.col(left_ts)) + F.lit(as_micros(until))
-    lb = left.withColumnRenamed(key, "_iv_lk").withColumn("_iv_lo", lo).withColumn("_iv_hi", hi).withColumn(
-        "_iv_lb", F.explode(F.sequence(F.floor(F.col("_iv_lo") / width), F.floor(F.col("_iv_hi") / width)))
-    )
-    rb = right.withColumn("_iv_rt", micros(F.col(right_ts))).withColumn("_iv_b", F.floor(F.col("_iv_rt") / width))
-    at = F.col("_iv_rt")
+    span, lt = until - after, micros(left_ts)
+    first, last = (window_bucket(lt + F.lit(as_micros(bound)), span) for bound in (after, until))
+    lb = left.withColumnRenamed(key, "_iv_lk").withColumn("_iv_lb", F.explode(F.sequence(first, last)))
+    rb = right.withColumn("_iv_b", window_bucket(micros(right_ts), span))
+    # Pairs can outnumber the rows that make them many times, so small partitions stay apart.
+    # Times become numbers only once the rows have moved, so that the copies stay narrow.
+    lb = spread(lb, "_iv_lk", "_iv_lb").withColumn("_iv_lt", lt)
+    rb = spread(rb, key, "_iv_b").withColumn("_iv_rt", micros(right_ts))
+    later = F.col("_iv_rt") - F.col("_iv_lt")
+    lo, hi = F.lit(as_micros(after)), F.lit(as_micros(until))
     cond = (
         (F.col(key) == F.col("_iv_lk"))
         & (F.col("_iv_b") == F.col("_iv_lb"))
-        & ((at >= F.col("_iv_lo")) if include_start else (at > F.col("_iv_lo")))
-        & ((at <= F.col("_iv_hi")) if include_end else (at < F.col("_iv_hi")))
+        & ((later >= lo) if include_start else (later > lo))
+        & ((later <= hi) if include_end else (later < hi))
     )
-    # Pairs can outnumber the rows that make them many times, so small partitions stay apart.
-    pairs = spread(rb, key, "_iv_b").join(spread(lb, "_iv_lk", "_iv_lb"), cond, "inner")
-    return pairs.drop("_iv_lo", "_iv_hi", "_iv_b", "_iv_lk", "_iv_rt", "_iv_lb")
+    return rb.join(lb, cond, "inner").drop("_iv_b", "_iv_lk", "_iv_rt", "_iv_lb", "_iv_lt")
 
 
 def time_slice(v: Column, unit_per_day: int) -> Column:

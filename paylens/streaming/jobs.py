@@ -24,7 +24,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.functions.columns import day_number, in_campaign_scope, recipient_id
+from paylens.functions.columns import day_number, in_campaign_scope, recipient_id, spread
 from paylens.functions.periods import mtd_periods, period_tag
 from paylens.operators.dimensions import with_segment
 from paylens.operators.filters import PAID_STATUS
@@ -42,10 +42,13 @@ def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: in
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _write_batch(rows: DataFrame, path: str, *partitions: str) -> None:
-    """Write the rows of one batch; a replay of the batch replaces them."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("batch", *partitions).parquet(path)
+def _write_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write the rows of one batch; a replay of the batch replaces them.
+
+    The batch's partition is named here. Were it a column, Spark would sort
+    all rows by it first and hold them for that.
+    """
+    rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{path}/batch={batch_id}")
 
 
 def _total_batch(t: Tables, paid: str, totals: str):
@@ -54,8 +57,7 @@ def _total_batch(t: Tables, paid: str, totals: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         before = batch.sparkSession.read.schema(PAID).parquet(paid).filter(F.col("batch") < batch_id).select("txn_id")
         new = with_segment(batch.dropDuplicates(["txn_id"]).join(before, "txn_id", "left_anti"), t, "txn")
-        new = new.select("txn_id", "user_id", "amount", "period", "segment", F.lit(batch_id).cast("bigint").alias("batch"))
-        _write_batch(new, paid)
+        _write_batch(new.select("txn_id", "user_id", "amount", "period", "segment"), paid, batch_id)
         upto = batch.sparkSession.read.schema(PAID).parquet(paid).filter(F.col("batch") <= batch_id)
         publish_table(upto.groupBy("segment", "period").agg(
             F.countDistinct("user_id").alias("users"), F.count(F.lit(1)).alias("txns"),
@@ -99,6 +101,11 @@ def mtd_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def distinct_events(rows: DataFrame) -> DataFrame:
+    """One row per message and per advance, grouped in all shuffle partitions rather than in whole input splits."""
+    return spread(rows, "kind", "id").dropDuplicates(["kind", "id"])
+
+
 def _pair_batch(events: str, pairs: str, window: timedelta):
     """A micro-batch writer that stores new events and the pairs they complete."""
     reach = ceil(window / timedelta(days=7))
@@ -112,8 +119,8 @@ def _pair_batch(events: str, pairs: str, window: timedelta):
         before = spark.read.schema(EVENTS).parquet(events).filter(
             (F.col("batch") < batch_id) & F.col("week").isin(around)
         )
-        new = rows.dropDuplicates(["kind", "id"]).join(before, ["kind", "id", "week"], "left_anti")
-        _write_batch(new.withColumn("batch", F.lit(batch_id).cast("bigint")).repartition("week", "user_id"), events, "week")
+        new = distinct_events(rows).join(before, ["kind", "id", "week"], "left_anti")
+        _write_batch(new.repartition("week", "user_id"), events, batch_id, "week")
 
         stored = spark.read.schema(EVENTS).parquet(events).filter(F.col("week").isin(around))
         new, upto = stored.filter(F.col("batch") == batch_id), stored.filter(F.col("batch") <= batch_id)
@@ -131,8 +138,7 @@ def _pair_batch(events: str, pairs: str, window: timedelta):
                                   timedelta(0), include_start=True, include_end=False)
 
         found = matched(new, upto).unionByName(matched(before, new))
-        found = found.select("touch_id", "txn_id", "user_id", "sent_at", "created_at")
-        _write_batch(found.withColumn("batch", F.lit(batch_id).cast("bigint")), pairs)
+        _write_batch(found.select("touch_id", "txn_id", "user_id", "sent_at", "created_at"), pairs, batch_id)
 
     return write
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from paylens.plans import scorecard
 from paylens.sources.tables import SCHEMAS, Tables
-from paylens.streaming.jobs import stream_mtd_transactions, stream_touch_conversions
+from paylens.streaming.jobs import _write_batch, stream_mtd_transactions, stream_touch_conversions
 
 JOURNEY = "20260101-br-12345678901-crm-seg-a1-b1-advance-welcome"
 T0 = datetime(2026, 6, 10, 12, 0)
@@ -107,3 +107,11 @@ def test_month_to_date_rows_are_kept_in_a_table_and_count_once(spark, tmp_path):
         ("pension", "cur", 1, 2, Decimal("200.00")), ("pension", "prev", 1, 1, Decimal("100.00")),
     ]
     assert not list(ckpt.rglob("state"))
+
+
+def test_a_replayed_batch_replaces_only_its_own_rows(spark, tmp_path):
+    path = str(tmp_path / "pairs")
+    for batch_id, touch_id in ((1, 10), (2, 20), (2, 21)):
+        _write_batch(spark.createDataFrame([(touch_id,)], "touch_id bigint"), path, batch_id)
+    stored = spark.read.schema("touch_id bigint, batch bigint").parquet(path).collect()
+    assert sorted(map(tuple, stored)) == [(10, 1), (21, 2)]
