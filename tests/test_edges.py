@@ -62,6 +62,21 @@ def test_lookback_bounds_and_tie(spark):
     assert [(r.touch_id, r.channel) for r in last] == [(2, "EMAIL")]
 
 
+def test_ranks_count_on_across_the_parts_of_a_window(spark):
+    hours = [0, 0, 3, 20, 41, 43, 44, 90, 130, 167, 168, 200]
+    sent = [touch(i, "7", T0 - timedelta(hours=h), [None, "SMS", "PUSH"][i % 3]) for i, h in enumerate(hours)]
+    odd = [touch(90, None, T0), touch(91, "u-7", T0), (92, "7", *touch(92, "7", None)[2:10], T0), sent[0], sent[4]]
+    paid = [advance(50, 7, T0), advance(51, 7, T0 - timedelta(hours=43)), advance(50, 7, T0)]
+    t = frames(spark, touches=sent + odd, advances=[*paid, advance(52, None, T0), advance(53, 8, T0)])
+    want = set()
+    for txn, _, _, at, *_ in paid:
+        near = [m for m in sent if at - timedelta(days=7) < m[5] <= at]
+        near.sort(key=lambda m: (at - m[5], m[2] is None, m[2] or "", m[0]))
+        want |= {(txn, m[0], rank) for rank, m in enumerate(near, 1)}
+    pairs = attribution.lookback_touch_pairs(t).select("txn_id", "touch_id", "rank").collect()
+    assert sorted(map(tuple, pairs)) == sorted(want)
+
+
 def test_pairs_of_one_busy_day_spread_over_tasks(spark):
     times = [datetime(2026, 6, 10) + timedelta(minutes=20 * i) for i in range(60)]
     t = frames(spark, advances=[advance(i, 7, at) for i, at in enumerate(times)],

@@ -53,3 +53,10 @@ def test_pair_join_moves_only_given_columns_and_the_bucket(spark):
     finally:
         spark.conf.unset(rules)
     assert [len(columns) for columns in moved] == [4, 4]
+
+
+def test_ranked_pairs_read_each_table_once(spark):
+    query = CASES["lookback_touch_pairs"](spark, data_dir("0.01"))._jdf.queryExecution()
+    query.executedPlan().executeCollectPublic()
+    final = query.executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 2
