@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paylens.operators.dimensions import bounded_broadcast
 from paylens.operators.filters import advance_events, paid_advances, scope_touches
 from paylens.plans.attribution import last_touches
-from paylens.sources.reports import publish_table, report_location
+from paylens.sources.reports import output_root, publish_table, report_location, stage_table
 from paylens.sources.tables import Tables, open_tables, ts_literal
 
 EVENT = ["user_id", "created_at"]
@@ -33,8 +33,7 @@ def _messages(t: Tables, where: Column) -> DataFrame:
 
 def _attributed(events: DataFrame, touches: DataFrame, lookback: timedelta) -> DataFrame:
     """Every event with its last message, NULL where it has none."""
-    found = last_touches(events, touches, lookback)
-    return events.join(found.select(*EVENT, *TOUCH), EVENT, "left")
+    return last_touches(events, touches, lookback, keep_all=True).select(*EVENT, *TOUCH)
 
 
 def event_attribution(t: Tables, loaded_before: datetime) -> DataFrame:
@@ -58,13 +57,14 @@ def updated_attribution(t: Tables, stored: DataFrame, loaded_from: datetime) ->
     """``stored`` after the rows landed since: as if everything were computed anew from all rows."""
     lookback = t.settings.campaign.lookback_window
     late = F.col("loaded_at") >= ts_literal(loaded_from)
-    replaced = last_touches(stored.select(*EVENT), _messages(t, late), lookback)
-    replaced = replaced.select(*EVENT, F.struct(*TOUCH).alias("late"))
-    both = stored.select(*EVENT, F.struct(*TOUCH).alias("known")).join(replaced, EVENT, "left")
-    better = F.col("late").isNotNull() & (F.col("known.touch_id").isNull() | _sooner("late", "known"))
+    known = stored.select(*EVENT, F.struct(*TOUCH).alias("known"))
+    both = last_touches(known, _messages(t, late), lookback, keep_all=True).select(*EVENT, "known", F.struct(*TOUCH).alias("late"))
+    better = F.col("late.sent_at").isNotNull() & (F.col("known.touch_id").isNull() | _sooner("late", "known"))
     revised = both.select(*EVENT, F.when(better, F.col("late")).otherwise(F.col("known")).alias("touch")).select(*EVENT, "touch.*")
 
+    # Several steps read the new advances: they are found once and written.
     new = _events(t, late).join(stored.select(*EVENT), EVENT, "left_anti")
+    new = stage_table(new, f"{output_root(t.spark)}/late_advances")
     first, last = new.agg(F.min("created_at"), F.max("created_at")).first()
     if first is None:
         return revised

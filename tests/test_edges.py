@@ -262,6 +262,17 @@ def test_asof_and_pairs_agree_with_brute_force_on_a_hot_user(spark):
     assert micros(F.lit(datetime(1970, 1, 2)).cast("timestamp_ntz")) is not None
 
 
+def test_asof_can_keep_events_without_a_message(spark):
+    week = timedelta(days=7)
+    events = spark.createDataFrame([(7, T0), (7, T0 + week), (7, None), (8, T0), (None, T0)], "user_id bigint, created_at timestamp_ntz")
+    sent = spark.createDataFrame([(7, T0, 1), (7, None, 2), (9, T0, 3)], "user_id bigint, sent_at timestamp_ntz, touch_id bigint")
+    found = asof_latest(events, sent, ["user_id"], "created_at", "sent_at", week, ["touch_id"], [("touch_id", True)], keep_all=True)
+    assert {(r.user_id, r.created_at): (r.sent_at, r.touch_id) for r in found.collect()} == {
+        (7, T0): (T0, 1), (7, T0 + week): (None, None), (7, None): (None, None), (8, T0): (None, None), (None, T0): (None, None),
+    }
+    assert found.count() == 5
+
+
 def test_trend_months_stand_alone_and_match_the_month_report(spark):
     # A message late on 31 May and an advance on 1 June fall in different months: no conversion.
     late_may = datetime(2026, 5, 31, 23, 0)

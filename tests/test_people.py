@@ -6,7 +6,7 @@ import pytest
 
 from paylens.plans import audience, late_attribution, propensity, reach
 from paylens.sources.reports import current_version
-from paylens.sources.tables import Tables
+from paylens.sources.tables import SCHEMAS, Tables
 from table_rows import data_dir, duck_rows
 from test_edges import T0, advance, frames, touch
 
@@ -143,3 +143,17 @@ def test_updated_attribution_equals_a_full_one(spark):
         (7, T0): (2, "changed"), (7, T0 + timedelta(hours=5)): (2, "new"), (8, T0): (None, "same"),
         (9, T0): (4, "new"), (6, T0): (6, "changed"), (5, T0): (8, "same"),
     }
+
+
+def test_attribution_update_finds_new_advances_once(spark, tmp_path):
+    # Once found, they are written, so that no later step reads the advances again.
+    since = datetime(2026, 6, 11)
+    rows = frames(spark, advances=[advance(1, 7, T0), (*advance(2, 8, T0)[:-1], since)], touches=[touch(1, "7", T0), touch(2, "8", T0)])
+    for name in SCHEMAS:
+        rows.table(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    t = Tables(spark, str(tmp_path))
+    before = late_attribution.event_attribution(t, since).collect()
+    stored = spark.createDataFrame(before, "user_id bigint, created_at timestamp_ntz, sent_at timestamp_ntz, touch_id bigint, channel string")
+    after = late_attribution.updated_attribution(t, stored, since)
+    assert not [file for file in after.inputFiles() if "/advances.parquet/" in file]
+    assert sorted((r.user_id, r.touch_id) for r in after.collect()) == [(7, 1), (8, 2)]
